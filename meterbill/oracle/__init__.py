@@ -1,0 +1,16 @@
+"""Reference SQL of billing results, for cross-checking the DataFrame jobs in DuckDB.
+
+Each statement reads the billing tables as views named after them and states
+the result of the job of the same name in plain SQL, written independently of
+the DataFrame plans so the two do not share mistakes.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+ORACLE_SQL: dict[str, str] = {
+    p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))
+}
