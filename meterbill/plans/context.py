@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from meterbill.operators.rating import (
     home_locations, line_columns, meter_catalogue, price_books, rate, subscription_terms,
 )
 from meterbill.policy import DEFAULT_POLICY, BillingPolicy
-from meterbill.session import configure
+from meterbill.session import configure, shared_dir
 from meterbill.sources.tables import BillingTables, load_tables
 
 # Run date used when a job is called without one: the March 2024 monthly run.
@@ -35,6 +35,7 @@ class BillingJob:
     tables: BillingTables
     policy: BillingPolicy = DEFAULT_POLICY
     run_date: dt.date = as_date(DEFAULT_RUN_DATE)
+    _terms: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str, run_date=None,
@@ -70,10 +71,21 @@ class BillingJob:
         return home_locations(self.tables.usage, self.policy)
 
     def dimensions(self, tables: BillingTables | None = None, home: DataFrame | None = None):
+        """Per-subscription terms, price books and meter catalogue of the run.
+
+        The terms come from an aggregate over the whole usage history (home
+        locations); they are checkpointed to the shared folder once, so the size
+        check before the join and the join itself read the small stored result
+        instead of re-running that aggregate.
+        """
         t = tables or self.tables
         h = home if home is not None else self.home
+        key = (id(t), id(h))
+        if key not in self._terms:
+            shared_dir(self.spark)
+            self._terms[key] = subscription_terms(t, self.policy, h).checkpoint(eager=True)
         return (
-            subscription_terms(t, self.policy, h),
+            self._terms[key],
             price_books(t.prices_gen1, t.prices_gen2),
             meter_catalogue(t.meters, t.meter_info),
         )

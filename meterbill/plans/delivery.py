@@ -66,9 +66,16 @@ class MonthlyOutputs:
             "line_no", "line",
         )
 
-    def bundles(self) -> DataFrame:
+    def bundles(self, members: DataFrame | None = None, files_uri: str | None = None) -> DataFrame:
         d = self.job.run_date
-        return sinks.bundle_bills(self.member_rows(), (d.year, d.month, d.day))
+        rows = members if members is not None else self.member_rows()
+        return sinks.bundle_bills(rows, (d.year, d.month, d.day), files_uri)
+
+    def stored_members(self) -> DataFrame:
+        """Member rows computed once and kept as a written table in the shared folder."""
+        path = scratch_path(self.job.spark, "bill-members")
+        self.member_rows().write.mode("overwrite").parquet(path)
+        return self.job.spark.read.parquet(path)
 
 
 def _job_lines(job: BillingJob) -> DataFrame:
@@ -95,11 +102,12 @@ def _stored_lines(job: BillingJob) -> DataFrame:
     return job.spark.read.parquet(path)
 
 
-def _deliver(job: BillingJob, outputs: MonthlyOutputs, target: str) -> DataFrame:
+def _deliver(job: BillingJob, outputs: MonthlyOutputs, target: str,
+             members: DataFrame | None = None, files_uri: str | None = None) -> DataFrame:
     """Stage every archive, then deliver archives and summary; nothing is delivered
     unless all archives were built."""
     staged_path = scratch_path(job.spark, "bundles")
-    outputs.bundles().write.mode("overwrite").parquet(staged_path)
+    outputs.bundles(members, files_uri).write.mode("overwrite").parquet(staged_path)
     staged = job.spark.read.parquet(staged_path)
     delivered_path = scratch_path(job.spark, "delivered")
     sinks.deliver_archives(staged, target).write.mode("overwrite").parquet(delivered_path)
@@ -123,8 +131,9 @@ def monthly_billing_run(spark: SparkSession, tables_dir: str, run_date=None, pol
     """Bill one month end to end and return the manifest of delivered objects.
 
     Steps: check dimension keys (stop before rating on duplicates), rate once
-    into a stored table, write per-bill detail CSVs and statements and the
-    summary file, pack and stage all archives, then deliver. Outputs live under
+    into a stored table, render every bill's detail CSV and statement lines
+    once into a stored table, then in one grouped pass write each bill's files
+    and pack its archive; stage all archives, write the summary file, deliver. Outputs live under
     the run date, so a rerun replaces them.
     """
     job = BillingJob.open(spark, tables_dir, run_date, policy)
@@ -132,12 +141,9 @@ def monthly_billing_run(spark: SparkSession, tables_dir: str, run_date=None, pol
     lines = _stored_lines(job)
     outputs = MonthlyOutputs(job, lines)
     root = f"{output_uri(spark)}/{job.run_date.isoformat()}"
-    sinks.write_text_per_bill(
-        reports.detail_csv_lines(outputs.detail, outputs.billable), f"{root}/files/detail"
-    )
-    sinks.write_text_per_bill(outputs.statements, f"{root}/files/statements")
+    members = outputs.stored_members()
     sinks.write_single_text(outputs.summary, f"{root}/files/summary")
-    delivered = _deliver(job, outputs, f"{root}/objects")
+    delivered = _deliver(job, outputs, f"{root}/objects", members, f"{root}/files/bills")
 
     per_bill = lines.groupBy("subscription_id").agg(
         F.count(F.lit(1)).alias("detail_rows"), F.sum("final_cost").alias("bill_total")

@@ -57,6 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     checkpoint = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(checkpoint)
         return checkpoint
     if not sc.master.startswith("local"):
         raise RuntimeError(

@@ -18,13 +18,15 @@ def write_text_per_bill(lines: DataFrame, path: str) -> None:
     """Write one text file per bill from rows (subscription_id, line_no, line).
 
     All lines of a bill go to one task and are sorted there, so each bill folder
-    ``bill=<id>`` holds exactly one file with its lines in order. Overwrites.
+    ``bill=<id>`` holds exactly one file with its lines in order. The whole
+    folder belongs to one run, so it is replaced as a whole (static overwrite).
     """
     (
         lines.repartition("subscription_id")
         .sortWithinPartitions("subscription_id", "line_no")
         .select(F.col("subscription_id").alias("bill"), "line")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("bill")
         .text(path)
     )
@@ -48,13 +50,15 @@ def zip_members(members: list[tuple[str, str]], stamp: tuple[int, int, int]) ->
     return buffer.getvalue()
 
 
-def bundle_bills(members: DataFrame, stamp: tuple[int, int, int]) -> DataFrame:
+def bundle_bills(members: DataFrame, stamp: tuple[int, int, int], files_uri: str | None = None) -> DataFrame:
     """Pack each bill's member files into one archive.
 
     ``members`` has rows (subscription_id, bundle_name, member, line_no, line);
     a member with only a NULL line is an empty file. Each bill is one group of a
     grouped-map Pandas UDF; rows are sorted inside the group, since the arrival
-    order of a group's rows is not guaranteed.
+    order of a group's rows is not guaranteed. With ``files_uri`` the members
+    are also written unpacked as ``<files_uri>/<subscription_id>/<file>``
+    (replacing earlier copies, so a retried task leaves the same files).
     """
 
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -63,6 +67,13 @@ def bundle_bills(members: DataFrame, stamp: tuple[int, int, int]) -> DataFrame:
         for member, part in pdf.groupby("member", sort=True):
             texts = [t for t in part["line"].tolist() if t is not None]
             files.append((member, "".join(t + "\n" for t in texts)))
+        if files_uri is not None:
+            filesystem, root = _filesystem(files_uri.rstrip("/"))
+            folder = f"{root}/{pdf['subscription_id'].iloc[0]}"
+            filesystem.create_dir(folder, recursive=True)
+            for member, text in files:
+                with filesystem.open_output_stream(f"{folder}/{member.rsplit('/', 1)[-1]}") as out:
+                    out.write(text.encode("utf-8"))
         return pd.DataFrame({
             "subscription_id": [pdf["subscription_id"].iloc[0]],
             "bundle_name": [pdf["bundle_name"].iloc[0]],
@@ -79,6 +90,28 @@ def _filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+# Longest file-name component, in bytes, on local and HDFS file systems.
+MAX_NAME_BYTES = 255
+
+
+def object_file_name(name: str, suffix: str, filesystem_type: str) -> str:
+    """``name + suffix``, shortened only where the file system cannot hold it.
+
+    Object stores take the exact name. On local and HDFS file systems a name
+    longer than one path component allows keeps its leading part and a hash of
+    the whole name, so distinct names stay distinct.
+    """
+    full = name + suffix
+    if filesystem_type not in ("local", "hdfs") or len(full.encode("utf-8")) <= MAX_NAME_BYTES:
+        return full
+    import hashlib
+
+    tag = "~" + hashlib.sha1(full.encode("utf-8")).hexdigest()[:16]
+    budget = MAX_NAME_BYTES - len(suffix.encode("utf-8")) - len(tag)
+    head = name.encode("utf-8")[:budget].decode("utf-8", errors="ignore")
+    return head + tag + suffix
+
+
 def deliver_archives(bundles: DataFrame, target_uri: str) -> DataFrame:
     """Store every archive as ``<target>/<subscription_id>/<bundle_name>.zip``.
 
@@ -96,10 +129,11 @@ def deliver_archives(bundles: DataFrame, target_uri: str) -> DataFrame:
             for sub, name, blob in zip(pdf["subscription_id"], pdf["bundle_name"], pdf["archive"]):
                 folder = f"{root}/{sub}"
                 filesystem.create_dir(folder, recursive=True)
-                path = f"{folder}/{name}.zip"
+                file_name = object_file_name(name, ".zip", filesystem.type_name)
+                path = f"{folder}/{file_name}"
                 with filesystem.open_output_stream(path) as out:
                     out.write(bytes(blob))
-                names.append(f"{base}/{sub}/{name}.zip")
+                names.append(f"{base}/{sub}/{file_name}")
                 sizes.append(filesystem.get_file_info(path).size)
             yield pd.DataFrame({
                 "kind": "bundle", "subscription_id": pdf["subscription_id"],
