@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbill.functions.keys import fold
+from meterbill.operators.ordering import running_max_before, running_sum
+
+
+def _islands(rows: DataFrame, keys: list[str], strict: bool) -> DataFrame:
+    """Number the islands of each key's intervals, sorted by start.
+
+    A row opens a new island when it starts after (``strict``: at or after) the
+    latest end of all earlier rows of its key. The running maximum and the
+    island count are both computed per (key, day) piece with carries from
+    earlier days, so a key holding a large share of all rows is still spread
+    over many tasks.
+    """
+    day = F.to_date("usage_start")
+    order = ["usage_start", "usage_id"]
+    reached = running_max_before(rows, keys, order, day, "usage_end", "_reach")
+    after = (F.col("usage_start") >= F.col("_reach")) if strict else (F.col("usage_start") > F.col("_reach"))
+    flagged = reached.withColumn("_new", F.when(F.col("_reach").isNull() | after, 1).otherwise(0))
+    return running_sum(flagged, keys, order, day, "_new", "island").drop("_reach", "_new")
 
 
 def activity_runs(usage: DataFrame) -> DataFrame:
     """Continuous runs of activity per resource and meter.
 
     Rows sorted by start join the current run while they start at or before the
-    latest end seen so far (a gaps-and-islands pass with a running maximum).
+    latest end seen so far (gaps and islands with a running maximum).
     """
     rows = (
         usage.dropDuplicates(["usage_id"])
@@ -20,29 +38,23 @@ def activity_runs(usage: DataFrame) -> DataFrame:
                & (F.col("usage_end") > F.col("usage_start")))
         .select("resource_id", fold("meter_id").alias("meter_id"), "usage_id", "usage_start", "usage_end", "quantity")
     )
-    key = Window.partitionBy("resource_id", "meter_id").orderBy("usage_start", "usage_id")
-    before = key.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_reach", F.max("usage_end").over(before))
-    rows = rows.withColumn(
-        "_new", F.when(F.col("_reach").isNull() | (F.col("usage_start") > F.col("_reach")), 1).otherwise(0)
-    )
-    rows = rows.withColumn("_run", F.sum("_new").over(key.rowsBetween(Window.unboundedPreceding, 0)))
-    return rows.groupBy("resource_id", "meter_id", "_run").agg(
+    runs = _islands(rows, ["resource_id", "meter_id"], strict=False)
+    return runs.groupBy("resource_id", "meter_id", "island").agg(
         F.min("usage_start").alias("run_start"),
         F.max("usage_end").alias("run_end"),
         F.count(F.lit(1)).alias("records"),
         F.sum("quantity").alias("quantity_sum"),
-    ).drop("_run")
+    ).drop("island")
 
 
 def overlapping_pairs(usage: DataFrame) -> DataFrame:
     """Pairs of distinct records of one subscription, meter, SKU and resource whose
     intervals intersect with positive length.
 
-    Each record is exploded over the days its interval covers and matched only
-    with records that start in one of those days and later than it (ties by id),
-    so every overlapping pair is produced exactly once and no non-overlapping
-    pairs of a busy resource are ever formed beyond one day's neighbours.
+    Records are first grouped into components of positive overlap (islands
+    where a record starts before the latest end so far); every overlapping pair
+    lies inside one component, so records are paired only with the members of
+    their own component, never with all records of a busy resource.
     """
     keys = ["_sub", "_meter", "_sku", "resource_id"]
     rows = (
@@ -54,27 +66,18 @@ def overlapping_pairs(usage: DataFrame) -> DataFrame:
         .where(F.col("usage_end") > F.col("usage_start"))
         .dropna(subset=keys)
     )
-    a = rows.select(
-        *keys, F.col("usage_id").alias("id_a"), F.col("usage_start").alias("start_a"),
-        F.col("usage_end").alias("end_a"),
-        F.explode(F.sequence(
-            F.to_date("usage_start"),
-            F.to_date(F.col("usage_end") - F.expr("INTERVAL 1 MICROSECOND")),
-        )).alias("_day"),
-    )
-    b = rows.select(
-        *keys, F.col("usage_id").alias("id_b"), F.col("usage_start").alias("start_b"),
-        F.col("usage_end").alias("end_b"), F.to_date("usage_start").alias("_day"),
-    )
-    later = (F.col("start_b") > F.col("start_a")) | (
-        (F.col("start_b") == F.col("start_a")) & (F.col("id_b") > F.col("id_a"))
-    )
-    pairs = a.join(b, [*keys, "_day"]).where(later & (F.col("start_b") < F.col("end_a")))
-    overlap = F.timestamp_diff(
-        "SECOND", F.col("start_b"), F.least(F.col("end_a"), F.col("end_b"))
-    )
-    return pairs.where(F.col("id_a") != F.col("id_b")).select(
-        F.least("id_a", "id_b").alias("usage_id_a"),
-        F.greatest("id_a", "id_b").alias("usage_id_b"),
-        overlap.cast("bigint").alias("overlap_seconds"),
+    parts = _islands(rows, keys, strict=True)
+    sizes = parts.groupBy(*keys, "island").agg(F.count(F.lit(1)).alias("_size"))
+    shared = parts.join(sizes.where(F.col("_size") > 1), [*keys, "island"], "left_semi")
+    a = shared.select(*keys, "island", F.col("usage_id").alias("id_a"), F.col("usage_start").alias("start_a"),
+                      F.col("usage_end").alias("end_a"))
+    b = shared.select(*keys, "island", F.col("usage_id").alias("id_b"), F.col("usage_start").alias("start_b"),
+                      F.col("usage_end").alias("end_b"))
+    lo = F.greatest("start_a", "start_b")
+    hi = F.least("end_a", "end_b")
+    pairs = a.join(b, [*keys, "island"]).where((F.col("id_a") < F.col("id_b")) & (hi > lo))
+    return pairs.select(
+        F.col("id_a").alias("usage_id_a"),
+        F.col("id_b").alias("usage_id_b"),
+        F.timestamp_diff("SECOND", lo, hi).cast("bigint").alias("overlap_seconds"),
     )

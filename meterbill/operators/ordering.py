@@ -37,3 +37,41 @@ def number_rows(df: DataFrame, partition: list[str], order: list[Column | str],
     return joined.withColumn(out, (F.col("_pos") + F.col("_offset") + (start - 1)).cast("int")).drop(
         "_bucket", "_pos", "_offset"
     )
+
+
+def running_max_before(df: DataFrame, partition: list[str], order: list[Column | str], bucket: Column,
+                       value: str, out: str, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Add ``out`` = largest ``value`` among the rows of the same partition that come
+    before this row in ``order`` (NULL for the first row).
+
+    Computed inside (partition, bucket) pieces and completed with the maximum of
+    all earlier buckets, taken from a per-bucket aggregate, so no task ever
+    sorts a whole partition. ``bucket`` must be non-decreasing along ``order``.
+    """
+    pieces = df.withColumn("_bucket", bucket)
+    local = Window.partitionBy(*partition, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_local", F.max(value).over(local))
+    maxima = pieces.groupBy(*partition, "_bucket").agg(F.max(value).alias("_bmax"))
+    earlier = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = maxima.select(*partition, "_bucket", F.max("_bmax").over(earlier).alias("_carry"))
+    joined = pieces.join(broadcast_if_small(carry, max_broadcast_rows), [*partition, "_bucket"])
+    return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_bucket", "_local", "_carry")
+
+
+def running_sum(df: DataFrame, partition: list[str], order: list[Column | str], bucket: Column,
+                value: str, out: str, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the rows of the same partition up to and
+    including this row in ``order`` (NULL values add nothing).
+
+    Same piecewise scheme as :func:`running_max_before`: a cumulative sum inside
+    (partition, bucket) plus the total of all earlier buckets.
+    """
+    pieces = df.withColumn("_bucket", bucket)
+    local = Window.partitionBy(*partition, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    pieces = pieces.withColumn("_local", F.sum(value).over(local))
+    sums = pieces.groupBy(*partition, "_bucket").agg(F.sum(value).alias("_bsum"))
+    earlier = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.select(*partition, "_bucket", F.sum("_bsum").over(earlier).alias("_carry"))
+    joined = pieces.join(broadcast_if_small(carry, max_broadcast_rows), [*partition, "_bucket"])
+    total = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
+    return joined.withColumn(out, total).drop("_bucket", "_local", "_carry")

@@ -20,12 +20,13 @@ replayed batch leaves the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbill.functions.keys import fold
 from meterbill.functions.periods import containing_periods, cutover_col, month_number
 from meterbill.operators.eligibility import billable_meter
+from meterbill.operators.ordering import running_sum
 from meterbill.operators.rating import (
     book_of_location, meter_catalogue, price_books, rate, subscription_terms,
 )
@@ -213,10 +214,12 @@ def budget_alerts(lines: DataFrame, budget: str, keep_partitions: bool = False)
     steps = real.groupBy(*keys, "subscription_id", "period_start", "reported_at", "usage_id").agg(
         F.coalesce(F.sum("final_cost"), F.lit(0).cast("decimal(38,20)")).alias("step_cost")
     )
-    w = Window.partitionBy(*keys, "subscription_id", "period_start").orderBy("reported_at", "usage_id")
-    running = steps.withColumn(
-        "running_total", F.sum("step_cost").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(38,20)")
-    )
+    # Running sums per (subscription, period) are built per arrival day with
+    # carries from earlier days, so one large tenant-month is not one sort.
+    running = running_sum(
+        steps, [*keys, "subscription_id", "period_start"], ["reported_at", "usage_id"],
+        F.to_date("reported_at"), "step_cost", "running_total",
+    ).withColumn("running_total", F.col("running_total").cast("decimal(38,20)"))
     reached = running.where(F.col("running_total") >= F.lit(budget).cast("decimal(38,20)"))
     first = reached.groupBy(*keys, "subscription_id", "period_start").agg(
         F.min_by(F.struct("usage_id", "running_total"), F.struct("reported_at", "usage_id")).alias("a")
