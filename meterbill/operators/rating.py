@@ -56,6 +56,33 @@ def home_locations(usage: DataFrame, policy: BillingPolicy) -> DataFrame:
     return home.withColumn("price_book", book_of_location(F.col("home_location"), policy))
 
 
+def earliest_rows(usage: DataFrame) -> DataFrame:
+    """Each subscription's earliest row (by start, then id): its start, id and folded
+    location. Two such tables merge by taking the earlier row per subscription,
+    so the home table can be kept up to date batch by batch."""
+    rows = usage.select(
+        fold("subscription_id").alias("subscription_id"),
+        F.struct("usage_start", "usage_id", fold("location").alias("location")).alias("r"),
+    )
+    return rows.groupBy("subscription_id").agg(F.min("r").alias("r")).select("subscription_id", "r.*")
+
+
+def merge_earliest(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier of two earliest-row tables, per subscription."""
+    both = old.unionByName(new).select(
+        "subscription_id", F.struct("usage_start", "usage_id", "location").alias("r")
+    )
+    return both.groupBy("subscription_id").agg(F.min("r").alias("r")).select("subscription_id", "r.*")
+
+
+def home_from_earliest(earliest: DataFrame, policy: BillingPolicy) -> DataFrame:
+    """Home location and price book from an earliest-row table."""
+    return earliest.select(
+        "subscription_id", F.col("location").alias("home_location"),
+        book_of_location(F.col("location"), policy).alias("price_book"),
+    )
+
+
 def price_books(prices_gen1: DataFrame, prices_gen2: DataFrame) -> DataFrame:
     """Both price books stacked, keyed by book and folded meter name and SKU."""
 

@@ -39,14 +39,26 @@ class BillingJob:
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str, run_date=None,
-             policy: BillingPolicy | None = None) -> "BillingJob":
+             policy: BillingPolicy | None = None, home_store: str | None = None) -> "BillingJob":
+        """A job over the tables of ``tables_dir``.
+
+        ``home_store`` names a :class:`HomeLocationStore` kept up to date at
+        ingestion; when given, home locations are read from it instead of being
+        derived from the whole usage history.
+        """
         configure(spark)
-        return cls(
+        job = cls(
             spark=spark,
             tables=load_tables(spark, tables_dir),
             policy=policy or DEFAULT_POLICY,
             run_date=as_date(run_date or DEFAULT_RUN_DATE),
         )
+        if home_store is not None:
+            from meterbill.operators.rating import home_from_earliest
+            from meterbill.sources.stores import HomeLocationStore
+
+            job.home = home_from_earliest(HomeLocationStore(spark, home_store).read(), job.policy)
+        return job
 
     # Period and labels ----------------------------------------------------
     @property

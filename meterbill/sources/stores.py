@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,12 +38,14 @@ def same_columns(actual: StructType, declared: StructType) -> bool:
     return [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in declared.fields]
 
 
-def ingest_usage_files(spark: SparkSession, source: str, table_path: str) -> None:
+def ingest_usage_files(spark: SparkSession, source: str, table_path: str,
+                       home_store: str | None = None) -> None:
     """Load raw usage files into a table partitioned by ``usage_date``.
 
     The files' own schema must equal the declared one; otherwise the load fails
     instead of reading columns with other types. Ids are folded and a rerun of
-    the same input replaces its partitions rather than appending.
+    the same input replaces its partitions rather than appending. With
+    ``home_store`` the subscriptions' earliest rows are merged into that store.
     """
     declared = struct_of(TABLE_DDL["usage_records"])
     actual = spark.read.parquet(source).schema
@@ -54,6 +58,8 @@ def ingest_usage_files(spark: SparkSession, source: str, table_path: str) -> Non
         "usage_date": F.to_date("usage_start"),
     })
     overwrite_partitions(normalised, table_path, "usage_date")
+    if home_store is not None:
+        HomeLocationStore(spark, home_store).update(rows)
 
 
 def read_usage_table(spark: SparkSession, path: str) -> DataFrame:
@@ -124,3 +130,43 @@ class UsageStore:
         for i in range(0, len(pending), batches_per_merge):
             chunk = pending[i:i + batches_per_merge]
             self.merge(usage.where(day.isin(chunk)), chunk)
+
+
+class HomeLocationStore:
+    """Each subscription's earliest usage row, kept up to date as usage arrives.
+
+    Every update writes a complete new version (the table has one row per
+    subscription) and then points ``_latest`` at it, so readers see either the
+    old or the new version, never a partial one, and billing runs need not scan
+    the whole usage history to find home locations.
+    """
+
+    DDL = "subscription_id string, usage_start timestamp_ntz, usage_id bigint, location string"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.pointer = f"{self.path}/_latest"
+
+    def _current(self) -> str | None:
+        from pyarrow import fs
+
+        filesystem, root = fs.FileSystem.from_uri(self.pointer)
+        if filesystem.get_file_info(root).type == fs.FileType.NotFound:
+            return None
+        rows = self.spark.read.text(self.pointer).collect()
+        return rows[0].value if rows else None
+
+    def read(self) -> DataFrame:
+        current = self._current()
+        if current is None:
+            return self.spark.createDataFrame([], StructType.fromDDL(self.DDL))
+        return self.spark.read.schema(StructType.fromDDL(self.DDL)).parquet(current)
+
+    def update(self, usage: DataFrame) -> None:
+        from meterbill.operators.rating import earliest_rows, merge_earliest
+
+        merged = merge_earliest(self.read(), earliest_rows(usage))
+        version = f"{self.path}/v-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("overwrite").parquet(version)
+        self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(self.pointer)

@@ -129,3 +129,24 @@ def test_billable_excludes_near_misses_only_by_substring(spark):
     extra = spark.createDataFrame([("s20", "Тест Portal", 0), ("s21", "Contest Hub", 0)], subs.schema)
     got = {r.subscription_id for r in eligibility.billable_subscriptions(subs.unionByName(extra), fixtures.POLICY).collect()}
     assert "s20" in got and "s21" not in got
+
+
+def test_home_store_updated_in_batches_equals_full_history(spark, sf001):
+    from meterbill.operators.rating import home_from_earliest, home_locations
+    from meterbill.sources.tables import read_table
+
+    usage = read_table(spark, sf001, "usage_records")
+    store = stores.HomeLocationStore(spark, os.path.join(tempfile.mkdtemp(prefix="home-"), "home"))
+    for lo, hi in (("2000-01-01", "2023-09-01"), ("2023-09-01", "2024-06-01"), ("2024-06-01", "2100-01-01")):
+        store.update(usage.where((F.col("reported_at") >= lo) & (F.col("reported_at") < hi)))
+    incremental = home_from_earliest(store.read(), fixtures.POLICY.__class__())
+    full = home_locations(usage, fixtures.POLICY.__class__())
+    assert sorted(map(tuple, incremental.collect())) == sorted(map(tuple, full.collect()))
+    job = BillingJob.open(spark, sf001, home_store=store.path)
+    assert sorted(map(tuple, line_columns_of(job))) == sorted(map(tuple, monthly.rate_usage(spark, sf001).collect()))
+
+
+def line_columns_of(job):
+    from meterbill.operators.rating import line_columns
+
+    return line_columns(job.lines()).collect()
