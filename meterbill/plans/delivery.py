@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,23 +25,44 @@ def output_uri(spark: SparkSession) -> str:
 
 
 class MonthlyOutputs:
-    """All outputs of one monthly run, built from one stored copy of the bill lines."""
+    """All outputs of one monthly run, built from one stored copy of the bill lines.
+
+    Parts are planned on first use; the one-row provider total and the summary
+    lines are checkpointed so every later use reads them instead of usage.
+    """
 
     def __init__(self, job: BillingJob, lines: DataFrame):
         self.job = job
         self.lines = lines
-        policy = job.policy
-        self.billable = eligibility.billable_subscriptions(job.tables.subscriptions, policy)
-        start, end = job.period
-        self.provider = totals.provider_totals(job.tables, policy, start, end)
-        self.statements = reports.bill_statements(lines, job.tables.subscriptions, policy)
-        self.detail = reports.detail_rows(lines, policy)
-        self.summary = reports.summary_lines(
-            self.provider.select(reports.provider_sentence(job.month, policy).alias("summary_line")),
+        self.billable = eligibility.billable_subscriptions(job.tables.subscriptions, job.policy)
+
+    @cached_property
+    def provider(self) -> DataFrame:
+        shared_dir(self.job.spark)
+        start, end = self.job.period
+        return totals.provider_totals(self.job.tables, self.job.policy, start, end).checkpoint(eager=True)
+
+    @cached_property
+    def statements(self) -> DataFrame:
+        return reports.bill_statements(self.lines, self.job.tables.subscriptions, self.job.policy)
+
+    @cached_property
+    def detail(self) -> DataFrame:
+        return reports.detail_rows(self.lines, self.job.policy)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        shared_dir(self.job.spark)
+        lines = reports.summary_lines(
+            self.provider.select(reports.provider_sentence(self.job.month, self.job.policy).alias("summary_line")),
             self.statements,
             self.billable,
         )
-        self.names = reports.bundle_names(self.billable, job.tables.accounts, job.bundle_suffix)
+        return lines.checkpoint(eager=True)
+
+    @cached_property
+    def names(self) -> DataFrame:
+        return reports.bundle_names(self.billable, self.job.tables.accounts, self.job.bundle_suffix)
 
     @property
     def iso_date(self) -> str:
@@ -145,14 +167,16 @@ def monthly_billing_run(spark: SparkSession, tables_dir: str, run_date=None, pol
     sinks.write_single_text(outputs.summary, f"{root}/files/summary")
     delivered = _deliver(job, outputs, f"{root}/objects", members, f"{root}/files/bills")
 
-    per_bill = lines.groupBy("subscription_id").agg(
-        F.count(F.lit(1)).alias("detail_rows"), F.sum("final_cost").alias("bill_total")
+    per_bill = lines.groupBy("subscription_id").agg(F.sum("final_cost").alias("bill_total"))
+    statement_file = f"{job.policy.statement_file_stem}{outputs.iso_date}.txt"
+    counts = members.where(F.col("line").isNotNull()).groupBy("subscription_id").agg(
+        F.count_if(F.col("member").endswith(statement_file)).alias("statement_lines"),
+        F.count_if(~F.col("member").endswith(statement_file) & (F.col("line_no") > 0)).alias("detail_rows"),
     )
-    per_statement = outputs.statements.groupBy("subscription_id").agg(F.count(F.lit(1)).alias("statement_lines"))
     bundles = (
         delivered.where(F.col("kind") == "bundle")
+        .join(counts, "subscription_id", "left")
         .join(per_bill, "subscription_id", "left")
-        .join(per_statement, "subscription_id", "left")
         .select(
             "kind", "subscription_id", "object_name",
             F.coalesce("detail_rows", F.lit(0)).cast("bigint").alias("detail_rows"),

@@ -71,3 +71,24 @@ def test_bill_sample_is_drawn_from_the_bill(spark, sf001):
         F.least(F.col("count"), F.lit(5)) != F.coalesce(F.col("k"), F.lit(0))
     ).count() == 0
     assert not (_bag(sample) - _bag(lines))
+
+
+def test_monthly_manifest_matches_the_reports(spark, sf001):
+    from meterbill.plans import delivery
+
+    manifest = delivery.monthly_billing_run(spark, sf001)
+    bundles = {r.subscription_id: r for r in manifest.where(F.col("kind") == "bundle").collect()}
+    billable = {r.subscription_id for r in monthly.billable_subscriptions(spark, sf001).collect()}
+    assert set(bundles) == billable
+    lines = {r.subscription_id: r["count"] for r in monthly.rate_usage(spark, sf001).groupBy("subscription_id").count().collect()}
+    stmt = {r.subscription_id: r["count"] for r in monthly.bill_statements(spark, sf001).groupBy("subscription_id").count().collect()}
+    totals = {r.subscription_id: r.final_total for r in monthly.bill_totals(spark, sf001).collect()}
+    for sub, row in bundles.items():
+        assert row.detail_rows == lines.get(sub, 0)
+        assert row.statement_lines == stmt.get(sub, 0)
+        assert row.bill_total == totals.get(sub)
+    summary = manifest.where(F.col("kind") == "summary").collect()
+    assert len(summary) == 1
+    assert summary[0].statement_lines == monthly.billing_summary_file(spark, sf001).count()
+    assert summary[0].bill_total == monthly.provider_total_report(spark, sf001).collect()[0].provider_total
+    assert summary[0].object_name.endswith("TotalCost-March.txt")
