@@ -2,31 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbill.functions.keys import fold
 from meterbill.operators.ordering import running_max_before, running_sum
 
 
-def _islands(rows: DataFrame, keys: list[str], strict: bool) -> DataFrame:
+# Largest number of rows of one key that a single task sorts; keys above it
+# are processed in day pieces.
+MAX_KEY_ROWS = 5_000_000
+
+
+def _islands(rows: DataFrame, keys: list[str], strict: bool, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
     """Number the islands of each key's intervals, sorted by start.
 
     A row opens a new island when it starts after (``strict``: at or after) the
-    latest end of all earlier rows of its key. The running maximum and the
-    island count are both computed per (key, day) piece with carries from
-    earlier days, so a key holding a large share of all rows is still spread
-    over many tasks.
+    latest end of all earlier rows of its key. One aggregate measures the
+    largest key first. If every key fits in one task, a single window per key
+    does the work; otherwise the running maximum and the island count are
+    computed per (key, day) piece with carries from earlier days, so a key
+    holding a large share of all rows is still spread over many tasks.
     """
-    day = F.to_date("usage_start")
     order = ["usage_start", "usage_id"]
-    reached = running_max_before(rows, keys, order, day, "usage_end", "_reach")
-    after = (F.col("usage_start") >= F.col("_reach")) if strict else (F.col("usage_start") > F.col("_reach"))
-    flagged = reached.withColumn("_new", F.when(F.col("_reach").isNull() | after, 1).otherwise(0))
-    return running_sum(flagged, keys, order, day, "_new", "island").drop("_reach", "_new")
+    flag = (lambda reach: F.col("usage_start") >= reach) if strict else (lambda reach: F.col("usage_start") > reach)
+    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_key_rows:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        reach = F.max("usage_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        flagged = rows.withColumn("_reach", reach).withColumn(
+            "_new", F.when(F.col("_reach").isNull() | flag(F.col("_reach")), 1).otherwise(0)
+        )
+        return flagged.withColumn(
+            "island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+        ).drop("_reach", "_new")
 
+    from meterbill.session import shared_dir
 
-def activity_runs(usage: DataFrame) -> DataFrame:
+    # Each step reads its input twice (piecewise window and per-day carry), so the
+    # inputs are checkpointed to the shared folder instead of being recomputed.
+    shared_dir(rows.sparkSession)
+    day = F.to_date("usage_start")
+    reached = running_max_before(rows.checkpoint(eager=True), keys, order, day, "usage_end", "_reach")
+    flagged = reached.withColumn("_new", F.when(F.col("_reach").isNull() | flag(F.col("_reach")), 1).otherwise(0))
+    return running_sum(flagged.checkpoint(eager=True), keys, order, day, "_new", "island").drop("_reach", "_new")
+
+
+def activity_runs(usage: DataFrame, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
     """Continuous runs of activity per resource and meter.
 
     Rows sorted by start join the current run while they start at or before the
@@ -38,7 +60,7 @@ def activity_runs(usage: DataFrame) -> DataFrame:
                & (F.col("usage_end") > F.col("usage_start")))
         .select("resource_id", fold("meter_id").alias("meter_id"), "usage_id", "usage_start", "usage_end", "quantity")
     )
-    runs = _islands(rows, ["resource_id", "meter_id"], strict=False)
+    runs = _islands(rows, ["resource_id", "meter_id"], strict=False, max_key_rows=max_key_rows)
     return runs.groupBy("resource_id", "meter_id", "island").agg(
         F.min("usage_start").alias("run_start"),
         F.max("usage_end").alias("run_end"),
@@ -47,7 +69,7 @@ def activity_runs(usage: DataFrame) -> DataFrame:
     ).drop("island")
 
 
-def overlapping_pairs(usage: DataFrame) -> DataFrame:
+def overlapping_pairs(usage: DataFrame, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
     """Pairs of distinct records of one subscription, meter, SKU and resource whose
     intervals intersect with positive length.
 
@@ -66,9 +88,14 @@ def overlapping_pairs(usage: DataFrame) -> DataFrame:
         .where(F.col("usage_end") > F.col("usage_start"))
         .dropna(subset=keys)
     )
-    parts = _islands(rows, keys, strict=True)
-    sizes = parts.groupBy(*keys, "island").agg(F.count(F.lit(1)).alias("_size"))
-    shared = parts.join(sizes.where(F.col("_size") > 1), [*keys, "island"], "left_semi")
+    from meterbill.session import shared_dir
+
+    parts = _islands(rows, keys, strict=True, max_key_rows=max_key_rows)
+    sized = parts.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*keys, "island")))
+    # Only records sharing a component can pair; they are few, and both sides of
+    # the self-join read them from one stored copy.
+    shared_dir(usage.sparkSession)
+    shared = sized.where(F.col("_size") > 1).drop("_size").checkpoint(eager=True)
     a = shared.select(*keys, "island", F.col("usage_id").alias("id_a"), F.col("usage_start").alias("start_a"),
                       F.col("usage_end").alias("end_a"))
     b = shared.select(*keys, "island", F.col("usage_id").alias("id_b"), F.col("usage_start").alias("start_b"),

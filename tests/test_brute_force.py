@@ -69,6 +69,12 @@ def test_overlapping_pairs(spark):
     assert (9, 10, 3600) in got and (1, 2, 3600) in got
 
 
+def test_overlapping_pairs_in_day_pieces(spark):
+    # A zero row bound forces the piecewise path used for very large keys.
+    got = {tuple(r) for r in intervals.overlapping_pairs(usage_frame(spark), max_key_rows=0).collect()}
+    assert got == brute_overlaps(ROWS)
+
+
 def brute_runs(rows):
     seen = {}
     for r in rows:
@@ -102,6 +108,18 @@ def test_activity_runs(spark):
     assert got == brute_runs(ROWS)
 
 
+def test_activity_runs_in_day_pieces(spark, sf001):
+    from meterbill.sources.tables import read_table
+
+    usage = read_table(spark, sf001, "usage_records")
+    whole = {tuple(r) for r in intervals.activity_runs(usage).collect()}
+    pieces = {tuple(r) for r in intervals.activity_runs(usage, max_key_rows=0).collect()}
+    assert whole == pieces
+    assert {tuple(r) for r in intervals.activity_runs(usage_frame(spark), max_key_rows=0).collect()} == {
+        tuple(r) for r in intervals.activity_runs(usage_frame(spark)).collect()
+    }
+
+
 def test_connected_groups_follow_chains(spark):
     subs = spark.createDataFrame([(s, "x") for s in ["s1", "s2", "s3", "s4", "s5", "s6"]], "subscription_id string, n string")
     accounts = spark.createDataFrame(
