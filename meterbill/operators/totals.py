@@ -35,6 +35,7 @@ def bill_totals(lines: DataFrame, subscriptions: DataFrame) -> DataFrame:
     names = subscriptions.select(fold("subscription_id").alias("subscription_id"), "display_name")
     totals = lines.groupBy("subscription_id").agg(
         F.min("account_code").alias("account_code"),
+        F.max("account_code").alias("_other_account"),
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("meter_id").alias("meters"),
         F.min("usage_start").alias("first_start"),
@@ -42,8 +43,13 @@ def bill_totals(lines: DataFrame, subscriptions: DataFrame) -> DataFrame:
         F.sum("base_cost").alias("base_total"),
         F.sum("final_cost").alias("final_total"),
     )
+    # A bill belongs to exactly one account; two codes on one bill is a data error.
+    account = F.when(
+        F.col("account_code") != F.col("_other_account"),
+        F.raise_error(F.concat(F.lit("several accounts on the bill of "), F.col("subscription_id"))),
+    ).otherwise(F.col("account_code"))
     return totals.join(names, "subscription_id", "left").select(
-        "subscription_id", "display_name", "account_code", "lines", "meters",
+        "subscription_id", "display_name", account.cast("string").alias("account_code"), "lines", "meters",
         "first_start", "last_end", "base_total", "final_total",
     )
 

@@ -310,6 +310,24 @@ def bill_line_sample(spark: SparkSession, tables_dir: str, run_date=None, policy
     return lines.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= per_bill).drop("_r", "_k")
 
 
+def billing_periods(spark: SparkSession, tables_dir: str, policy=None) -> DataFrame:
+    """Period bounds and run labels for every date on which usage starts, taken as a run date."""
+    from meterbill.functions.periods import period_bounds_of_date
+
+    job = BillingJob.open(spark, tables_dir, policy=policy)
+    dates = job.tables.usage.select(F.to_date("usage_start").alias("run_date")).distinct()
+    start, end = period_bounds_of_date(F.col("run_date"), job.policy.cutover_day)
+    month = F.date_format("run_date", "MMMM")
+    return dates.select(
+        "run_date",
+        start.alias("period_start"),
+        end.alias("period_end"),
+        month.alias("month_label"),
+        F.concat(month, F.lit("-"), F.date_format("run_date", "yyyy")).alias("bundle_suffix"),
+        F.date_format("run_date", "yyyy-MM-dd").alias("iso_date"),
+    )
+
+
 def check_dimension_keys(spark: SparkSession, tables_dir: str, policy=None) -> DataFrame:
     """Dimension keys held by more than one row after folding."""
     from meterbill.operators.quality import duplicated_dimension_keys
