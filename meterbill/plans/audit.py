@@ -135,7 +135,9 @@ def approx_heavy_resources(spark: SparkSession, tables_dir: str, share: float =
     )
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "F", "fold", "groups", "intervals", "quality", "billable_meter",
-    "billable_subscriptions", "broadcast_if_small", "price_books", "BillingJob", "shared_dir", "annotations",
-)]
+__all__ = [
+    "duplicate_usage", "usage_quality_summary", "orphan_references", "meter_name_conflicts",
+    "price_book_differences", "price_coverage_gaps", "subscription_activity_span", "daily_usage_rollup",
+    "hourly_load_profile", "straddling_usage", "resource_activity_runs", "overlapping_usage_intervals",
+    "customer_groups", "approx_distinct_resources", "approx_daily_active_subscriptions", "approx_heavy_resources",
+]

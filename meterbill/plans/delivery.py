@@ -100,14 +100,10 @@ class MonthlyOutputs:
         return self.job.spark.read.parquet(path)
 
 
-def _job_lines(job: BillingJob) -> DataFrame:
-    return job.lines()
-
-
 def bill_bundles(spark: SparkSession, tables_dir: str, run_date=None, policy=None) -> DataFrame:
     """One zip archive per billable bill holding its detail CSV and statement."""
     job = BillingJob.open(spark, tables_dir, run_date, policy)
-    return MonthlyOutputs(job, _job_lines(job)).bundles()
+    return MonthlyOutputs(job, job.lines()).bundles()
 
 
 def _stop_on_duplicate_keys(job: BillingJob) -> None:

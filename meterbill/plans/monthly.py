@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterbill.functions.keys import fold, fold_values
 from meterbill.operators import eligibility, reports, totals
-from meterbill.operators.rating import book_of_location, line_columns
+from meterbill.operators.rating import line_columns
 from meterbill.plans.context import BillingJob
 
 
@@ -336,4 +336,12 @@ def check_dimension_keys(spark: SparkSession, tables_dir: str, policy=None) -> D
     return duplicated_dimension_keys(job.tables)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
+__all__ = [
+    "billable_subscriptions", "excluded_subscriptions", "period_usage", "home_locations", "rate_usage",
+    "single_subscription_bill", "bill_as_of_run", "bill_totals", "meter_subtotals", "account_totals",
+    "category_totals", "provider_total_report", "bill_statements", "bill_detail_export",
+    "billing_summary_file", "bundle_names", "discount_schedule", "bill_reconciliation",
+    "late_usage_adjustments", "unbilled_usage_report", "meter_cost_share", "resource_cost_ranking",
+    "book_mismatch_usage", "regional_revenue", "rerate_with_price_change", "resource_group_costs",
+    "approx_cost_quantiles", "bill_line_sample", "billing_periods", "check_dimension_keys",
+]
