@@ -40,8 +40,8 @@ def duplicated_dimension_keys(tables: BillingTables) -> DataFrame:
 
 def duplicate_usage(usage: DataFrame) -> DataFrame:
     """Usage ids delivered more than once, with arrival range and distinct versions."""
-    whole_row = F.xxhash64(*[F.col(c) for c in usage.columns])
-    versions = usage.groupBy("usage_id", whole_row.alias("_v")).agg(
+    # Grouping on every column (NULLs equal) counts distinct versions exactly.
+    versions = usage.groupBy(*usage.columns).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("reported_at").alias("_first"),
         F.max("reported_at").alias("_last"),
