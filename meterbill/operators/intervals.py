@@ -37,15 +37,15 @@ def _islands(rows: DataFrame, keys: list[str], strict: bool, max_key_rows: int =
             "island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
         ).drop("_reach", "_new")
 
-    from meterbill.session import shared_dir
+    from meterbill.session import shared_dir, stored
 
     # Each step reads its input twice (piecewise window and per-day carry), so the
     # inputs are checkpointed to the shared folder instead of being recomputed.
     shared_dir(rows.sparkSession)
     day = F.to_date("usage_start")
-    reached = running_max_before(rows.checkpoint(eager=True), keys, order, day, "usage_end", "_reach")
+    reached = running_max_before(stored(rows, "interval-rows"), keys, order, day, "usage_end", "_reach")
     flagged = reached.withColumn("_new", F.when(F.col("_reach").isNull() | flag(F.col("_reach")), 1).otherwise(0))
-    return running_sum(flagged.checkpoint(eager=True), keys, order, day, "_new", "island").drop("_reach", "_new")
+    return running_sum(stored(flagged, "interval-reach"), keys, order, day, "_new", "island").drop("_reach", "_new")
 
 
 def activity_runs(usage: DataFrame, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
@@ -88,14 +88,14 @@ def overlapping_pairs(usage: DataFrame, max_key_rows: int = MAX_KEY_ROWS) -> Dat
         .where(F.col("usage_end") > F.col("usage_start"))
         .dropna(subset=keys)
     )
-    from meterbill.session import shared_dir
+    from meterbill.session import shared_dir, stored
 
     parts = _islands(rows, keys, strict=True, max_key_rows=max_key_rows)
     sized = parts.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*keys, "island")))
     # Only records sharing a component can pair; they are few, and both sides of
     # the self-join read them from one stored copy.
     shared_dir(usage.sparkSession)
-    shared = sized.where(F.col("_size") > 1).drop("_size").checkpoint(eager=True)
+    shared = stored(sized.where(F.col("_size") > 1).drop("_size"), "overlap-components")
     a = shared.select(*keys, "island", F.col("usage_id").alias("id_a"), F.col("usage_start").alias("start_a"),
                       F.col("usage_end").alias("end_a"))
     b = shared.select(*keys, "island", F.col("usage_id").alias("id_b"), F.col("usage_start").alias("start_b"),

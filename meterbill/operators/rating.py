@@ -140,19 +140,22 @@ def discount_factor(category: Column, policy: BillingPolicy) -> Column:
 
 
 def rate(rows: DataFrame, terms: DataFrame, books: DataFrame, catalogue: DataFrame,
-         policy: BillingPolicy, keep: tuple[str, ...] = ()) -> DataFrame:
+         policy: BillingPolicy, keep: tuple[str, ...] = (), checked: bool = False) -> DataFrame:
     """Join folded usage rows to the three dimensions and compute the line values.
 
     ``rows`` must carry folded ``subscription_id`` and ``meter_id``. Unmatched rows
     leave no line; several matching price rows repeat the line. Costs are exact
     decimals: quantity(20,10) x price(11,6) x factor(5,4) fits decimal(38,20).
+    With ``checked`` the dimensions have already been through the size check.
     """
-    cap = policy.broadcast_max_rows
+    if not checked:
+        cap = policy.broadcast_max_rows
+        terms, books, catalogue = (broadcast_if_small(d, cap) for d in (terms, books, catalogue))
     priced = (
-        rows.join(broadcast_if_small(terms, cap), "subscription_id")
+        rows.join(terms, "subscription_id")
         .withColumns({"meter_key": fold("meter_name"), "sku_key": fold("sku")})
-        .join(broadcast_if_small(books, cap), ["price_book", "meter_key", "sku_key"])
-        .join(broadcast_if_small(catalogue, cap), "meter_id")
+        .join(books, ["price_book", "meter_key", "sku_key"])
+        .join(catalogue, "meter_id")
     )
     priced = priced.withColumn("factor", discount_factor(F.col("category"), policy))
     base = F.col("quantity") * F.col("unit_price")

@@ -14,11 +14,12 @@ from meterbill.functions.periods import (
     as_date, billing_period, containing_periods, cutover, cutover_col, month_label, month_number,
 )
 from meterbill.operators.eligibility import billable_meter, inside, with_folded_ids
+from meterbill.operators.joins import broadcast_if_small
 from meterbill.operators.rating import (
     home_locations, line_columns, meter_catalogue, price_books, rate, subscription_terms,
 )
 from meterbill.policy import DEFAULT_POLICY, BillingPolicy
-from meterbill.session import configure, shared_dir
+from meterbill.session import configure, shared_dir, stored
 from meterbill.sources.tables import BillingTables, load_tables
 
 # Run date used when a job is called without one: the March 2024 monthly run.
@@ -83,24 +84,26 @@ class BillingJob:
         return home_locations(self.tables.usage, self.policy)
 
     def dimensions(self, tables: BillingTables | None = None, home: DataFrame | None = None):
-        """Per-subscription terms, price books and meter catalogue of the run.
+        """Per-subscription terms, price books and meter catalogue of the run,
+        each already marked for broadcast or not after its size check.
 
         The terms come from an aggregate over the whole usage history (home
-        locations); they are checkpointed to the shared folder once, so the size
-        check before the join and the join itself read the small stored result
-        instead of re-running that aggregate.
+        locations); they are stored in the shared folder once, so the size
+        check and the join read the small stored result instead of re-running
+        that aggregate. The checked triple is kept for the job's later plans.
         """
         t = tables or self.tables
         h = home if home is not None else self.home
         key = (id(t), id(h))
         if key not in self._terms:
             shared_dir(self.spark)
-            self._terms[key] = subscription_terms(t, self.policy, h).checkpoint(eager=True)
-        return (
-            self._terms[key],
-            price_books(t.prices_gen1, t.prices_gen2),
-            meter_catalogue(t.meters, t.meter_info),
-        )
+            cap = self.policy.broadcast_max_rows
+            self._terms[key] = (
+                broadcast_if_small(stored(subscription_terms(t, self.policy, h), "subscription-terms"), cap),
+                broadcast_if_small(price_books(t.prices_gen1, t.prices_gen2), cap),
+                broadcast_if_small(meter_catalogue(t.meters, t.meter_info), cap),
+            )
+        return self._terms[key]
 
     def lines(self, keep: tuple[str, ...] = (), tables: BillingTables | None = None,
               home: DataFrame | None = None) -> DataFrame:
@@ -109,7 +112,7 @@ class BillingJob:
         start, end = self.period
         rows = with_folded_ids(t.usage.where(inside(start, end) & billable_meter(self.policy)))
         terms, books, catalogue = self.dimensions(t, home)
-        return rate(rows, terms, books, catalogue, self.policy, keep)
+        return rate(rows, terms, books, catalogue, self.policy, keep, checked=True)
 
     def published_lines(self) -> DataFrame:
         return line_columns(self.lines())
@@ -138,7 +141,7 @@ class BillingJob:
         rows = self.period_rows(self.tables.usage.where(billable_meter(self.policy)), first_run, last_run)
         rows = with_folded_ids(rows)
         terms, books, catalogue = self.dimensions()
-        return rate(rows, terms, books, catalogue, self.policy, ("period_start", *keep))
+        return rate(rows, terms, books, catalogue, self.policy, ("period_start", *keep), checked=True)
 
     def folded_subscriptions(self) -> DataFrame:
         return self.tables.subscriptions.select(fold("subscription_id").alias("subscription_id"), "display_name")

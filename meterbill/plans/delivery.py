@@ -13,7 +13,7 @@ from meterbill.operators import eligibility, reports, totals
 from meterbill.operators.quality import duplicated_dimension_keys
 from meterbill.operators.rating import line_columns
 from meterbill.plans.context import BillingJob
-from meterbill.session import scratch_path, shared_dir
+from meterbill.session import scratch_path, shared_dir, stored
 from meterbill.sources import sinks, stores
 
 OUTPUT_URI_CONF = "spark.meterbill.outputUri"
@@ -40,7 +40,7 @@ class MonthlyOutputs:
     def provider(self) -> DataFrame:
         shared_dir(self.job.spark)
         start, end = self.job.period
-        return totals.provider_totals(self.job.tables, self.job.policy, start, end).checkpoint(eager=True)
+        return stored(totals.provider_totals(self.job.tables, self.job.policy, start, end), "provider-total")
 
     @cached_property
     def statements(self) -> DataFrame:
@@ -58,7 +58,7 @@ class MonthlyOutputs:
             self.statements,
             self.billable,
         )
-        return lines.checkpoint(eager=True)
+        return stored(lines, "summary-lines")
 
     @cached_property
     def names(self) -> DataFrame:

@@ -56,7 +56,7 @@ class BillingPolicy:
     summary_file_stem: str = "TotalCost-"
     # Largest row count of a dimension that is broadcast to every executor;
     # larger sides are joined with a shuffle (AQE splits skewed keys).
-    broadcast_max_rows: int = 2_000_000
+    broadcast_max_rows: int = 1_000_000
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property

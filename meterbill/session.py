@@ -72,3 +72,16 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing path under the shared folder."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df, name: str):
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes ``df`` once (a
+    reliable RDD checkpoint computes it twice unless cached), keeps columnar
+    storage, and makes a later ``count()`` a metadata read.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
