@@ -69,6 +69,20 @@ def inside(start: dt.datetime, end: dt.datetime) -> Column:
     return (F.col("usage_start") >= F.lit(start)) & (F.col("usage_end") <= F.lit(end))
 
 
+def in_period(usage: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Rows wholly inside ``[start, end]``.
+
+    On a usage table partitioned by ``usage_date`` the start bound is repeated
+    on that column so earlier date partitions are never read. There is no upper
+    bound on the date: a row that ends before it starts can lie in the period
+    while starting after its end.
+    """
+    rows = usage.where(inside(start, end))
+    if "usage_date" in usage.columns:
+        rows = rows.where(F.col("usage_date") >= F.lit(start.date()))
+    return rows
+
+
 def with_folded_ids(usage: DataFrame) -> DataFrame:
     """Usage with subscription and meter ids folded in place."""
     return usage.withColumns({
@@ -87,7 +101,7 @@ def period_usage(usage: DataFrame, subscriptions: DataFrame, policy: BillingPoli
     billable = billable_subscriptions(subscriptions, policy).select(
         fold("subscription_id").alias("subscription_id")
     )
-    rows = usage.where(inside(start, end) & billable_meter(policy))
+    rows = in_period(usage, start, end).where(billable_meter(policy))
     rows = with_folded_ids(rows)
     return rows.join(
         _checked(billable, policy), "subscription_id", "left_semi"

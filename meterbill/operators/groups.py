@@ -13,17 +13,19 @@ def connected_groups(members: DataFrame, links: DataFrame, max_rounds: int = 100
 
     ``members`` has ``member``; ``links`` has ``member`` and ``link`` (a shared
     attribute). Labels spread by alternating min-aggregations over links and
-    members until no label changes. Every round is checkpointed to the session's
-    checkpoint folder to keep the lineage short.
+    members until no label changes. Every round's labels are stored in the
+    shared folder, which keeps the lineage one round deep.
     """
-    labels = members.select("member", F.col("member").alias("label"))
+    from meterbill.session import stored
+
+    labels = stored(members.select("member", F.col("member").alias("label")), "group-labels")
     for _ in range(max_rounds):
         per_link = links.join(labels, "member").groupBy("link").agg(F.min("label").alias("link_label"))
         reached = links.join(per_link, "link").groupBy("member").agg(F.min("link_label").alias("reached"))
-        updated = (
+        updated = stored(
             labels.join(reached, "member", "left")
-            .select("member", F.least("label", F.coalesce("reached", "label")).alias("label"))
-            .checkpoint()
+            .select("member", F.least("label", F.coalesce("reached", "label")).alias("label")),
+            "group-labels",
         )
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "member").where(
             F.col("label") != F.col("_old")

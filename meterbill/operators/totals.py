@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbill.functions.keys import fold
-from meterbill.operators.eligibility import billable_meter, inside, total_subscriptions
+from meterbill.operators.eligibility import billable_meter, in_period, total_subscriptions
 from meterbill.operators.joins import broadcast_if_small
 from meterbill.operators.rating import price_books, row_book
 from meterbill.policy import BillingPolicy
@@ -135,5 +135,5 @@ def book_sums(priced: DataFrame, keys: list[str]) -> DataFrame:
 def provider_totals(tables: BillingTables, policy: BillingPolicy,
                     start: dt.datetime, end: dt.datetime) -> DataFrame:
     """One row: gen1, gen2 and provider-wide undiscounted totals of a period."""
-    priced = provider_rows(tables.with_usage(tables.usage.where(inside(start, end))), policy)
+    priced = provider_rows(tables.with_usage(in_period(tables.usage, start, end)), policy)
     return book_sums(priced, [])

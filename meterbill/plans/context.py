@@ -13,7 +13,7 @@ from meterbill.functions.keys import fold
 from meterbill.functions.periods import (
     as_date, billing_period, containing_periods, cutover, cutover_col, month_label, month_number,
 )
-from meterbill.operators.eligibility import billable_meter, inside, with_folded_ids
+from meterbill.operators.eligibility import billable_meter, in_period, with_folded_ids
 from meterbill.operators.joins import broadcast_if_small
 from meterbill.operators.rating import (
     home_locations, line_columns, meter_catalogue, price_books, rate, subscription_terms,
@@ -40,17 +40,26 @@ class BillingJob:
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str, run_date=None,
-             policy: BillingPolicy | None = None, home_store: str | None = None) -> "BillingJob":
+             policy: BillingPolicy | None = None, home_store: str | None = None,
+             usage_table: str | None = None) -> "BillingJob":
         """A job over the tables of ``tables_dir``.
 
-        ``home_store`` names a :class:`HomeLocationStore` kept up to date at
-        ingestion; when given, home locations are read from it instead of being
-        derived from the whole usage history.
+        ``usage_table`` names an ingested usage table partitioned by
+        ``usage_date`` to read instead of the raw usage file, so that period
+        filters skip earlier date partitions. ``home_store`` names a
+        :class:`HomeLocationStore` kept up to date at ingestion; when given,
+        home locations are read from it instead of being derived from the
+        whole usage history.
         """
         configure(spark)
+        tables = load_tables(spark, tables_dir)
+        if usage_table is not None:
+            from meterbill.sources.stores import read_usage_table
+
+            tables = tables.with_usage(read_usage_table(spark, usage_table))
         job = cls(
             spark=spark,
-            tables=load_tables(spark, tables_dir),
+            tables=tables,
             policy=policy or DEFAULT_POLICY,
             run_date=as_date(run_date or DEFAULT_RUN_DATE),
         )
@@ -110,7 +119,7 @@ class BillingJob:
         """Rated bill lines of the run's period (plus ``keep`` usage columns)."""
         t = tables or self.tables
         start, end = self.period
-        rows = with_folded_ids(t.usage.where(inside(start, end) & billable_meter(self.policy)))
+        rows = with_folded_ids(in_period(t.usage, start, end).where(billable_meter(self.policy)))
         terms, books, catalogue = self.dimensions(t, home)
         return rate(rows, terms, books, catalogue, self.policy, keep, checked=True)
 
@@ -125,7 +134,7 @@ class BillingJob:
         lo, hi = cutover(k1 - 1, day), cutover(k2, day)
         first, last = containing_periods(F.col("usage_start"), F.col("usage_end"), day)
         rows = (
-            usage.where(inside(lo, hi))
+            in_period(usage, lo, hi)
             .withColumns({"_first": F.greatest(first, F.lit(k1)), "_last": F.least(last, F.lit(k2))})
             .where(F.col("_first") <= F.col("_last"))
             .withColumn("_k", F.explode(F.sequence("_first", "_last")))

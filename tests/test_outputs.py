@@ -150,3 +150,13 @@ def line_columns_of(job):
     from meterbill.operators.rating import line_columns
 
     return line_columns(job.lines()).collect()
+
+
+def test_ingested_table_prunes_earlier_dates_and_rates_the_same(spark, sf001):
+    path = os.path.join(tempfile.mkdtemp(prefix="ingested-"), "usage")
+    stores.ingest_usage_files(spark, f"{sf001}/usage_records.parquet", path)
+    job = BillingJob.open(spark, sf001, usage_table=path)
+    lines = line_columns_of(job)
+    assert sorted(map(tuple, lines)) == sorted(map(tuple, monthly.rate_usage(spark, sf001).collect()))
+    plan = _plan(job.lines())
+    assert "PartitionFilters" in plan and "usage_date" in plan
