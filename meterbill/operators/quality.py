@@ -99,11 +99,9 @@ def usage_quality_summary(tables: BillingTables, policy: BillingPolicy) -> DataF
     counted = rows.agg(
         *[c.alias(k) for k, c in checks.items()],
         F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("usage_id").alias("_ids"),
     )
-    distinct_ids = u.agg(F.count_distinct("usage_id").alias("_ids"))
-    both = counted.crossJoin(distinct_ids).withColumn(
-        "repeated_copies", F.col("_rows") - F.col("_ids")
-    )
+    both = counted.withColumn("repeated_copies", F.col("_rows") - F.col("_ids"))
     names = list(checks) + ["repeated_copies"]
     order = [
         "null_meter_id", "null_sku", "null_resource_id", "null_location", "null_quantity",

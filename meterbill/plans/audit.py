@@ -121,18 +121,15 @@ def approx_heavy_resources(spark: SparkSession, tables_dir: str, share: float =
     """Resources producing more than ``share`` of all usage records.
 
     Counts are combined per task before the shuffle, so memory per task is
-    bounded by the resources it sees, and the total row count comes from the
-    same aggregate; the result holds exact counts.
+    bounded by the resources it sees; the result holds exact counts.
     """
     usage = BillingJob.open(spark, tables_dir).tables.usage
-    counts = usage.groupBy("resource_id").agg(F.count(F.lit(1)).alias("row_estimate"))
-    total = counts.agg(F.sum("row_estimate").alias("_n"))
-    return (
-        counts.where(F.col("resource_id").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("row_estimate") > F.col("_n") * F.lit(share))
-        .select("resource_id", "row_estimate")
+    # The row count of a Parquet table comes from file metadata.
+    total = usage.count()
+    counts = usage.where(F.col("resource_id").isNotNull()).groupBy("resource_id").agg(
+        F.count(F.lit(1)).alias("row_estimate")
     )
+    return counts.where(F.col("row_estimate") > F.lit(total * share)).select("resource_id", "row_estimate")
 
 
 __all__ = [

@@ -180,17 +180,13 @@ def monthly_billing_run(spark: SparkSession, tables_dir: str, run_date=None, pol
             F.col("bill_total").cast("decimal(38,20)").alias("bill_total"),
         )
     )
-    summary_count = outputs.summary.agg(F.count(F.lit(1)).alias("statement_lines"))
-    summary = (
-        delivered.where(F.col("kind") == "summary")
-        .crossJoin(summary_count)
-        .crossJoin(outputs.provider.select("provider_total"))
-        .select(
-            "kind", F.lit(None).cast("string").alias("subscription_id"), "object_name",
-            F.lit(None).cast("bigint").alias("detail_rows"),
-            F.col("statement_lines").cast("bigint"),
-            F.col("provider_total").cast("decimal(38,20)").alias("bill_total"),
-        )
+    # The summary row is built from three single values of stored one-row tables.
+    provider_total = outputs.provider.first()["provider_total"]
+    summary = delivered.where(F.col("kind") == "summary").select(
+        "kind", F.lit(None).cast("string").alias("subscription_id"), "object_name",
+        F.lit(None).cast("bigint").alias("detail_rows"),
+        F.lit(outputs.summary.count()).cast("bigint").alias("statement_lines"),
+        F.lit(provider_total).cast("decimal(38,20)").alias("bill_total"),
     )
     return bundles.unionByName(summary)
 

@@ -191,8 +191,9 @@ def meter_cost_share(spark: SparkSession, tables_dir: str, run_date=None, policy
     per_name = job.lines().groupBy("meter_name").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("base_cost").alias("base_total")
     )
-    grand = per_name.agg(F.sum("base_total").alias("_all"))
-    return per_name.crossJoin(F.broadcast(grand)).select(
+    # One row per catalogue name, so the grand total is a window over a tiny table.
+    per_name = per_name.withColumn("_all", F.sum("base_total").over(Window.partitionBy()))
+    return per_name.select(
         "meter_name", "lines", "base_total",
         F.when(F.col("_all") != 0, F.col("base_total").cast("double") / F.col("_all").cast("double"))
         .alias("share"),
