@@ -8,14 +8,16 @@ keeps three stored tables under ``state_dir``:
   them, partitioned by subscription bucket, period and batch id;
 * ``first``: each subscription's earliest row per batch, partitioned by bucket
   and batch id;
-* ``lines``: rated lines partitioned by bucket and period.
+* ``lines``: rated lines partitioned by bucket, period and batch id.
 
 A batch writes its own partitions of ``rows`` and ``first`` (replaying a batch
-overwrites them), then re-rates only the (bucket, period) partitions it touched,
-plus every period of a bucket in which some subscription's book changed, and
-overwrites those partitions of ``lines``. Month-to-date totals and budget
-alerts are refreshed for the same partitions. Rows are never rated twice and a
-replayed batch leaves the same tables.
+overwrites them) and rates only its own rows into its own ``lines``
+partitions. Only when a subscription's book changes, because an earlier row
+arrived late, are all stored rows of that subscription's bucket rated again,
+each back into the partition of the batch it came with. Month-to-date totals
+and budget alerts are refreshed for the (bucket, period) pairs that changed.
+Every write replaces whole partitions, so a replayed batch leaves the same
+tables and no line is counted twice.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ LINE_DDL = (
     "usage_start timestamp_ntz, usage_end timestamp_ntz, quantity decimal(20,10), "
     "list_price decimal(9,4), base_cost decimal(32,16), discount_label string, "
     "final_cost decimal(38,20), price_book string, period_start timestamp_ntz, "
-    "reported_at timestamp_ntz, placeholder boolean, sub_bucket int, period_no int"
+    "reported_at timestamp_ntz, placeholder boolean, sub_bucket int, period_no int, batch_id bigint"
 )
 
 
@@ -98,8 +100,7 @@ class StreamingRater:
         )
         self._write(exploded, self.rows_path, "sub_bucket", "period_no", "batch_id")
 
-        touched = [(r.sub_bucket, r.period_no) for r in exploded.select("sub_bucket", "period_no").distinct().collect()]
-        buckets = sorted({b for b in folded.select("sub_bucket").distinct().toPandas()["sub_bucket"]})
+        buckets = sorted({r.sub_bucket for r in folded.select("sub_bucket").distinct().collect()})
         folded.unpersist()
         if not buckets:
             return
@@ -112,14 +113,17 @@ class StreamingRater:
             .where(F.col("price_book") != F.col("_new"))
             .select(self._bucket().alias("sub_bucket")).distinct()
         )
-        changed_buckets = [r.sub_bucket for r in changed.collect()]
-        affected = set(touched)
+        changed_buckets = sorted(r.sub_bucket for r in changed.collect())
+
+        # Rows to rate: this batch's rows, plus every stored row of a bucket in
+        # which some subscription's price book changed.
+        stored = self.spark.read.parquet(self.rows_path)
+        todo = stored.where(F.col("batch_id") == batch_id)
         if changed_buckets:
-            stored = self.spark.read.parquet(self.rows_path).where(F.col("sub_bucket").isin(changed_buckets))
-            affected |= {(r.sub_bucket, r.period_no) for r in stored.select("sub_bucket", "period_no").distinct().collect()}
-        if not affected:
-            return
-        self._rerate(sorted(affected), home_new)
+            todo = todo.unionByName(
+                stored.where(F.col("sub_bucket").isin(changed_buckets) & (F.col("batch_id") != batch_id))
+            )
+        self._rate_and_write(todo, home_new)
 
     def _home(self, firsts: DataFrame) -> DataFrame:
         home = firsts.groupBy("subscription_id").agg(
@@ -127,40 +131,41 @@ class StreamingRater:
         )
         return home.select("subscription_id", book_of_location(F.col("home_location"), self.policy).alias("price_book"))
 
-    def _rerate(self, affected: list[tuple[int, int]], home: DataFrame) -> None:
+    def _rate_and_write(self, rows: DataFrame, home: DataFrame) -> None:
+        """Rate ``rows`` and replace their (bucket, period, batch) partitions of the
+        lines, then refresh totals and alerts of the (bucket, period) pairs hit."""
         day = self.policy.cutover_day
-        pairs = self.spark.createDataFrame(affected, "sub_bucket int, period_no int")
-        b_list = sorted({b for b, _ in affected})
-        p_list = sorted({p for _, p in affected})
-        rows = (
-            self.spark.read.parquet(self.rows_path)
-            .where(F.col("sub_bucket").isin(b_list) & F.col("period_no").isin(p_list))
-            .join(F.broadcast(pairs), ["sub_bucket", "period_no"], "left_semi")
-            .drop("batch_id")
-            .withColumn("period_start", cutover_col(F.col("period_no") - 1, day))
-        )
+        rows = rows.withColumn("period_start", cutover_col(F.col("period_no") - 1, day)).cache()
+        parts = rows.select("sub_bucket", "period_no", "batch_id").distinct()
         terms = subscription_terms(self.tables, self.policy, home)
         books = price_books(self.tables.prices_gen1, self.tables.prices_gen2)
         catalogue = meter_catalogue(self.tables.meters, self.tables.meter_info)
         lines = rate(rows, terms, books, catalogue, self.policy,
-                     ("period_start", "reported_at", "sub_bucket", "period_no"))
+                     ("period_start", "reported_at", "sub_bucket", "period_no", "batch_id"))
         lines = lines.withColumn("placeholder", F.lit(False))
-        # Every affected partition is rewritten, also when it ends up without
-        # lines: a placeholder row marks it empty.
-        empty = pairs.select(
+        # Every partition being replaced gets a placeholder row, so a partition
+        # whose lines all disappear is still rewritten.
+        empty = parts.select(
             *[F.lit(None).alias(c) for c in BILL_LINE_COLUMNS],
             cutover_col(F.col("period_no") - 1, day).alias("period_start"),
             F.lit(None).cast("timestamp_ntz").alias("reported_at"),
-            "sub_bucket", "period_no", F.lit(True).alias("placeholder"),
+            "sub_bucket", "period_no", "batch_id", F.lit(True).alias("placeholder"),
         )
         staged = lines.unionByName(empty, allowMissingColumns=True).select(
             *[F.col(f.split()[0]).cast(f.split(None, 1)[1]) for f in LINE_DDL.split(", ")]
         )
-        self._write(staged, self.lines_path, "sub_bucket", "period_no")
+        self._write(staged, self.lines_path, "sub_bucket", "period_no", "batch_id")
 
+        pairs = [(r.sub_bucket, r.period_no) for r in parts.select("sub_bucket", "period_no").distinct().collect()]
+        rows.unpersist()
+        if not pairs:
+            return
+        pair_df = self.spark.createDataFrame(pairs, "sub_bucket int, period_no int")
+        b_list = sorted({b for b, _ in pairs})
+        p_list = sorted({p for _, p in pairs})
         fresh = self.read_lines_raw().where(
             F.col("sub_bucket").isin(b_list) & F.col("period_no").isin(p_list)
-        ).join(F.broadcast(pairs), ["sub_bucket", "period_no"], "left_semi")
+        ).join(F.broadcast(pair_df), ["sub_bucket", "period_no"], "left_semi")
         totals = month_to_date(fresh, keep_partitions=True)
         self._write(totals, self.totals_path, "sub_bucket", "period_no")
         alerts = budget_alerts(fresh, self.budget, keep_partitions=True)
@@ -235,9 +240,10 @@ def budget_alerts(lines: DataFrame, budget: str, keep_partitions: bool = False)
 
 def rate_usage_stream(spark: SparkSession, landing_dir: str, tables: BillingTables, state_dir: str,
                       checkpoint: str, policy: BillingPolicy = DEFAULT_POLICY,
-                      max_files_per_trigger: int = 6, available_now: bool = True) -> StreamingRater:
+                      max_files_per_trigger: int = 6, available_now: bool = True,
+                      first_run: str = DEFAULT_REBILL_RUNS[0], last_run: str = DEFAULT_REBILL_RUNS[1]) -> StreamingRater:
     """Run the continuous rating job; returns the rater to read its tables."""
-    rater = StreamingRater(spark, tables, state_dir, policy)
+    rater = StreamingRater(spark, tables, state_dir, policy, first_run=first_run, last_run=last_run)
     query = (
         usage_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
