@@ -160,3 +160,32 @@ def test_ingested_table_prunes_earlier_dates_and_rates_the_same(spark, sf001):
     assert sorted(map(tuple, lines)) == sorted(map(tuple, monthly.rate_usage(spark, sf001).collect()))
     plan = _plan(job.lines())
     assert "PartitionFilters" in plan and "usage_date" in plan
+
+
+def _write_tables(spark, t, folder):
+    for name, df in {
+        "usage_records": t.usage, "subscriptions": t.subscriptions, "subscription_accounts": t.accounts,
+        "meters": t.meters, "meter_info": t.meter_info, "prices_gen1": t.prices_gen1,
+        "prices_gen2": t.prices_gen2, "discounts": t.discounts,
+    }.items():
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_monthly_run_on_the_fixture_and_stop_on_duplicate_keys(spark):
+    folder = tempfile.mkdtemp(prefix="fixture-tables-")
+    t = fixtures.tables(spark)
+    _write_tables(spark, t, folder)
+    manifest = delivery.monthly_billing_run(spark, folder, run_date=fixtures.RUN_DATE, policy=fixtures.POLICY)
+    rows = {(r.kind, r.subscription_id): r for r in manifest.collect()}
+    assert set(rows) == {("bundle", s) for s in ["s1", "s2", "s3", "s7", "s8"]} | {("summary", None)}
+    assert rows[("bundle", "s7")].detail_rows == 0 and rows[("bundle", "s7")].statement_lines == 0
+    assert rows[("bundle", "s2")].object_name != rows[("bundle", "s7")].object_name
+    assert rows[("bundle", "s1")].statement_lines == 6 and rows[("bundle", "s1")].detail_rows == 5
+    assert str(rows[("summary", None)].bill_total).rstrip("0") == "1318.06"
+
+    # Made-up duplicate: the same meter id twice in the catalogue, in another case.
+    dup_folder = tempfile.mkdtemp(prefix="fixture-dup-")
+    extra = spark.createDataFrame([("M1 ", "VM")], t.meters.schema)
+    _write_tables(spark, t.__class__(**{**t.__dict__, "meters": t.meters.unionByName(extra)}), dup_folder)
+    with pytest.raises(ValueError, match="duplicate dimension keys"):
+        delivery.monthly_billing_run(spark, dup_folder, run_date=fixtures.RUN_DATE, policy=fixtures.POLICY)
