@@ -189,3 +189,18 @@ def test_monthly_run_on_the_fixture_and_stop_on_duplicate_keys(spark):
     _write_tables(spark, t.__class__(**{**t.__dict__, "meters": t.meters.unionByName(extra)}), dup_folder)
     with pytest.raises(ValueError, match="duplicate dimension keys"):
         delivery.monthly_billing_run(spark, dup_folder, run_date=fixtures.RUN_DATE, policy=fixtures.POLICY)
+
+
+def test_monthly_rerun_replaces_its_outputs(spark):
+    folder = tempfile.mkdtemp(prefix="fixture-rerun-")
+    _write_tables(spark, fixtures.tables(spark), folder)
+    out = tempfile.mkdtemp(prefix="deliveries-")
+    spark.conf.set("spark.meterbill.outputUri", out)
+    try:
+        first = delivery.monthly_billing_run(spark, folder, run_date=fixtures.RUN_DATE, policy=fixtures.POLICY).collect()
+        second = delivery.monthly_billing_run(spark, folder, run_date=fixtures.RUN_DATE, policy=fixtures.POLICY).collect()
+    finally:
+        spark.conf.unset("spark.meterbill.outputUri")
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    objects = [f for _, _, fs in os.walk(os.path.join(out, "2024-01-27", "objects")) for f in fs]
+    assert len(objects) == 6
