@@ -228,7 +228,7 @@ def ingest_usage(spark: SparkSession, tables_dir: str, table_path: str | None =
 
 
 def merge_usage_batches(spark: SparkSession, tables_dir: str, store_path: str | None = None,
-                        batches_per_merge: int = 31) -> DataFrame:
+                        batches_per_merge: int = 92) -> DataFrame:
     """Upsert the usage feed, split into daily arrival batches, into a store keyed by id."""
     from meterbill.sources.tables import read_table
 

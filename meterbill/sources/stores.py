@@ -120,7 +120,7 @@ class UsageStore:
         marker = self.spark.createDataFrame([(b,) for b in batch_ids], "value string")
         marker.coalesce(1).write.mode("overwrite").text(f"{self.applied_dir}/{batch_ids[0]}_{batch_ids[-1]}")
 
-    def merge_daily_batches(self, usage: DataFrame, batches_per_merge: int = 31) -> None:
+    def merge_daily_batches(self, usage: DataFrame, batches_per_merge: int = 92) -> None:
         """Split ``usage`` into daily batches by arrival date and apply the pending
         ones in date order, ``batches_per_merge`` at a time."""
         day = F.date_format("reported_at", "yyyy-MM-dd")
