@@ -38,50 +38,119 @@ def write_single_text(lines: DataFrame, path: str) -> None:
 
 
 def zip_members(members: list[tuple[str, str]], stamp: tuple[int, int, int]) -> bytes:
-    """A zip archive of (name, text) members with fixed timestamps and modes,
-    so the same content always gives the same bytes."""
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", compression=zipfile.ZIP_DEFLATED) as archive:
-        for name, text in sorted(members):
-            info = zipfile.ZipInfo(name, date_time=(*stamp, 0, 0, 0))
-            info.compress_type = zipfile.ZIP_DEFLATED
-            info.external_attr = 0o644 << 16
-            archive.writestr(info, text.encode("utf-8"))
-    return buffer.getvalue()
-
-
-def bundle_bills(members: DataFrame, stamp: tuple[int, int, int], files_uri: str | None = None) -> DataFrame:
-    """Pack each bill's member files into one archive.
+    """A zip archive of (name, text) members, written as :func:`bundle_bills` does."""
+    archive = _Archive(stamp)
+    for name, text in sorted(members):
+        archive.start(name)
+        archive.write(text.encode("utf-8"))
+    return archive.finish()
+
+
+class _Archive:
+    """A zip archive built member by member in memory, with fixed timestamps and
+    modes so the same content always gives the same bytes."""
+
+    def __init__(self, stamp: tuple[int, int, int]):
+        self.stamp = stamp
+        self.buffer = io.BytesIO()
+        self.zip = zipfile.ZipFile(self.buffer, "w", compression=zipfile.ZIP_DEFLATED)
+        self.member = None
+        self.names: list[str] = []
+
+    def start(self, name: str) -> None:
+        self.close_member()
+        info = zipfile.ZipInfo(name, date_time=(*self.stamp, 0, 0, 0))
+        info.compress_type = zipfile.ZIP_DEFLATED
+        info.external_attr = 0o644 << 16
+        self.member = self.zip.open(info, mode="w", force_zip64=True)
+        self.names.append(name)
+
+    def write(self, data: bytes) -> None:
+        self.member.write(data)
+
+    def close_member(self) -> None:
+        if self.member is not None:
+            self.member.close()
+            self.member = None
+
+    def finish(self) -> bytes:
+        self.close_member()
+        self.zip.close()
+        return self.buffer.getvalue()
+
+
+def bundle_bills(members: DataFrame, stamp: tuple[int, int, int], files_uri: str | None = None,
+                 flush_bytes: int = 64 << 20) -> DataFrame:
+    """Pack each bill's member files into one zip archive.
 
     ``members`` has rows (subscription_id, bundle_name, member, line_no, line);
-    a member with only a NULL line is an empty file. Each bill is one group of a
-    grouped-map Pandas UDF; rows are sorted inside the group, since the arrival
-    order of a group's rows is not guaranteed. With ``files_uri`` the members
-    are also written unpacked as ``<files_uri>/<subscription_id>/<file>``
-    (replacing earlier copies, so a retried task leaves the same files).
+    a member whose only line is NULL is an empty file. Rows are hash-partitioned
+    by bill and sorted by bill, member and line inside each partition, then
+    streamed batch by batch: every member is compressed as its lines arrive,
+    so a task holds one bill's compressed archive, not its text. With
+    ``files_uri`` the members are also written unpacked as
+    ``<files_uri>/<subscription_id>/<file>`` while streaming (replacing earlier
+    copies, so a retried task leaves the same files).
     """
+    import numpy as np
+
+    ordered = members.repartition("subscription_id").sortWithinPartitions("subscription_id", "member", "line_no")
+    base = files_uri.rstrip("/") if files_uri is not None else None
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, root = _filesystem(base) if base is not None else (None, None)
+        done: list[tuple] = []
+        done_bytes = 0
+        bill = None  # [subscription_id, bundle_name, archive, open unpacked file]
 
-    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["member", "line_no"], kind="stable")
-        files = []
-        for member, part in pdf.groupby("member", sort=True):
-            texts = [t for t in part["line"].tolist() if t is not None]
-            files.append((member, "".join(t + "\n" for t in texts)))
-        if files_uri is not None:
-            filesystem, root = _filesystem(files_uri.rstrip("/"))
-            folder = f"{root}/{pdf['subscription_id'].iloc[0]}"
-            filesystem.create_dir(folder, recursive=True)
-            for member, text in files:
-                with filesystem.open_output_stream(f"{folder}/{member.rsplit('/', 1)[-1]}") as out:
-                    out.write(text.encode("utf-8"))
-        return pd.DataFrame({
-            "subscription_id": [pdf["subscription_id"].iloc[0]],
-            "bundle_name": [pdf["bundle_name"].iloc[0]],
-            "members": [sorted(name for name, _ in files)],
-            "archive": [zip_members(files, stamp)],
-        })
-
-    return members.groupBy("subscription_id").applyInPandas(pack, BUNDLE_SCHEMA)
+        def close_file():
+            if bill is not None and bill[3] is not None:
+                bill[3].close()
+                bill[3] = None
+
+        for pdf in batches:
+            subs = pdf["subscription_id"].to_numpy(dtype=object)
+            names = pdf["member"].to_numpy(dtype=object)
+            lines = pdf["line"].to_numpy(dtype=object)
+            bundles = pdf["bundle_name"].to_numpy(dtype=object)
+            if len(pdf) == 0:
+                continue
+            cut = np.flatnonzero((subs[1:] != subs[:-1]) | (names[1:] != names[:-1])) + 1
+            for lo, hi in zip(np.concatenate([[0], cut]), np.concatenate([cut, [len(pdf)]])):
+                sub, member = subs[lo], names[lo]
+                if bill is None or bill[0] != sub:
+                    if bill is not None:
+                        close_file()
+                        blob = bill[2].finish()
+                        done.append((bill[0], bill[1], sorted(bill[2].names), blob))
+                        done_bytes += len(blob)
+                        if done_bytes >= flush_bytes:
+                            yield pd.DataFrame(done, columns=["subscription_id", "bundle_name", "members", "archive"])
+                            done, done_bytes = [], 0
+                    bill = [sub, bundles[lo], _Archive(stamp), None]
+                archive = bill[2]
+                if not archive.names or archive.names[-1] != member:
+                    archive.start(member)
+                    if filesystem is not None:
+                        close_file()
+                        folder = f"{root}/{sub}"
+                        filesystem.create_dir(folder, recursive=True)
+                        bill[3] = filesystem.open_output_stream(f"{folder}/{member.rsplit('/', 1)[-1]}")
+                data = "".join(t + "\n" for t in lines[lo:hi] if t is not None).encode("utf-8")
+                if data:
+                    archive.write(data)
+                    if bill[3] is not None:
+                        bill[3].write(data)
+        if bill is not None:
+            close_file()
+            blob = bill[2].finish()
+            done.append((bill[0], bill[1], sorted(bill[2].names), blob))
+        if done:
+            yield pd.DataFrame(done, columns=["subscription_id", "bundle_name", "members", "archive"])
+
+    return ordered.select("subscription_id", "bundle_name", "member", "line_no", "line").mapInPandas(
+        pack, BUNDLE_SCHEMA
+    )
 
 
 def _filesystem(uri: str):
