@@ -106,20 +106,57 @@ def provider_total_report(spark: SparkSession, tables_dir: str, run_date=None, p
     )
 
 
+def _run_folder(job: BillingJob) -> str:
+    from meterbill.plans.delivery import output_uri
+
+    return f"{output_uri(job.spark)}/{job.run_date.isoformat()}"
+
+
 def bill_statements(spark: SparkSession, tables_dir: str, run_date=None, policy=None) -> DataFrame:
-    """Text statement lines of every bill with lines."""
+    """Text statement lines of every bill with lines.
+
+    Also writes each bill's statement as one text file,
+    ``<output>/<run date>/statements/<subscription_id>/UsageBillInfo<date>.txt``.
+    """
+    from meterbill.session import stored
+    from meterbill.sources.sinks import write_bill_files
+
     job = BillingJob.open(spark, tables_dir, run_date, policy)
-    return reports.bill_statements(job.lines(), job.tables.subscriptions, job.policy)
+    statements = stored(reports.bill_statements(job.lines(), job.tables.subscriptions, job.policy), "statements")
+    name = f"{job.policy.statement_file_stem}{job.run_date.isoformat()}.txt"
+    write_bill_files(statements.withColumn("file", F.lit(name)), f"{_run_folder(job)}/statements")
+    return statements
 
 
 def bill_detail_export(spark: SparkSession, tables_dir: str, run_date=None, policy=None) -> DataFrame:
-    """Itemised detail rows of every bill, formatted as written to the CSV files."""
+    """Itemised detail rows of every bill, formatted as written to the CSV files.
+
+    Also writes one ';'-separated CSV with a header per billable subscription
+    (header only for a bill without lines),
+    ``<output>/<run date>/detail/<subscription_id>/BillingDetails<date>.csv``.
+    """
+    from meterbill.session import stored
+    from meterbill.sources.sinks import write_bill_files
+
     job = BillingJob.open(spark, tables_dir, run_date, policy)
-    return reports.detail_rows(job.lines(), job.policy)
+    detail = stored(reports.detail_rows(job.lines(), job.policy), "detail-rows")
+    billable = eligibility.billable_subscriptions(job.tables.subscriptions, job.policy)
+    name = f"{job.policy.detail_file_stem}{job.run_date.isoformat()}.csv"
+    csv = reports.detail_csv_lines(detail, billable).withColumn("file", F.lit(name))
+    write_bill_files(csv, f"{_run_folder(job)}/detail")
+    return detail
 
 
 def billing_summary_file(spark: SparkSession, tables_dir: str, run_date=None, policy=None) -> DataFrame:
-    """The month's summary: provider sentence, then every bill's total line."""
+    """The month's summary: provider sentence, then every bill's total line.
+
+    Also writes it as one text file, ``<output>/<run date>/TotalCost-<Month>.txt``.
+    """
+    import uuid
+
+    from meterbill.session import stored
+    from meterbill.sources.sinks import deliver_single_text
+
     job = BillingJob.open(spark, tables_dir, run_date, policy)
     start, end = job.period
     provider = totals.provider_totals(job.tables, job.policy, start, end).select(
@@ -127,7 +164,10 @@ def billing_summary_file(spark: SparkSession, tables_dir: str, run_date=None, po
     )
     statements = reports.bill_statements(job.lines(), job.tables.subscriptions, job.policy)
     billable = eligibility.billable_subscriptions(job.tables.subscriptions, job.policy)
-    return reports.summary_lines(provider, statements, billable)
+    summary = stored(reports.summary_lines(provider, statements, billable), "summary")
+    deliver_single_text(summary, _run_folder(job), f"{job.policy.summary_file_stem}{job.month}.txt",
+                        uuid.uuid4().hex[:12])
+    return summary
 
 
 def bundle_names(spark: SparkSession, tables_dir: str, run_date=None, policy=None) -> DataFrame:

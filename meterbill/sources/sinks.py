@@ -153,6 +153,50 @@ def bundle_bills(members: DataFrame, stamp: tuple[int, int, int], files_uri: str
     )
 
 
+def write_bill_files(rows: DataFrame, target_uri: str) -> int:
+    """Write rows (subscription_id, file, line_no, line) as one text file per bill
+    and file name, ``<target>/<subscription_id>/<file>``, lines in order.
+
+    Rows are hash-partitioned by bill and sorted inside each partition, then
+    streamed to the files by executors (no file passes through the driver and a
+    retried task rewrites the same files). Rows with a NULL line create the file
+    without adding a line. Returns the number of files written.
+    """
+    import numpy as np
+
+    base = target_uri.rstrip("/")
+    ordered = rows.repartition("subscription_id").sortWithinPartitions("subscription_id", "file", "line_no")
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, root = _filesystem(base)
+        current, out, written = None, None, 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            subs = pdf["subscription_id"].to_numpy(dtype=object)
+            files = pdf["file"].to_numpy(dtype=object)
+            lines = pdf["line"].to_numpy(dtype=object)
+            cut = np.flatnonzero((subs[1:] != subs[:-1]) | (files[1:] != files[:-1])) + 1
+            for lo, hi in zip(np.concatenate([[0], cut]), np.concatenate([cut, [len(pdf)]])):
+                key = (subs[lo], files[lo])
+                if key != current:
+                    if out is not None:
+                        out.close()
+                    folder = f"{root}/{key[0]}"
+                    filesystem.create_dir(folder, recursive=True)
+                    out = filesystem.open_output_stream(f"{folder}/{key[1]}")
+                    current, written = key, written + 1
+                data = "".join(t + "\n" for t in lines[lo:hi] if t is not None).encode("utf-8")
+                if data:
+                    out.write(data)
+        if out is not None:
+            out.close()
+        yield pd.DataFrame({"files": [written]})
+
+    counts = ordered.select("subscription_id", "file", "line_no", "line").mapInPandas(write, "files long")
+    return int(counts.agg(F.sum("files")).first()[0] or 0)
+
+
 def _filesystem(uri: str):
     from pyarrow import fs
 

@@ -204,3 +204,28 @@ def test_monthly_rerun_replaces_its_outputs(spark):
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     objects = [f for _, _, fs in os.walk(os.path.join(out, "2024-01-27", "objects")) for f in fs]
     assert len(objects) == 6
+
+
+def test_report_jobs_write_their_files(spark):
+    folder = tempfile.mkdtemp(prefix="fixture-files-")
+    _write_tables(spark, fixtures.tables(spark), folder)
+    out = tempfile.mkdtemp(prefix="report-files-")
+    spark.conf.set("spark.meterbill.outputUri", out)
+    try:
+        detail = monthly.bill_detail_export(spark, folder, run_date=fixtures.RUN_DATE, policy=fixtures.POLICY)
+        statements = monthly.bill_statements(spark, folder, run_date=fixtures.RUN_DATE, policy=fixtures.POLICY)
+        summary = monthly.billing_summary_file(spark, folder, run_date=fixtures.RUN_DATE, policy=fixtures.POLICY)
+    finally:
+        spark.conf.unset("spark.meterbill.outputUri")
+    root = os.path.join(out, "2024-01-27")
+    with open(os.path.join(root, "detail", "s1", "BillingDetails2024-01-27.csv")) as fh:
+        csv = fh.read().splitlines()
+    assert csv[0] == ";".join(reports.DETAIL_HEADER) and len(csv) == 1 + detail.where(F.col("subscription_id") == "s1").count()
+    with open(os.path.join(root, "detail", "s7", "BillingDetails2024-01-27.csv")) as fh:
+        assert fh.read().splitlines() == [";".join(reports.DETAIL_HEADER)]
+    with open(os.path.join(root, "statements", "s1", "UsageBillInfo2024-01-27.txt")) as fh:
+        got = fh.read().splitlines()
+    assert got == [r.line for r in statements.where(F.col("subscription_id") == "s1").orderBy("line_no").collect()]
+    assert not os.path.exists(os.path.join(root, "statements", "s7"))
+    with open(os.path.join(root, "TotalCost-January.txt")) as fh:
+        assert fh.read().splitlines() == [r.line for r in summary.orderBy("line_no").collect()]
