@@ -145,7 +145,8 @@ def publish_bills(spark: SparkSession, tables_dir: str, run_date=None, policy=No
     return _deliver(job, outputs, target)
 
 
-def monthly_billing_run(spark: SparkSession, tables_dir: str, run_date=None, policy=None) -> DataFrame:
+def monthly_billing_run(spark: SparkSession, tables_dir: str, run_date=None, policy=None,
+                        usage_table: str | None = None, home_store: str | None = None) -> DataFrame:
     """Bill one month end to end and return the manifest of delivered objects.
 
     Steps: check dimension keys (stop before rating on duplicates), rate once
@@ -154,7 +155,7 @@ def monthly_billing_run(spark: SparkSession, tables_dir: str, run_date=None, pol
     and pack its archive; stage all archives, write the summary file, deliver. Outputs live under
     the run date, so a rerun replaces them.
     """
-    job = BillingJob.open(spark, tables_dir, run_date, policy)
+    job = BillingJob.open(spark, tables_dir, run_date, policy, home_store=home_store, usage_table=usage_table)
     _stop_on_duplicate_keys(job)
     lines = _stored_lines(job)
     outputs = MonthlyOutputs(job, lines)

@@ -63,5 +63,30 @@ class BillingPolicy:
     def known_locations(self) -> tuple[str, ...]:
         return self.gen1_locations + self.gen2_locations + self.other_locations
 
+    @classmethod
+    def from_dict(cls, values: dict) -> "BillingPolicy":
+        """A policy from plain values (lists become tuples); unknown keys are errors."""
+        fields = {f for f in cls.__dataclass_fields__ if f != "extra"}
+        unknown = set(values) - fields
+        if unknown:
+            raise ValueError(f"unknown policy settings: {sorted(unknown)}")
+        converted = {}
+        for key, value in values.items():
+            if key == "category_columns":
+                converted[key] = tuple(tuple(pair) for pair in value)
+            elif isinstance(value, list):
+                converted[key] = tuple(value)
+            else:
+                converted[key] = value
+        return cls(**converted)
+
+    @classmethod
+    def from_json(cls, path: str) -> "BillingPolicy":
+        """A policy from a JSON file whose keys are the field names above."""
+        import json
+
+        with open(path, encoding="utf-8") as fh:
+            return cls.from_dict(json.load(fh))
+
 
 DEFAULT_POLICY = BillingPolicy()

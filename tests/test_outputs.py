@@ -229,3 +229,28 @@ def test_report_jobs_write_their_files(spark):
     assert not os.path.exists(os.path.join(root, "statements", "s7"))
     with open(os.path.join(root, "TotalCost-January.txt")) as fh:
         assert fh.read().splitlines() == [r.line for r in summary.orderBy("line_no").collect()]
+
+
+def test_command_line_monthly_run_with_policy_file(spark, capsys):
+    import dataclasses
+    import json
+
+    from meterbill.__main__ import main
+    from meterbill.policy import BillingPolicy
+
+    folder = tempfile.mkdtemp(prefix="fixture-cli-")
+    _write_tables(spark, fixtures.tables(spark), folder)
+    policy_path = os.path.join(folder, "policy.json")
+    values = {k: v for k, v in dataclasses.asdict(fixtures.POLICY).items() if k != "extra"}
+    with open(policy_path, "w", encoding="utf-8") as fh:
+        json.dump(values, fh)
+    assert BillingPolicy.from_json(policy_path) == fixtures.POLICY
+    out = tempfile.mkdtemp(prefix="cli-out-")
+    try:
+        assert main(["monthly-run", "--tables", folder, "--run-date", fixtures.RUN_DATE,
+                     "--output", out, "--policy", policy_path]) == 0
+    finally:
+        spark.conf.unset("spark.meterbill.outputUri")
+    printed = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert printed["bundles"] == 5 and printed["summary_files"] == 1
+    assert printed["manifest"].startswith(out)
