@@ -1,6 +1,6 @@
 """Command line: run the monthly billing of one run date.
 
-    spark-submit --py-files meterbill.zip -m meterbill monthly-run \\
+    spark-submit --py-files meterbill.zip meterbill/__main__.py monthly-run \\
         --tables /data/billing --run-date 2024-03-27 --output s3://bucket/bills
 
 or ``python -m meterbill …`` for a local session. The manifest of delivered
