@@ -10,19 +10,10 @@ from meterbill.operators.joins import broadcast_if_small
 from meterbill.plans.context import BillingJob
 
 
-def usage_anomaly_scores(spark: SparkSession, tables_dir: str, threshold: float = 3.0,
-                         min_days: int = 7) -> DataFrame:
-    """Score each subscription-day against the subscription's own normal pattern.
-
-    Per day: records, distinct meters and total quantity (copies dropped). The
-    subscription's normal pattern is the mean and standard deviation of each
-    log-scaled feature over its active days, computed as one small aggregate
-    and joined back. ``score`` is the largest absolute z-score of the three;
-    days of subscriptions with fewer than ``min_days`` active days get no score.
-    """
-    job = BillingJob.open(spark, tables_dir)
+def daily_features(usage: DataFrame) -> DataFrame:
+    """Per subscription-day: records, distinct meters, quantity, and their log scales."""
     days = (
-        job.tables.usage.dropDuplicates(["usage_id"])
+        usage.dropDuplicates(["usage_id"])
         .select(fold("subscription_id").alias("subscription_id"), F.to_date("usage_start").alias("usage_date"),
                 fold("meter_id").alias("meter_id"), "quantity")
         .groupBy("subscription_id", "usage_date")
@@ -32,29 +23,65 @@ def usage_anomaly_scores(spark: SparkSession, tables_dir: str, threshold: float
             F.sum("quantity").alias("quantity_sum"),
         )
     )
-    feats = {
+    return days.withColumns({
         "f_records": F.log1p(F.col("records").cast("double")),
         "f_meters": F.log1p(F.col("meters").cast("double")),
         "f_quantity": F.log1p(F.greatest(F.coalesce(F.col("quantity_sum").cast("double"), F.lit(0.0)), F.lit(0.0))),
-    }
-    days = days.withColumns(feats)
-    normal = days.groupBy("subscription_id").agg(
+    })
+
+
+FEATURES = ("f_records", "f_meters", "f_quantity")
+
+
+def robust_scores(days: DataFrame, threshold: float = 3.5, min_days: int = 7,
+                  max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Robust z-scores of each day against its subscription's own days.
+
+    The normal pattern of a feature is its median and median absolute deviation
+    (MAD) over the subscription's active days, both from mergeable quantile
+    sketches, so a few extreme days do not distort what counts as normal.
+    ``score`` is the largest 0.6745 x |x - median| / MAD over the features;
+    where the MAD is 0 the mean absolute deviation (times 1.2533) stands in,
+    and a subscription whose days are all equal scores 0. Subscriptions with
+    fewer than ``min_days`` active days get no score.
+    """
+    cap = max_broadcast_rows
+    medians = days.groupBy("subscription_id").agg(
         F.count(F.lit(1)).alias("active_days"),
-        *[F.avg(k).alias(f"m_{k}") for k in feats],
-        *[F.stddev_pop(k).alias(f"s_{k}") for k in feats],
+        *[F.percentile_approx(k, 0.5, 10_000).alias(f"med_{k}") for k in FEATURES],
+    )
+    centred = days.join(broadcast_if_small(medians, cap), "subscription_id")
+    mads = centred.groupBy("subscription_id").agg(
+        *[F.percentile_approx(F.abs(F.col(k) - F.col(f"med_{k}")), 0.5, 10_000).alias(f"mad_{k}") for k in FEATURES],
+        *[F.avg(F.abs(F.col(k) - F.col(f"med_{k}"))).alias(f"meanad_{k}") for k in FEATURES],
     )
-    scored = days.join(broadcast_if_small(normal, job.policy.broadcast_max_rows), "subscription_id")
-    zs = [
-        F.when(F.col(f"s_{k}") > 0, F.abs(F.col(k) - F.col(f"m_{k}")) / F.col(f"s_{k}")).otherwise(F.lit(0.0))
-        for k in feats
-    ]
+    scored = centred.join(broadcast_if_small(mads, cap), "subscription_id")
+    zs = []
+    for k in FEATURES:
+        dev = F.abs(F.col(k) - F.col(f"med_{k}"))
+        zs.append(
+            F.when(F.col(f"mad_{k}") > 0, F.lit(0.6745) * dev / F.col(f"mad_{k}"))
+            .when(F.col(f"meanad_{k}") > 0, dev / (F.lit(1.253314) * F.col(f"meanad_{k}")))
+            .otherwise(F.lit(0.0))
+        )
     score = F.when(F.col("active_days") >= min_days, F.greatest(*zs))
     return scored.select(
         "subscription_id", "usage_date", "records", "meters", "quantity_sum",
-        score.alias("score"), (score > threshold).alias("is_anomaly"),
+        score.alias("score"), F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"),
     )
 
 
+def usage_anomaly_scores(spark: SparkSession, tables_dir: str, threshold: float = 3.5,
+                         min_days: int = 7) -> DataFrame:
+    """Score each subscription-day of usage against that subscription's normal days.
+
+    Features per day are the log record count, distinct meters and quantity
+    (copies dropped); see :func:`robust_scores` for the score.
+    """
+    job = BillingJob.open(spark, tables_dir)
+    return robust_scores(daily_features(job.tables.usage), threshold, min_days, job.policy.broadcast_max_rows)
+
+
 def subscription_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster billable subscriptions by their mix of cost across price categories
     and of usage across regions (k-means on share vectors, Spark ML).

@@ -278,3 +278,21 @@ def test_cost_quantiles_within_rank_tolerance(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
         assert r.p50 <= r.p90 <= r.p99
+
+
+def test_anomaly_scores_flag_a_spike_day(spark):
+    from meterbill.plans.insights import daily_features, robust_scores
+
+    # Made-up usage: 30 ordinary days of 3 records, one day of 60 records.
+    rows = []
+    uid = 0
+    for day in range(31):
+        for k in range(60 if day == 15 else 3):
+            uid += 1
+            start = dt.datetime(2024, 3, 1) + dt.timedelta(days=day, hours=k % 24)
+            rows.append((uid, "s1", f"m{k % 2}", "name", "k", "r", "stack-central", start,
+                         start + dt.timedelta(hours=1), D("1"), start))
+    usage = spark.createDataFrame(rows, struct_of(TABLE_DDL["usage_records"]))
+    scored = {r.usage_date.day: (r.score, r.is_anomaly) for r in robust_scores(daily_features(usage)).collect()}
+    flagged = {d for d, (_, a) in scored.items() if a}
+    assert flagged == {16}
