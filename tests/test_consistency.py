@@ -92,3 +92,17 @@ def test_monthly_manifest_matches_the_reports(spark, sf001):
     assert summary[0].statement_lines == monthly.billing_summary_file(spark, sf001).count()
     assert summary[0].bill_total == monthly.provider_total_report(spark, sf001).collect()[0].provider_total
     assert summary[0].object_name.endswith("TotalCost-March.txt")
+
+
+def test_segments_cover_billed_subscriptions_with_share_vectors(spark, sf001):
+    from meterbill.plans import insights
+
+    seg = insights.subscription_segments(spark, sf001)
+    billed = history.rebill_all_periods(spark, sf001).select("subscription_id").distinct()
+    assert seg.count() == seg.select("subscription_id").distinct().count() == billed.count()
+    assert seg.where((F.col("segment") < 0) | (F.col("segment") >= 4)).count() == 0
+    cost = [c for c in seg.columns if c.startswith("share_cost_")]
+    region = [c for c in seg.columns if c.startswith("share_region_")]
+    sums = seg.select(sum(F.col(c) for c in cost).alias("c"), sum(F.col(c) for c in region).alias("r"))
+    for row in sums.where(F.col("c") > 0).collect():
+        assert abs(row.c - 1) < 1e-9 and abs(row.r - 1) < 1e-9
