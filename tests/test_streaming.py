@@ -78,3 +78,18 @@ def test_late_earliest_row_corrects_the_book_across_a_restart(spark):
     totals = {r.subscription_id: (r.lines, r.final_total) for r in rater.totals().collect()}
     assert totals["s2"] == (3, D("16.5"))
     assert totals["s1"][0] == 3
+
+
+def test_ingest_stream_restarts_without_losing_or_repeating_rows(spark):
+    from meterbill.streaming.ingest import ingest_usage_stream
+
+    work = tempfile.mkdtemp(prefix="stream-ingest-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    table, checkpoint = os.path.join(work, "table"), os.path.join(work, "checkpoint")
+    _land(spark, landing, "usage-1.parquet", FIRST_FILE, 1_600_000_000)
+    assert ingest_usage_stream(spark, landing, table, checkpoint).count() == len(FIRST_FILE)
+    _land(spark, landing, "usage-2.parquet", SECOND_FILE, 1_600_000_100)
+    result = ingest_usage_stream(spark, landing, table, checkpoint)
+    assert result.count() == len(FIRST_FILE) + len(SECOND_FILE)
+    assert {r.subscription_id for r in result.collect()} == {"s1", "s2"}
