@@ -19,10 +19,13 @@ def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     """Replace only the partitions of ``column`` present in ``df``.
 
     Spark writes the new files to a staging folder and swaps whole partition
-    folders at commit, so other partitions stay as written.
+    folders at commit, so other partitions stay as written. The rebalance hint
+    lets adaptive execution gather each partition value's rows into few files
+    while still splitting a value too large for one task.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
