@@ -70,7 +70,13 @@ class StreamingRater:
 
     # Storage helpers --------------------------------------------------------
     def _write(self, df: DataFrame, path: str, *partitions: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+        (
+            df.hint("rebalance", *partitions)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partitions)
+            .parquet(path)
+        )
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("subscription_id"), F.lit(self.buckets)).cast("int")
