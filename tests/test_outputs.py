@@ -254,3 +254,12 @@ def test_command_line_monthly_run_with_policy_file(spark, capsys):
     printed = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert printed["bundles"] == 5 and printed["summary_files"] == 1
     assert printed["manifest"].startswith(out)
+
+
+def test_rebill_plan_scans_usage_once_with_pushed_bounds(spark, sf001):
+    from meterbill.plans import history
+
+    plan = _plan(history.rebill_all_periods(spark, sf001))
+    assert plan.count("usage_records.parquet") == 1
+    assert "Generate" in plan and "CartesianProduct" not in plan and "Python" not in plan
+    assert "GreaterThanOrEqual(usage_start,2023-06-26T00:00)" in plan
