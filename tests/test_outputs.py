@@ -259,7 +259,11 @@ def test_command_line_monthly_run_with_policy_file(spark, capsys):
 def test_rebill_plan_scans_usage_once_with_pushed_bounds(spark, sf001):
     from meterbill.plans import history
 
-    plan = _plan(history.rebill_all_periods(spark, sf001))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = _plan(history.rebill_all_periods(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert plan.count("usage_records.parquet") == 1
     assert "Generate" in plan and "CartesianProduct" not in plan and "Python" not in plan
     assert "GreaterThanOrEqual(usage_start,2023-06-26T00:00)" in plan
