@@ -30,18 +30,38 @@ def plus(a: Column, b: Column, scale: int) -> Column:
     return (a.cast(t) + b.cast(t)).cast(f"decimal(38,{scale})")
 
 
-def bill_totals(lines: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """One summary row per subscription with lines."""
-    names = subscriptions.select(fold("subscription_id").alias("subscription_id"), "display_name")
-    totals = lines.groupBy("subscription_id").agg(
-        F.min("account_code").alias("account_code"),
-        F.max("account_code").alias("_other_account"),
+def meter_partials(lines: DataFrame) -> DataFrame:
+    """Per bill and meter id: counts, sums and bounds, the one aggregate over the
+    lines from which both bill totals and meter subtotals are rolled up."""
+    return lines.groupBy("subscription_id", "meter_id").agg(
+        F.min("meter_name").alias("meter_name"),
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("meter_id").alias("meters"),
-        F.min("usage_start").alias("first_start"),
-        F.max("usage_end").alias("last_end"),
         F.sum("base_cost").alias("base_total"),
         F.sum("final_cost").alias("final_total"),
+        F.min("usage_start").alias("first_start"),
+        F.max("usage_end").alias("last_end"),
+        F.min("account_code").alias("account_code"),
+        F.max("account_code").alias("_other_account"),
+    )
+
+
+def bill_totals(lines: DataFrame, subscriptions: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+    """One summary row per subscription with lines, rolled up from meter partials.
+
+    Sums of the per-meter sums are exact, NULL-skipping sums of the lines, and
+    the number of partial rows is the number of distinct meters.
+    """
+    parts = partials if partials is not None else meter_partials(lines)
+    names = subscriptions.select(fold("subscription_id").alias("subscription_id"), "display_name")
+    totals = parts.groupBy("subscription_id").agg(
+        F.min("account_code").alias("account_code"),
+        F.max("_other_account").alias("_other_account"),
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("meters"),
+        F.min("first_start").alias("first_start"),
+        F.max("last_end").alias("last_end"),
+        F.sum("base_total").cast("decimal(38,16)").alias("base_total"),
+        F.sum("final_total").cast("decimal(38,20)").alias("final_total"),
     )
     # A bill belongs to exactly one account; two codes on one bill is a data error.
     account = F.when(
@@ -49,17 +69,17 @@ def bill_totals(lines: DataFrame, subscriptions: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("several accounts on the bill of "), F.col("subscription_id"))),
     ).otherwise(F.col("account_code"))
     return totals.join(names, "subscription_id", "left").select(
-        "subscription_id", "display_name", account.cast("string").alias("account_code"), "lines", "meters",
+        "subscription_id", "display_name", account.cast("string").alias("account_code"),
+        F.col("lines").cast("bigint").alias("lines"), "meters",
         "first_start", "last_end", "base_total", "final_total",
     )
 
 
-def meter_subtotals(lines: DataFrame) -> DataFrame:
+def meter_subtotals(lines: DataFrame, partials: DataFrame | None = None) -> DataFrame:
     """Discounted cost per subscription and meter id, labelled with its catalogue name."""
-    return lines.groupBy("subscription_id", "meter_id").agg(
-        F.min("meter_name").alias("meter_name"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("final_cost").alias("final_subtotal"),
+    parts = partials if partials is not None else meter_partials(lines)
+    return parts.select(
+        "subscription_id", "meter_id", "meter_name", "lines", F.col("final_total").alias("final_subtotal")
     )
 
 
