@@ -125,9 +125,20 @@ def orphan_references(tables: BillingTables) -> DataFrame:
             .select(F.lit(check).alias("check_name"), "missing_key", "referring_rows")
         )
 
+    # Both usage checks come from one scan: each row yields its two keys.
+    usage_keys = tables.usage.select(F.inline(F.array(
+        F.struct(F.lit("usage_subscription").alias("check_name"), fold("subscription_id").alias("missing_key")),
+        F.struct(F.lit("usage_meter").alias("check_name"), fold("meter_id").alias("missing_key")),
+    ))).where(F.col("missing_key").isNotNull())
+    counted = usage_keys.groupBy("check_name", "missing_key").agg(F.count(F.lit(1)).alias("referring_rows"))
+    known = (
+        tables.subscriptions.select(F.lit("usage_subscription").alias("check_name"), fold("subscription_id").alias("missing_key"))
+        .unionByName(tables.meters.select(F.lit("usage_meter").alias("check_name"), fold("meter_id").alias("missing_key")))
+        .where(F.col("missing_key").isNotNull())
+        .distinct()
+    )
     parts = [
-        missing("usage_subscription", tables.usage, fold("subscription_id"), tables.subscriptions, fold("subscription_id")),
-        missing("usage_meter", tables.usage, fold("meter_id"), tables.meters, fold("meter_id")),
+        counted.join(known, ["check_name", "missing_key"], "left_anti").select("check_name", "missing_key", "referring_rows"),
         missing("subscription_account", tables.subscriptions, fold("subscription_id"), tables.accounts, fold("subscription_id")),
         missing("account_discount", tables.accounts, fold("account_code"), tables.discounts, fold("account_code")),
         missing("meter_info", tables.meters, fold("meter_name"), tables.meter_info, fold("meter_name")),

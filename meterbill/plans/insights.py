@@ -78,8 +78,13 @@ def usage_anomaly_scores(spark: SparkSession, tables_dir: str, threshold: float
     Features per day are the log record count, distinct meters and quantity
     (copies dropped); see :func:`robust_scores` for the score.
     """
+    from meterbill.session import shared_dir, stored
+
     job = BillingJob.open(spark, tables_dir)
-    return robust_scores(daily_features(job.tables.usage), threshold, min_days, job.policy.broadcast_max_rows)
+    shared_dir(spark)
+    # One row per subscription-day, read three times by the scoring.
+    days = stored(daily_features(job.tables.usage), "daily-features")
+    return robust_scores(days, threshold, min_days, job.policy.broadcast_max_rows)
 
 
 def subscription_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
