@@ -267,3 +267,8 @@ def test_rebill_plan_scans_usage_once_with_pushed_bounds(spark, sf001):
     assert plan.count("usage_records.parquet") == 1
     assert "Generate" in plan and "CartesianProduct" not in plan and "Python" not in plan
     assert "GreaterThanOrEqual(usage_start,2023-06-26T00:00)" in plan
+
+
+def test_per_bill_top_k_is_limited_before_the_shuffle(spark, sf001):
+    for job in (monthly.bill_line_sample, monthly.resource_cost_ranking):
+        assert _plan(job(spark, sf001)).count("WindowGroupLimit") == 2
