@@ -14,7 +14,7 @@ from meterbill.functions.periods import (
     as_date, billing_period, containing_periods, cutover, cutover_col, month_label, month_number,
 )
 from meterbill.operators.eligibility import billable_meter, in_period, with_folded_ids
-from meterbill.operators.joins import broadcast_if_small
+from meterbill.operators.joins import broadcast_all_if_small
 from meterbill.operators.rating import (
     home_locations, line_columns, meter_catalogue, price_books, rate, subscription_terms,
 )
@@ -107,11 +107,11 @@ class BillingJob:
         if key not in self._terms:
             shared_dir(self.spark)
             cap = self.policy.broadcast_max_rows
-            self._terms[key] = (
-                broadcast_if_small(stored(subscription_terms(t, self.policy, h), "subscription-terms"), cap),
-                broadcast_if_small(price_books(t.prices_gen1, t.prices_gen2), cap),
-                broadcast_if_small(meter_catalogue(t.meters, t.meter_info), cap),
-            )
+            self._terms[key] = tuple(broadcast_all_if_small([
+                stored(subscription_terms(t, self.policy, h), "subscription-terms"),
+                price_books(t.prices_gen1, t.prices_gen2),
+                meter_catalogue(t.meters, t.meter_info),
+            ], cap))
         return self._terms[key]
 
     def lines(self, keep: tuple[str, ...] = (), tables: BillingTables | None = None,
