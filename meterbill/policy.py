@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,6 @@ class BillingPolicy:
     # Largest row count of a dimension that is broadcast to every executor;
     # larger sides are joined with a shuffle (AQE splits skewed keys).
     broadcast_max_rows: int = 1_000_000
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
     def known_locations(self) -> tuple[str, ...]:
@@ -66,7 +65,7 @@ class BillingPolicy:
     @classmethod
     def from_dict(cls, values: dict) -> "BillingPolicy":
         """A policy from plain values (lists become tuples); unknown keys are errors."""
-        fields = {f for f in cls.__dataclass_fields__ if f != "extra"}
+        fields = set(cls.__dataclass_fields__)
         unknown = set(values) - fields
         if unknown:
             raise ValueError(f"unknown policy settings: {sorted(unknown)}")

@@ -241,7 +241,7 @@ def test_command_line_monthly_run_with_policy_file(spark, capsys):
     folder = tempfile.mkdtemp(prefix="fixture-cli-")
     _write_tables(spark, fixtures.tables(spark), folder)
     policy_path = os.path.join(folder, "policy.json")
-    values = {k: v for k, v in dataclasses.asdict(fixtures.POLICY).items() if k != "extra"}
+    values = dataclasses.asdict(fixtures.POLICY)
     with open(policy_path, "w", encoding="utf-8") as fh:
         json.dump(values, fh)
     assert BillingPolicy.from_json(policy_path) == fixtures.POLICY
