@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterbill.functions.keys import fold
 from meterbill.operators.eligibility import billable_meter, billable_subscriptions, inside
-from meterbill.operators.joins import broadcast_if_small
+from meterbill.operators.joins import broadcast_all_if_small, broadcast_if_small
 from meterbill.operators.rating import price_books
 
 
@@ -22,10 +22,6 @@ def _with_reasons(job, rows: DataFrame) -> DataFrame:
     """
     t, policy = job.tables, job.policy
     cap = policy.broadcast_max_rows
-
-    def small(df: DataFrame) -> DataFrame:
-        return broadcast_if_small(df, cap)
-
     books = (
         price_books(t.prices_gen1, t.prices_gen2)
         .select("price_book", "meter_key", "sku_key").distinct()
@@ -44,13 +40,16 @@ def _with_reasons(job, rows: DataFrame) -> DataFrame:
     )
     infos = t.meter_info.select(fold("meter_name").alias("catalog_key")).distinct().withColumn("_info", F.lit(True))
     home = job.home.select("subscription_id", "price_book")
+    home, books, accounts, discounts, meters, infos = broadcast_all_if_small(
+        [home, books, accounts, discounts, meters, infos], cap
+    )
     joined = (
-        rows.join(small(home), "subscription_id", "left")
-        .join(small(books), ["price_book", "meter_key", "sku_key"], "left")
-        .join(small(accounts), "subscription_id", "left")
-        .join(small(discounts), "account_key", "left")
-        .join(small(meters), "meter_id", "left")
-        .join(small(infos), "catalog_key", "left")
+        rows.join(home, "subscription_id", "left")
+        .join(books, ["price_book", "meter_key", "sku_key"], "left")
+        .join(accounts, "subscription_id", "left")
+        .join(discounts, "account_key", "left")
+        .join(meters, "meter_id", "left")
+        .join(infos, "catalog_key", "left")
     )
     reason = (
         F.when(~F.col("_inside"), "crosses_cutover")
