@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbill.sources.files import filesystem as filesystem_of
+
 BUNDLE_SCHEMA = "subscription_id string, bundle_name string, members array<string>, archive binary"
 DELIVERY_SCHEMA = "kind string, subscription_id string, object_name string, size_bytes bigint"
 
@@ -98,7 +100,7 @@ def bundle_bills(members: DataFrame, stamp: tuple[int, int, int], files_uri: str
     base = files_uri.rstrip("/") if files_uri is not None else None
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(base) if base is not None else (None, None)
+        filesystem, root = filesystem_of(base) if base is not None else (None, None)
         done: list[tuple] = []
         done_bytes = 0
         bill = None  # [subscription_id, bundle_name, archive, open unpacked file]
@@ -168,7 +170,7 @@ def write_bill_files(rows: DataFrame, target_uri: str) -> int:
     ordered = rows.repartition("subscription_id").sortWithinPartitions("subscription_id", "file", "line_no")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(base)
+        filesystem, root = filesystem_of(base)
         current, out, written = None, None, 0
         for pdf in batches:
             if len(pdf) == 0:
@@ -197,12 +199,6 @@ def write_bill_files(rows: DataFrame, target_uri: str) -> int:
     return int(counts.agg(F.sum("files")).first()[0] or 0)
 
 
-def _filesystem(uri: str):
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(uri)
-
-
 # Longest file-name component, in bytes, on local and HDFS file systems.
 MAX_NAME_BYTES = 255
 
@@ -236,7 +232,7 @@ def deliver_archives(bundles: DataFrame, target_uri: str) -> DataFrame:
     base = target_uri.rstrip("/")
 
     def upload(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(base)
+        filesystem, root = filesystem_of(base)
         for pdf in batches:
             names, sizes = [], []
             for sub, name, blob in zip(pdf["subscription_id"], pdf["bundle_name"], pdf["archive"]):
@@ -269,7 +265,7 @@ def deliver_single_text(lines: DataFrame, target_uri: str, object_name: str, run
     base = target_uri.rstrip("/")
     staging = f"{base}/_staging-{run_tag}"
     write_single_text(lines, staging)
-    filesystem, root = _filesystem(base)
+    filesystem, root = filesystem_of(base)
     stage_root = f"{root}/_staging-{run_tag}"
     parts = sorted(
         info.path for info in filesystem.get_file_info(fs.FileSelector(stage_root))
