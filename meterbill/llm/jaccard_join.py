@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbill.llm.similar import similar_groups
-from meterbill.llm.words import Words, chunks, join_hashes, mix, shingle_set
+from meterbill.llm.similar import similar_groups, similar_pairs
+from meterbill.llm.words import chunks, mix, shingle_sets
 from meterbill.session import stored
 
 BAND_RATIO = 1.5
@@ -72,7 +72,7 @@ def index_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         deletions, exact, surplus = allocate(smallest, (100 - percent) * 2 * largest // (100 + percent))
         n = deletions + exact
         for deal in range(DEALS):
-            salt = np.uint64(band * DEALS + deal + 1) * np.uint64(0xD1342543DE82EF95)
+            salt = np.uint64((band * DEALS + deal + 1) * 0xD1342543DE82EF95 % (1 << 64))
             segment = (mix(shingles ^ salt) % np.uint64(n)).astype(np.int64)
             order = np.argsort(segment, kind="stable")
             counts = np.bincount(segment, minlength=n)
@@ -108,35 +108,13 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85) -
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in chunks(batch.column(1)):
-                found = Words(data, offsets)
-                hashes = found.hashes()
-                shingles = join_hashes(hashes, words)
-                sets = [shingle_set(hashes, shingles, int(found.bounds[i]), int(found.bounds[i + 1]), words)
-                        for i in range(last - first)]
+                sets = shingle_sets(data, offsets, words)
                 content = [int(mix(mix(x).sum(dtype=np.uint64) + np.array([len(x)], np.uint64)).view(np.int64)[0]) for x in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[first:last], pa.array([len(x) for x in sets], pa.int64()), pa.array(content, pa.int64()),
                     pa.array([index_keys(x, percent).view(np.int64) for x in sets], pa.list_(pa.int64()))],
                     names=["doc_id", "n_shingles", "content", "keys"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-            for first, last, data, offsets in chunks(texts):
-                found = Words(data, offsets)
-                hashes = found.hashes()
-                shingles = join_hashes(hashes, words)
-                for i in range(last - first):
-                    yield shingle_set(hashes, shingles, int(found.bounds[i]), int(found.bounds[i + 1]), words)
-
-        for batch in batches:
-            linked = []
-            for a, b in zip(sets(batch.column(2)), sets(batch.column(3)), strict=True):
-                common = 0
-                if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
-                    common = len(a) + len(b) - len(np.union1d(a, b))
-                linked.append(common > 0 and 100 * common >= percent * (len(a) + len(b) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked))
-
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     indexed = stored(texts.mapInArrow(index, "doc_id long, n_shingles long, content long, keys array<long>"), "shingle-index")
     # Equal sets are one item, named by its smallest document.
@@ -144,12 +122,7 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85) -
     keys = indexed.join(items, F.col("doc_id") == F.col("item"), "left_semi").select(
         F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        with_a = pairs.join(texts.toDF("a", "text_a"), "a")
-        return with_a.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
-            compare, "a long, b long")
-
-    groups = similar_groups(keys, verify)
+    groups = similar_groups(keys, lambda pairs: similar_pairs(pairs, texts.toDF("id", "text"), words, percent))
     named = items.join(groups, F.col("item") == F.col("node"), "left").select(
         F.col("content").alias("of_content"), F.coalesce("component", "item").alias("component_id"))
     return indexed.join(named, (F.col("content") == F.col("of_content")) & (F.col("n_shingles") > 0), "left").select(

@@ -2,15 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbill.llm.components import components
+from meterbill.llm.words import chunks, shingle_sets
 from meterbill.session import stored
 
 
+def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose texts' shingle sets are similar by ``percent`` or more.
+
+    ``texts`` has (id, text). Similarity is the share of common among all shingles
+    of ``words`` words; texts without words are similar to nothing.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sets(column: pa.Array) -> Iterator[np.ndarray]:
+            for _, _, data, offsets in chunks(column):
+                yield from shingle_sets(data, offsets, words)
+
+        for batch in batches:
+            linked = []
+            for a, b in zip(sets(batch.column(2)), sets(batch.column(3)), strict=True):
+                common = 0
+                if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
+                    common = len(a) + len(b) - len(np.union1d(a, b))
+                linked.append(common > 0 and 100 * common >= percent * (len(a) + len(b) - common))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    with_a = pairs.join(texts.toDF("a", "text_a"), "a")
+    return with_a.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+
+
 def similar_groups(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components (node, component) of the items linked by ``verify``.
 

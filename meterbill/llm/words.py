@@ -100,6 +100,14 @@ def shingle_set(words: np.ndarray, shingles: np.ndarray, first: int, last: int,
     return join_hashes(words[first:last], last - first) if last > first else words[:0]
 
 
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray]:
+    """The shingle set of each document of a chunk, without regard to the case of A-Z."""
+    found = Words(data, offsets)
+    hashes = found.hashes()
+    shingles, bounds = join_hashes(hashes, n), found.bounds.tolist()
+    return [shingle_set(hashes, shingles, first, last, n) for first, last in zip(bounds, bounds[1:], strict=False)]
+
+
 def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Split a column of texts into (first row, row after the last, bytes, offsets).
 
