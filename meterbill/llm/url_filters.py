@@ -75,11 +75,12 @@ def match_rules(urls: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     best_first = F.struct((F.length("rule_host") + F.length("rule_path")).alias("size"),
                           F.length("rule_host").alias("host_size"), "rule_path", "decision",
                           F.concat("rule_host", "rule_path").alias("rule"))
-    by_host = (
+    # Written first, so that the join with the pages of a large host can be split.
+    by_host = stored(
         parts.select("host").distinct().withColumn("rule_host", F.explode(suffixes))
         .join(_rule_table(spark, rules), "rule_host")
-        .groupBy("host").agg(F.sort_array(F.collect_set(best_first), asc=False).alias("rules"))
-    )
+        .groupBy("host").agg(F.sort_array(F.collect_set(best_first), asc=False).alias("rules")),
+        "host-rules")
     fitting = F.filter("rules", lambda r: F.col("path").startswith(r["rule_path"]))
     return (
         parts.join(by_host.withColumnRenamed("host", "of_host"), F.col("host") == F.col("of_host"), "left")
