@@ -11,7 +11,7 @@ import numpy as np
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Words whose ids a worker remembers; the frequent ones are seen first.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 1_000_000
 _GAP = re.compile(r"\s\s")
 
 
