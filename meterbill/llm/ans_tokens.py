@@ -2,11 +2,12 @@
 
 A file holds documents' token ids in ascending doc_id order:
 
-* ``TANS``, then the length of the footer's start at the very end (8 bytes);
+* ``TANS``;
 * blocks of whole documents, each with many interleaved rANS states, so that NumPy
   codes a whole row of ids at a time;
 * a footer with the frequency table shared by all blocks and a checkpoint for each:
-  its position, its documents' ids and lengths, and a checksum of its token ids.
+  its position, its documents' ids and lengths, and a checksum of its bytes and token ids;
+* the footer's length and checksum.
 
 Any block can be decoded on its own, and files are independent of each other.
 """
@@ -100,7 +101,7 @@ def file_bytes(doc_ids: list[int], documents: list[bytes]) -> bytes:
         last = max(first + 1, int(np.searchsorted(ends, start + BLOCK_IDS, side="right")))
         block = ids[start : ends[last - 1]]
         data = encode(number[block], scaled)
-        checkpoints.append((out.tell(), len(data), zlib.crc32(block), first, last))
+        checkpoints.append((out.tell(), len(data), zlib.crc32(block, zlib.crc32(data)), first, last))
         out.write(data)
         first, start = last, int(ends[last - 1])
     arrays = (names.astype("<u4"), scaled.astype("<u4"), np.array(doc_ids, "<i8"), sizes.astype("<i8"),
@@ -125,8 +126,9 @@ def read_file(data: bytes) -> Iterator[tuple[int, np.ndarray]]:
     scaled = scaled.astype(np.uint64)
     lookup = np.repeat(np.arange(len(names)), scaled.astype(np.int64))
     for position, length, expected, first, last in checkpoints.reshape(-1, 5).tolist():
-        ids = names[decode(data[position : position + length], int(sizes[first:last].sum()), scaled, lookup)]
-        if zlib.crc32(ids) != expected:
+        block = data[position : position + length]
+        ids = names[decode(block, int(sizes[first:last].sum()), scaled, lookup)]
+        if zlib.crc32(ids, zlib.crc32(block)) != expected:
             raise ValueError(f"the block at byte {position} is damaged")
         yield from zip(doc_ids[first:last].tolist(), np.split(ids, np.cumsum(sizes[first:last])[:-1]), strict=True)
 
