@@ -8,32 +8,34 @@ from pyspark.sql import functions as F
 from meterbill.functions.keys import fold
 
 
-def connected_groups(members: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     """Label each member with the smallest member id reachable through shared links.
 
     ``members`` has ``member``; ``links`` has ``member`` and ``link`` (a shared
     attribute). Labels spread by alternating min-aggregations over links and
-    members until no label changes. Every round's labels are stored in the
-    shared folder, which keeps the lineage one round deep.
+    members until no label changes, and each member then takes over its label's
+    own label, so that long chains need few rounds. Every round's labels are stored
+    in the shared folder, which keeps the lineage one round deep.
     """
     from meterbill.session import stored
 
     labels = stored(members.select("member", F.col("member").alias("label")), "group-labels")
-    for _ in range(max_rounds):
+    while True:
         per_link = links.join(labels, "member").groupBy("link").agg(F.min("label").alias("link_label"))
         reached = links.join(per_link, "link").groupBy("member").agg(F.min("link_label").alias("reached"))
-        updated = stored(
+        near = stored(
             labels.join(reached, "member", "left")
-            .select("member", F.least("label", F.coalesce("reached", "label")).alias("label")),
+            .select("member", F.least("label", F.coalesce("reached", "label")).alias("near")),
             "group-labels",
         )
+        onward = near.select(F.col("member").alias("near"), F.col("near").alias("label"))
+        updated = stored(near.join(onward, "near").select("member", "label"), "group-labels")
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "member").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def customer_groups(billable: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -101,19 +101,23 @@ def customer_groups(spark: SparkSession, tables_dir: str, policy=None) -> DataFr
     return groups.customer_groups(billable, job.tables.accounts)
 
 
-def approx_distinct_resources(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct resources per subscription (1 % error)."""
+# Sketches of 2 ** 14 registers: about 0.8 % standard error, nearly exact for small counts.
+HLL_BITS = 14
+
+
+def approx_distinct_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct resources per subscription."""
     usage = BillingJob.open(spark, tables_dir).tables.usage
     return usage.groupBy(fold("subscription_id").alias("subscription_id")).agg(
-        F.approx_count_distinct("resource_id", rsd).cast("double").alias("resources")
+        F.hll_sketch_estimate(F.hll_sketch_agg("resource_id", HLL_BITS)).cast("double").alias("resources")
     )
 
 
-def approx_daily_active_subscriptions(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of subscriptions with usage starting on each day."""
+def approx_daily_active_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of subscriptions with usage starting on each day."""
     usage = BillingJob.open(spark, tables_dir).tables.usage
     return usage.groupBy(F.to_date("usage_start").alias("usage_date")).agg(
-        F.approx_count_distinct(fold("subscription_id"), rsd).cast("double").alias("active")
+        F.hll_sketch_estimate(F.hll_sketch_agg(fold("subscription_id"), HLL_BITS)).cast("double").alias("active")
     )
 
 
