@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbill.llm.similar import similar_groups, similar_pairs
+from meterbill.llm.similar import similar_groups
 from meterbill.llm.words import chunks, mix, shingle_sets
 from meterbill.session import stored
 
@@ -122,7 +122,7 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85) -
     keys = indexed.join(items, F.col("doc_id") == F.col("item"), "left_semi").select(
         F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
 
-    groups = similar_groups(keys, lambda pairs: similar_pairs(pairs, texts.toDF("id", "text"), words, percent))
+    groups = similar_groups(keys, texts.toDF("id", "text"), words, percent)
     named = items.join(groups, F.col("item") == F.col("node"), "left").select(
         F.col("content").alias("of_content"), F.coalesce("component", "item").alias("component_id"))
     return indexed.join(named, (F.col("content") == F.col("of_content")) & (F.col("n_shingles") > 0), "left").select(

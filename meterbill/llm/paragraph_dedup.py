@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbill.llm.similar import similar_groups, similar_pairs
+from meterbill.llm.similar import similar_groups
 from meterbill.llm.words import Words, chunks, join_hashes, mix
 from meterbill.session import stored
 
@@ -84,7 +84,7 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, word
     firsts = indexed.join(items.select("content", F.col("first.doc_id"), F.col("first.paragraph")),
                           ["content", "doc_id", "paragraph"], "left_semi")
     groups = similar_groups(firsts.select(F.explode("keys").alias("key"), F.col("content").alias("id")),
-                            lambda pairs: similar_pairs(pairs, firsts.select("content", "text").toDF("id", "text"), words, percent))
+                            firsts.select("content", "text").toDF("id", "text"), words, percent)
     named = items.join(groups, F.col("content") == F.col("node"), "left").select(
         "content", "first", "n", F.coalesce("component", "content").alias("component"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("copies")).where("copies > 1")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,36 +39,73 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
     return with_a.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def similar_groups(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components (node, component) of the items linked by ``verify``.
+def rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Shingles of which similar texts must have one in common: id, size, shingle, reach.
 
-    ``keys`` has (key, id); only items with a common key are compared. ``verify``
-    takes pairs (a, b) and returns those that are really linked. No link between
+    A text's shingles are ordered from the rarest to the most frequent. If two texts
+    are similar, the first shingle that they share has only so many before it in
+    either. ``reach`` is the largest set that a text may be similar to if ``shingle``
+    is the first common one, and ``size`` its own set's. Texts that have more
+    shingles to themselves than any similar text could lack are left out.
+    """
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, data, offsets in chunks(batch.column(1)):
+                sets = shingle_sets(data, offsets, words)
+                sizes = np.array([len(x) for x in sets])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(np.repeat(first + np.arange(len(sets)), sizes))), pa.array(np.repeat(sizes, sizes)),
+                    pa.array(np.concatenate(sets).view(np.int64))], names=["id", "size", "shingle"])
+
+    shingles = texts.select("id", "text").mapInArrow(explode, "id long, size long, shingle long")
+    frequent = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = shingles.join(frequent, "shingle").groupBy("id", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    return (
+        ordered.select("id", "size", (F.col("size") - F.size("common")).alias("alone"), F.posexplode("common").alias("at", "found"))
+        .select("id", "size", "found.shingle",
+                F.expr(f"(size - alone - at) * {100 + percent} div {percent} - size").alias("reach"))
+        .where(100 * F.col("reach") >= percent * F.col("size"))
+    )
+
+
+def similar_groups(keys: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Components (node, component) of the items whose texts are similar.
+
+    ``keys`` has (key, id), ``texts`` (id, text), similarity is that of
+    ``similar_pairs``; only items with a common key are compared. No link between
     two components is missed, yet large groups don't cost all their pairs: first
     each item is compared with its neighbour under each key, which joins nearly
-    all of a large group, and then only items under a common key that are still in
-    different components are.
+    all of a large group. Then only items under a common key that are still in
+    different components are compared, and of these only pairs that have one of
+    their rarest shingles in common.
     """
     here = "(PARTITION BY key ORDER BY id)"
     near = keys.select("key", "id", F.expr(f"lag(id) OVER {here}").alias("before"), F.expr(f"lead(id) OVER {here}").alias("after"))
     shared = stored(near.where("before <> id OR after <> id").select("key", "id", "before"), "shared-keys")
     first = stored(shared.where("before <> id").select(F.col("before").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    links = stored(verify(first).select("a", "b"), "links")
+    links = stored(similar_pairs(first, texts, words, percent), "links")
 
     groups = stored(components(links), "groups")
     placed = shared.join(groups, F.col("id") == F.col("node"), "left").select(
         "key", "id", F.coalesce("component", "id").alias("part"))
     mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    apart = stored(placed.join(mixed, "key").distinct(), "apart")
-    parts = apart.select("key", "part").distinct()
+    apart = stored(placed.join(mixed, "key").groupBy("id", "part").agg(F.collect_set("key").alias("keys")), "apart")
+
+    rare = rare_shingles(texts.join(apart.select("id"), "id", "left_semi"), words, percent)
+    rare = stored(rare.join(apart.select("id", "part"), "id"), "rare-shingles")
+    parts = rare.groupBy("shingle", "part").agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
+    a, b = (rare.select("shingle", *(F.col(x).alias(f"{x}_{side}") for x in ("id", "part", "size", "reach"))) for side in "ab")
     across = (
-        apart.select("key", F.col("id").alias("a"), F.col("part").alias("part_a"))
-        .join(parts, "key").where("part_a < part")
-        .join(apart.withColumnRenamed("id", "b"), ["key", "part"])
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        a.join(parts, "shingle").where("part_a < part AND least_size <= reach_a AND size_a <= most_reach")
+        .join(b.withColumnRenamed("part_b", "part"), ["shingle", "part"]).where("size_b <= reach_a AND size_a <= reach_b")
+        .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
         .join(first, ["a", "b"], "left_anti")
     )
-    across = stored(across, "pairs")
+    met = across.join(apart.select(F.col("id").alias("a"), F.col("keys").alias("keys_a")), "a").join(
+        apart.select(F.col("id").alias("b"), F.col("keys").alias("keys_b")), "b").where(F.arrays_overlap("keys_a", "keys_b"))
+    across = stored(met.select("a", "b"), "pairs")
     if across.isEmpty():
         return groups
-    return stored(components(links.unionByName(verify(across).select("a", "b"))), "groups")
+    return stored(components(links.unionByName(similar_pairs(across, texts, words, percent))), "groups")
