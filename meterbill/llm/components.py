@@ -17,21 +17,23 @@ def components(edges: DataFrame) -> DataFrame:
     allowed; edges with a NULL end are ignored.
 
     Each round draws a random order of the nodes, lets every node point at the
-    least of itself and its neighbours, and contracts the edges accordingly. In a
-    random order a constant share of the nodes is expected to vanish per round,
-    so the number of rounds grows with the logarithm of the graph and there is
-    no limit on it. Rounds only use partial aggregates and joins that adaptive
-    execution splits, so a hub with most of the edges is no burden on one task.
+    least node within two steps of it, and contracts the edges accordingly. In a
+    random order a constant share of the nodes is expected to vanish per round, and
+    all of a star at once, so the number of rounds grows with the logarithm of the
+    graph and there is no limit on it. Rounds only use partial aggregates and joins
+    that adaptive execution splits, so a hub with most of the edges is no burden on
+    one task.
     """
     links = edges.select("a", "b").where("a <> b").distinct()
     links, rounds = stored(links, "links"), []
     while not links.isEmpty():
         seed = F.lit(len(rounds))
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = F.min(F.struct(F.xxhash64("b", seed).alias("rank"), F.col("b").alias("node")))
         own = F.struct(F.xxhash64("a", seed).alias("rank"), F.col("a").alias("node"))
-        to = stored(both.groupBy("a").agg(least.alias("next")).select(
-            F.col("a").alias("node"), F.least("next", own)["node"].alias("target")), "pointers")
+        other = F.struct(F.xxhash64("b", seed).alias("rank"), F.col("b").alias("node"))
+        near = both.groupBy("a").agg(F.min(other).alias("next")).select(F.col("a").alias("b"), F.least("next", own).alias("near"))
+        to = stored(both.join(near, "b").groupBy("a").agg(F.min("near").alias("least")).select(
+            F.col("a").alias("node"), F.col("least.node").alias("target")), "pointers")
         rounds.append(to)
         links = stored(
             links.join(to.toDF("a", "x"), "a").join(to.toDF("b", "y"), "b").where("x <> y")

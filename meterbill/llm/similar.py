@@ -40,13 +40,14 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
 
 
 def rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Shingles of which similar texts must have one in common: id, size, shingle, reach.
+    """Shingles of which similar texts must have one in common: id, size, alone, shingle, reach.
 
     A text's shingles are ordered from the rarest to the most frequent. If two texts
     are similar, the first shingle that they share has only so many before it in
     either. ``reach`` is the largest set that a text may be similar to if ``shingle``
-    is the first common one, and ``size`` its own set's. Texts that have more
-    shingles to themselves than any similar text could lack are left out.
+    is the first common one, ``size`` its own set's, and ``alone`` counts the shingles
+    that no other text has. Texts with more of those than any similar text could lack
+    are left out.
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,48 +65,64 @@ def rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
     return (
         ordered.select("id", "size", (F.col("size") - F.size("common")).alias("alone"), F.posexplode("common").alias("at", "found"))
-        .select("id", "size", "found.shingle",
+        .select("id", "size", "alone", "found.shingle",
                 F.expr(f"(size - alone - at) * {100 + percent} div {percent} - size").alias("reach"))
         .where(100 * F.col("reach") >= percent * F.col("size"))
     )
 
 
+def merged(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``parts`` (id, part) after ``links`` (a, b) between ids have joined some of them."""
+    ends = links.join(parts.toDF("a", "part_a"), "a").join(parts.toDF("b", "part_b"), "b")
+    groups = components(ends.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    return stored(parts.join(groups, F.col("part") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "part").alias("part")), "parts")
+
+
 def similar_groups(keys: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Components (node, component) of the items whose texts are similar.
 
     ``keys`` has (key, id), ``texts`` (id, text), similarity is that of
-    ``similar_pairs``; only items with a common key are compared. No link between
-    two components is missed, yet large groups don't cost all their pairs: first
-    each item is compared with its neighbour under each key, which joins nearly
-    all of a large group. Then only items under a common key that are still in
-    different components are compared, and of these only pairs that have one of
-    their rarest shingles in common.
+    ``similar_pairs``. No link between two components that have a common key is
+    missed, yet large groups don't cost all their pairs, since only items that are
+    still in different components are compared:
+
+    1. each item with its neighbour under each key;
+    2. each item with the most typical text among those that have one of its rarest
+       shingles, the text with the smallest share of shingles to itself. In a group of
+       near copies that is the one closest to their origin, and joins most of them;
+    3. all pairs left that have a key and one of their rarest shingles in common.
     """
     here = "(PARTITION BY key ORDER BY id)"
     near = keys.select("key", "id", F.expr(f"lag(id) OVER {here}").alias("before"), F.expr(f"lead(id) OVER {here}").alias("after"))
     shared = stored(near.where("before <> id OR after <> id").select("key", "id", "before"), "shared-keys")
     first = stored(shared.where("before <> id").select(F.col("before").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    links = stored(similar_pairs(first, texts, words, percent), "links")
+    groups = stored(components(similar_pairs(first, texts, words, percent)), "groups")
 
-    groups = stored(components(links), "groups")
     placed = shared.join(groups, F.col("id") == F.col("node"), "left").select(
         "key", "id", F.coalesce("component", "id").alias("part"))
     mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
     apart = stored(placed.join(mixed, "key").groupBy("id", "part").agg(F.collect_set("key").alias("keys")), "apart")
-
-    rare = rare_shingles(texts.join(apart.select("id"), "id", "left_semi"), words, percent)
-    rare = stored(rare.join(apart.select("id", "part"), "id"), "rare-shingles")
-    parts = rare.groupBy("shingle", "part").agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
+    parts = groups.toDF("id", "part").unionByName(apart.select("id", "part")).distinct()
+
+    rare = stored(rare_shingles(texts.join(apart.select("id"), "id", "left_semi"), words, percent), "rare-shingles")
+    typical = rare.groupBy("shingle").agg(F.min(F.struct(F.col("alone") / F.col("size"), "id", "size", "reach")).alias("typical"))
+    second = stored(
+        rare.join(typical, "shingle").where("id <> typical.id AND size <= typical.reach AND typical.size <= reach")
+        .select(F.least("id", "typical.id").alias("a"), F.greatest("id", "typical.id").alias("b")).distinct()
+        .join(first, ["a", "b"], "left_anti"), "pairs")
+    parts = merged(parts, similar_pairs(second, texts, words, percent))
+
+    rare = rare.join(parts, "id")
+    sizes = rare.groupBy("shingle", "part").agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
     a, b = (rare.select("shingle", *(F.col(x).alias(f"{x}_{side}") for x in ("id", "part", "size", "reach"))) for side in "ab")
     across = (
-        a.join(parts, "shingle").where("part_a < part AND least_size <= reach_a AND size_a <= most_reach")
+        a.join(sizes, "shingle").where("part_a < part AND least_size <= reach_a AND size_a <= most_reach")
         .join(b.withColumnRenamed("part_b", "part"), ["shingle", "part"]).where("size_b <= reach_a AND size_a <= reach_b")
         .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
-        .join(first, ["a", "b"], "left_anti")
+        .join(first.unionByName(second), ["a", "b"], "left_anti")
     )
     met = across.join(apart.select(F.col("id").alias("a"), F.col("keys").alias("keys_a")), "a").join(
         apart.select(F.col("id").alias("b"), F.col("keys").alias("keys_b")), "b").where(F.arrays_overlap("keys_a", "keys_b"))
-    across = stored(met.select("a", "b"), "pairs")
-    if across.isEmpty():
-        return groups
-    return stored(components(links.unionByName(similar_pairs(across, texts, words, percent))), "groups")
+    third = stored(met.select("a", "b"), "pairs")
+    return merged(parts, similar_pairs(third, texts, words, percent)).toDF("node", "component")

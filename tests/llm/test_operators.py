@@ -57,7 +57,8 @@ def test_components_of_chain_star_and_loop(spark):
     assert found == {**dict.fromkeys(range(301), 0), **dict.fromkeys(range(1000, 1200), 1000)}
 
 
-def test_jaccard_components_equal_brute_force(documents, rows):
+def linked_by_brute_force(rows):
+    """doc_id -> (number of shingles, smallest doc_id that links reach), from all pairs."""
     sets = {}
     for doc_id, text, *_ in rows:
         w = words(text)
@@ -67,9 +68,28 @@ def test_jaccard_components_equal_brute_force(documents, rows):
         if 100 * len(sets[a] & sets[b]) >= 85 * max(1, len(sets[a] | sets[b])):
             low, high = sorted((named[a], named[b]))
             named = {i: low if c == high else c for i, c in named.items()}
+    return {i: (len(s), named[i]) for i, s in sets.items()}
+
+
+def test_jaccard_components_equal_brute_force(documents, rows):
     found = jaccard_join.similar_documents(documents).collect()
     assert len(found) == len(rows)
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), named[i]) for i, s in sets.items()}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked_by_brute_force(rows)
+
+
+def test_jaccard_components_of_copies_about_the_threshold(spark):
+    draw = random.Random(3)
+    origin = [f"w{i}" for i in range(200)]
+    rows = []
+    for doc_id in range(150):
+        copy = list(origin)
+        for at in draw.sample(range(200), draw.choice((2, 4, 6, 9, 12))):
+            copy[at] = f"x{draw.randrange(5000)}"
+        rows.append((doc_id, " ".join(copy)))
+    expected = linked_by_brute_force(rows)
+    assert 1 < len({component for _, component in expected.values()}) < 150
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
 def test_quality_counts_equal_brute_force(documents, rows):
