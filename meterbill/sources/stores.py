@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,12 +13,13 @@ from pyspark.sql.types import StructType
 from meterbill.functions.keys import fold
 from meterbill.schemas import INGESTED_USAGE_COLUMNS, TABLE_DDL, USAGE_DDL, struct_of
 from meterbill.session import scratch_path
+from meterbill.sources.files import filesystem
 
 INGESTED_USAGE_DDL = USAGE_DDL + ", usage_date DATE"
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace only the partitions of ``column`` present in ``df``.
+def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace only the partitions of ``columns`` present in ``df``.
 
     Spark writes the new files to a staging folder and swaps whole partition
     folders at commit, so other partitions stay as written. The rebalance hint
@@ -24,10 +27,10 @@ def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     while still splitting a value too large for one task.
     """
     (
-        df.hint("rebalance", column)
+        df.hint("rebalance", *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*columns)
         .parquet(path)
     )
 
@@ -41,26 +44,50 @@ def same_columns(actual: StructType, declared: StructType) -> bool:
     return [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in declared.fields]
 
 
+def one_file_per_layout(spark: SparkSession, files: list[str]) -> list[str]:
+    """One of the Parquet ``files`` for each distinct list of column names and types among them."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import parquet
+
+        for batch in batches:
+            layouts = []
+            for uri in batch.column(0).to_pylist():
+                store, path = filesystem(uri)
+                with store.open_input_file(path) as file:
+                    schema = parquet.ParquetFile(file).schema
+                columns = (schema.column(i) for i in range(len(schema)))
+                layouts.append(str([(c.path, c.physical_type, str(c.logical_type)) for c in columns]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(layouts, pa.string())], names=["file", "layout"])
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string")
+    found = listed.mapInArrow(describe, "file string, layout string").groupBy("layout").agg(F.min("file").alias("file"))
+    return [r.file for r in found.collect()]
+
+
 def ingest_usage_files(spark: SparkSession, source: str, table_path: str,
                        home_store: str | None = None) -> None:
-    """Load raw usage files into a table partitioned by ``usage_date``.
+    """Load the raw usage files at ``source`` into a table partitioned by source and ``usage_date``.
 
-    The files' own schema must equal the declared one; otherwise the load fails
-    instead of reading columns with other types. Ids are folded and a rerun of
-    the same input replaces its partitions rather than appending. With
+    Every file's own schema must equal the declared one; otherwise the load fails
+    instead of reading columns with other types or as NULL. Ids are folded. Loading
+    the same source again replaces its days rather than appending, and late rows
+    from another source are added to a day that is there already. With
     ``home_store`` the subscriptions' earliest rows are merged into that store.
     """
     declared = struct_of(TABLE_DDL["usage_records"])
-    actual = spark.read.parquet(source).schema
-    if not same_columns(actual, declared):
-        raise ValueError(f"usage files at {source} do not match the declared schema: {actual.simpleString()}")
     rows = spark.read.schema(declared).parquet(source)
+    for file in one_file_per_layout(spark, rows.inputFiles()):
+        actual = spark.read.parquet(file).schema
+        if not same_columns(actual, declared):
+            raise ValueError(f"usage file {file} does not match the declared schema: {actual.simpleString()}")
     normalised = rows.withColumns({
         "subscription_id": fold("subscription_id"),
         "meter_id": fold("meter_id"),
+        "source": F.sha2(F.lit(source.rstrip("/")), 256),
         "usage_date": F.to_date("usage_start"),
     })
-    overwrite_partitions(normalised, table_path, "usage_date")
+    overwrite_partitions(normalised, table_path, "source", "usage_date")
     if home_store is not None:
         HomeLocationStore(spark, home_store).update(rows)
 
@@ -139,9 +166,10 @@ class HomeLocationStore:
     """Each subscription's earliest usage row, kept up to date as usage arrives.
 
     Every update writes a complete new version (the table has one row per
-    subscription) and then points ``_latest`` at it, so readers see either the
-    old or the new version, never a partial one, and billing runs need not scan
-    the whole usage history to find home locations.
+    subscription) and then appends its number and path to ``versions``. Nothing
+    written before is touched, so readers see either the old or the new version,
+    also after an update that was stopped, and billing runs need not scan the whole
+    usage history to find home locations.
     """
 
     DDL = "subscription_id string, usage_start timestamp_ntz, usage_id bigint, location string"
@@ -149,19 +177,21 @@ class HomeLocationStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.pointer = f"{self.path}/_latest"
+        self.versions = f"{self.path}/versions"
 
-    def _current(self) -> str | None:
+    def _current(self) -> tuple[int, str | None]:
+        """Number and path of the newest complete version; (0, None) before the first."""
         from pyarrow import fs
 
-        filesystem, root = fs.FileSystem.from_uri(self.pointer)
-        if filesystem.get_file_info(root).type == fs.FileType.NotFound:
-            return None
-        rows = self.spark.read.text(self.pointer).collect()
-        return rows[0].value if rows else None
+        store, root = filesystem(self.versions)
+        if store.get_file_info(root).type == fs.FileType.NotFound:
+            return 0, None
+        newest = self.spark.read.schema("number int, path string").parquet(self.versions).agg(
+            F.max(F.struct("number", "path")).alias("newest")).first().newest
+        return tuple(newest) if newest else (0, None)
 
     def read(self) -> DataFrame:
-        current = self._current()
+        _, current = self._current()
         if current is None:
             return self.spark.createDataFrame([], StructType.fromDDL(self.DDL))
         return self.spark.read.schema(StructType.fromDDL(self.DDL)).parquet(current)
@@ -169,7 +199,7 @@ class HomeLocationStore:
     def update(self, usage: DataFrame) -> None:
         from meterbill.operators.rating import earliest_rows, merge_earliest
 
-        merged = merge_earliest(self.read(), earliest_rows(usage))
+        number, _ = self._current()
         version = f"{self.path}/v-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").parquet(version)
-        self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(self.pointer)
+        merge_earliest(self.read(), earliest_rows(usage)).write.parquet(version)
+        self.spark.createDataFrame([(number + 1, version)], "number int, path string").coalesce(1).write.mode("append").parquet(self.versions)

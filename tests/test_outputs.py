@@ -90,6 +90,40 @@ def test_ingest_rejects_other_schema(spark):
         stores.ingest_usage_files(spark, folder, os.path.join(folder, "out"))
 
 
+def test_ingest_checks_every_file_and_adds_late_rows(spark, sf001):
+    from meterbill.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="usage-feeds-")
+    usage = read_table(spark, sf001, "usage_records")
+    late = F.pmod("usage_id", F.lit(10)) == 0
+    usage.where(~late).write.parquet(f"{folder}/first")
+    usage.where(late).write.parquet(f"{folder}/late")
+    table = f"{folder}/table"
+    for feed in ("first", "late", "late"):
+        stores.ingest_usage_files(spark, f"{folder}/{feed}", table)
+    stored = stores.read_usage_table(spark, table)
+    assert stored.count() == usage.where(late | ~late).count()
+    assert stored.select("usage_id").exceptAll(usage.select("usage_id")).isEmpty()
+
+    usage.drop("quantity").write.mode("append").parquet(f"{folder}/late")
+    with pytest.raises(ValueError):
+        stores.ingest_usage_files(spark, f"{folder}/late", table)
+
+
+def test_stopped_home_location_update_keeps_the_last_version(spark, sf001, monkeypatch):
+    from meterbill.sources.tables import read_table
+
+    usage = read_table(spark, sf001, "usage_records")
+    store = stores.HomeLocationStore(spark, os.path.join(tempfile.mkdtemp(prefix="home-"), "home"))
+    store.update(usage.where("usage_start >= '2024-01-01'"))
+    before = sorted(map(tuple, store.read().collect()))
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "createDataFrame", None)
+        with pytest.raises(TypeError):
+            store.update(usage)
+    assert before and sorted(map(tuple, store.read().collect())) == before
+
+
 def test_merge_is_idempotent_and_keeps_latest(spark, sf001):
     from meterbill.sources.tables import read_table
 
