@@ -6,6 +6,8 @@ and returns a lazily planned DataFrame.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -287,14 +289,17 @@ def rerate_with_price_change(spark: SparkSession, tables_dir: str, run_date=None
     """What-if: every subscription's total with one category's prices multiplied.
 
     Lines, books and discounts stay as in the run; only the unit price of rows of
-    ``category`` changes, exactly and unrounded.
+    ``category`` changes, exactly and unrounded. ``multiplier`` is below 10 and has
+    four decimals at most.
     """
+    if round(Decimal(multiplier), 4) != Decimal(multiplier):
+        raise ValueError(f"multiplier {multiplier} has more than four decimals")
     job = BillingJob.open(spark, tables_dir, run_date, policy)
     lines = job.lines(keep=("unit_price", "factor"))
     price = F.col("unit_price").cast("decimal(13,8)")
     raised = F.when(
         fold("category") == category.lower(),
-        (F.col("unit_price") * F.lit(multiplier).cast("decimal(3,2)")).cast("decimal(13,8)"),
+        (F.col("unit_price") * F.lit(multiplier).cast("decimal(5,4)")).cast("decimal(13,8)"),
     ).otherwise(price)
     new_final = ((F.col("quantity") * raised).cast("decimal(32,18)") * F.col("factor")).cast("decimal(38,22)")
     agg = lines.groupBy("subscription_id").agg(
