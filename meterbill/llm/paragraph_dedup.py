@@ -1,8 +1,14 @@
 """Removal of passages that other documents, or the same one, hold already.
 
-Paragraphs (lines) get a MinHash of their word shingles, cut into bands that are
-tuned for recall. Paragraphs with a band in common are compared exactly, linked
-ones form components, and every component keeps its first paragraph only.
+Word for word, a passage is found wherever it stands, also inside a longer line or
+across several short ones. Every run of ``LEAST_WORDS`` words has a mark, the least
+hash among its runs of half that length, so equal runs have equal marks. Only runs
+whose mark occurs elsewhere are looked up one by one.
+
+Copies with changes are found among paragraphs (lines). They get a MinHash of their
+word shingles, cut into bands that are tuned for recall. Paragraphs with a band in
+common are compared exactly, linked ones form components, and every component keeps
+its first paragraph only.
 """
 
 from __future__ import annotations
@@ -12,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterbill.llm.similar import similar_groups
@@ -39,15 +45,114 @@ def min_hash_bands(values: np.ndarray, firsts: np.ndarray, bands: int, rows: int
     return keys
 
 
-def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, words: int = 5, percent: int = 80) -> DataFrame:
-    """Paragraphs of ``documents`` (doc_id, text) that repeat an earlier one.
+def sliding(least: np.ufunc, values: np.ndarray, n: int) -> np.ndarray:
+    """``least`` (or another such function) of every ``n`` neighbouring values."""
+    reach = 1
+    while reach < n:
+        step = min(reach, n - reach)
+        values, reach = least(values[:-step], values[step:]), reach + step
+    return values
+
+
+def run_marks(found: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, mark and hash of every run of ``n`` words within a document."""
+    hashes = found.hashes()
+    if len(hashes) < n:
+        return np.zeros(0, np.int64), hashes[:0], hashes[:0]
+    half = (n + 1) // 2
+    inside = np.ones(len(hashes) - n + 1, dtype=bool)
+    for end in np.unique(found.bounds[1:-1]).tolist():
+        inside[max(0, end - n + 1) : end] = False
+    parts = join_hashes(hashes, half)
+    runs = mix(parts[: len(inside)] * np.uint64(3) + parts[n - half :])
+    return np.flatnonzero(inside), sliding(np.minimum, parts, n - half + 1)[inside], runs[inside]
+
+
+def equal_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Runs of ``least_words`` or more words of ``documents`` (doc_id, text) that stand word for word at an earlier place.
+
+    Returns the columns of ``repeated_passages``. A run that overlaps its own earlier
+    copy, as in a text of one word, is not counted.
+    """
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, data, offsets in chunks(batch.column(1)):
+                found = Words(data, offsets)
+                at, mark, _ = run_marks(found, least_words)
+                document = np.searchsorted(found.bounds, at, side="right") - 1
+                # Neighbouring runs mostly share their mark, which counts once. No single
+                # place is the mark of more than ``span`` runs: longer stretches have several.
+                new, span = np.ones(len(at), dtype=bool), least_words - (least_words + 1) // 2 + 1
+                new[1:] = (mark[1:] != mark[:-1]) | (document[1:] != document[:-1])
+                number = np.arange(len(at))
+                new |= (number - np.maximum.accumulate(np.where(new, number, 0))) % span == 0
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(first + document[new])), pa.array(mark[new].view(np.int64))], names=["doc_id", "mark"])
+
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = batch.column(2)
+            for first, last, data, offsets in chunks(batch.column(1)):
+                found = Words(data, offsets)
+                at, mark, runs = run_marks(found, least_words)
+                looked_up = np.isin(mark.view(np.int64), np.asarray(shared[first:last].flatten()))
+                at, runs = at[looked_up], runs[looked_up]
+                document = np.searchsorted(found.bounds, at, side="right") - 1
+                breaks = np.flatnonzero(data == 10)
+                line = np.searchsorted(breaks, found.starts[at]) - np.searchsorted(breaks, offsets[document])
+                place = line << 32 | at - found.bounds[document]
+                # The first place of the same run in the same document.
+                order = np.lexsort((at, runs, document))
+                new = np.ones(len(at), dtype=bool)
+                new[1:] = (runs[order][1:] != runs[order][:-1]) | (document[order][1:] != document[order][:-1])
+                own = np.zeros(len(at), np.int64)
+                own[order] = place[order][np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(first + document)), pa.array(runs.view(np.int64)), pa.array(place), pa.array(own)],
+                    names=["doc_id", "run", "place", "own"])
+
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
+    marked = stored(rows.mapInArrow(marks, "doc_id long, mark long"), "marks")
+    common = marked.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    shared = marked.join(common, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+    runs = stored(rows.join(shared, "doc_id").select("doc_id", "text", "marks").mapInArrow(
+        runs_of, "doc_id long, run long, place long, own long"), "runs")
+    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("kept_doc_id"), F.min_by("own", "doc_id").alias("kept"), F.count("*").alias("n"))
+    word = "& 4294967295L"
+    repeated = runs.join(firsts.where("n > 1"), "run").where(
+        f"kept_doc_id < doc_id OR (place {word}) - (kept {word}) >= {least_words}").select("doc_id", "kept_doc_id", "place", "kept").distinct()
+    # Neighbouring runs that the same document holds are one passage.
+    here = Window.partitionBy("doc_id", "kept_doc_id").orderBy("place")
+    return repeated.withColumn("passage", F.expr(f"place {word}") - F.row_number().over(here)).groupBy(
+        "doc_id", "kept_doc_id", "passage").agg(
+            F.min_by("kept", "place").alias("kept"), F.min("place").alias("place"), (F.count("*") + least_words - 1).alias("n_words")).select(
+        "doc_id", F.expr("int(place >> 32)").alias("paragraph"), F.expr(f"place {word}").alias("first_word"), "n_words",
+        "kept_doc_id", F.expr("int(kept >> 32)").alias("kept_paragraph"), F.expr(f"kept {word}").alias("kept_first_word"))
+
 
-    Returns doc_id, paragraph (line number from 0), n_words, and where the kept
-    one stands: kept_doc_id, kept_paragraph. Earlier means a smaller doc_id, then a
-    smaller line number. Paragraphs repeat if the sets of their shingles are
-    similar by ``percent`` or more, directly or through others. NULL and empty
-    texts have no paragraphs; a repeated row counts once.
+def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, words: int = 5, percent: int = 80) -> DataFrame:
+    """Passages of ``documents`` (doc_id, text) that repeat an earlier one.
+
+    Returns doc_id, paragraph (number from 0 of the line in which the passage starts),
+    first_word (its number in the document from 0), n_words, and where the kept one
+    stands: kept_doc_id, kept_paragraph, kept_first_word. Earlier means a smaller
+    doc_id, then an earlier word. Passages are runs of ``least_words`` or more equal
+    words (see ``equal_passages``), and whole paragraphs of that length if the sets of
+    their shingles are similar by ``percent`` or more, directly or through others; a
+    paragraph inside a run of equal words isn't listed again. Passages may overlap.
+    NULL and empty texts have none; a repeated row counts once.
     """
+    equal = stored(equal_passages(documents, least_words), "equal-passages")
+    similar = similar_paragraphs(documents, least_words, words, percent)
+    runs = equal.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("runs"))
+    covered = F.exists("runs", lambda run: (run["first_word"] <= F.col("first_word")) & (
+        run["first_word"] + run["n_words"] >= F.col("first_word") + F.col("n_words")))
+    return equal.unionByName(similar.join(runs, "doc_id", "left").where(~F.coalesce(covered, F.lit(False))).select(equal.columns))
+
+
+def similar_paragraphs(documents: DataFrame, least_words: int = LEAST_WORDS, words: int = 5, percent: int = 80) -> DataFrame:
+    """Whole paragraphs that are similar to an earlier one, with the columns of ``repeated_passages``."""
     bands = tune_bands(percent / 100)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,9 +160,13 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, word
             lines = pc.split_pattern(pc.fill_null(batch.column(1), ""), "\n")
             parents, texts = pc.list_parent_indices(lines), pc.list_flatten(lines)
             numbers = np.arange(len(texts)) - np.asarray(lines.offsets)[np.asarray(parents)] + lines.offsets[0].as_py()
-            for first, _, data, offsets in chunks(texts):
+            # Words of the batch before each line.
+            before, n_before = np.zeros(len(texts), np.int64), 0
+            for first, last, data, offsets in chunks(texts):
                 found = Words(data, offsets)
                 sizes = np.diff(found.bounds)
+                before[first:last] = n_before + found.bounds[:-1]
+                n_before += found.bounds[-1]
                 chosen = np.flatnonzero(sizes >= max(least_words, words))
                 if not len(chosen):
                     continue
@@ -71,15 +180,16 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, word
                 rows = pa.array(first + chosen)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(parents.take(rows)), pa.array(numbers[first + chosen], pa.int32()),
+                    pa.array(before[first + chosen] - before[first + chosen - numbers[first + chosen]]),
                     pa.array(sizes[chosen], pa.int64()), pa.array(content), texts.take(rows),
                     pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, bands), pa.int32()), pa.array(keys.ravel()))],
-                    names=["doc_id", "paragraph", "n_words", "content", "text", "keys"])
+                    names=["doc_id", "paragraph", "first_word", "n_words", "content", "text", "keys"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     indexed = stored(rows.mapInArrow(
-        index, "doc_id long, paragraph int, n_words long, content long, text string, keys array<long>"), "paragraphs")
+        index, "doc_id long, paragraph int, first_word long, n_words long, content long, text string, keys array<long>"), "paragraphs")
     # Equal paragraphs are one item, represented by the first of them.
-    place = F.struct("doc_id", "paragraph")
+    place = F.struct("doc_id", "paragraph", "first_word")
     items = stored(indexed.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n")), "items")
     firsts = indexed.join(items.select("content", F.col("first.doc_id"), F.col("first.paragraph")),
                           ["content", "doc_id", "paragraph"], "left_semi")
@@ -90,8 +200,8 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, word
     kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("copies")).where("copies > 1")
     repeats = named.join(kept, "component").select("content", "kept")
     return indexed.join(repeats, "content").where(place != F.col("kept")).select(
-        "doc_id", "paragraph", "n_words", F.col("kept.doc_id").alias("kept_doc_id"),
-        F.col("kept.paragraph").alias("kept_paragraph")).distinct()
+        "doc_id", "paragraph", "first_word", "n_words", F.col("kept.doc_id").alias("kept_doc_id"),
+        F.col("kept.paragraph").alias("kept_paragraph"), F.col("kept.first_word").alias("kept_first_word")).distinct()
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,13 +209,37 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
+def without_words(text: str, passages: list[tuple[int, int]]) -> str:
+    """``text`` without the given (first word, number of words); a line break next to a cut stays."""
+    data = text.encode()
+    found = Words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    kept = np.ones(len(found.starts), dtype=bool)
+    for first, n in passages:
+        kept[first : first + n] = False
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], kept, [False])).astype(np.int8)))
+    out, n_words = [], len(kept)
+    for first, last in edges.reshape(-1, 2).tolist():
+        if out:
+            left = data[found.ends[end - 1] : found.starts[end]]
+            right = data[found.ends[first - 1] : found.starts[first]]
+            out.append(right if b"\n" in right and b"\n" not in left else left)
+        begin = 0 if first == 0 else found.starts[first]
+        out.append(data[begin : len(data) if last == n_words else found.ends[last - 1]])
+        end = last
+    return b"".join(out).decode()
+
+
 def remove_repeats(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts; documents with nothing else in them go."""
-    removed = repeated_passages(documents).groupBy("doc_id").agg(F.collect_set("paragraph").alias("removed"))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n")
+
+    @F.udf("string", useArrow=True)
+    def rest(text: str | None, passages: list | None) -> str | None:
+        return None if text is None else without_words(text, [(x["first_word"], x["n_words"]) for x in passages])
+
+    removed = repeated_passages(documents).groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "n_words")).alias("removed"))
     cut = F.col("removed").isNotNull()
-    text = F.when(cut, rest).otherwise(F.col("text"))
-    changed = documents.join(removed, "doc_id", "left").withColumn("text", text).where(~cut | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    joined = documents.join(removed, "doc_id", "left").withColumn("_rest", rest(F.when(cut, F.col("text")), "removed"))
+    changed = joined.withColumn("text", F.when(cut, F.col("_rest")).otherwise(F.col("text"))).where(~cut | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in documents.columns:
         changed = changed.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return changed.select(documents.columns)

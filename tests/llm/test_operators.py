@@ -115,6 +115,21 @@ def test_repeated_passages(spark):
     assert left == {0: rows[0][1], 1: own[1], 2: own[2], 3: own[3], 8: None, 9: ""}
 
 
+def test_repeated_passages_across_and_inside_lines(spark):
+    draw = random.Random(5)
+    passage = [f"p{draw.randrange(900)}" for _ in range(60)]
+    own = [[f"d{i}x{k}" for k in range(70)] for i in range(4)]
+    lines = "\n".join(" ".join(passage[i : i + 12]) for i in range(0, 60, 12))
+    texts = [" ".join([*own[0], *passage, *own[0][::-1]]), " ".join([*own[1], *passage, *own[1][::-1]]),
+             f"{' '.join(own[2])}\n{lines}\nend", " ".join([*own[3], *passage[:49]]), "same " * 300]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.paragraph, r.first_word, r.n_words, r.kept_doc_id, r.kept_first_word)
+             for r in paragraph_dedup.repeated_passages(documents).collect()}
+    assert found == {(1, 0, 70, 60, 0, 70), (2, 1, 70, 60, 0, 70), (4, 0, 50, 250, 4, 0)}
+    left = dict(map(tuple, paragraph_dedup.remove_repeats(spark, documents, "").collect()))
+    assert left == {0: texts[0], 1: " ".join([*own[1], *own[1][::-1]]), 2: f"{' '.join(own[2])}\nend", 3: texts[3], 4: " ".join(["same"] * 50)}
+
+
 def test_fingerprints_estimate_sets(documents, rows):
     found = {r.doc_id: r.sketch for r in fingerprints.fingerprint(documents).collect()}
     assert found[9001] == found[9002] == found[9003] == [] and len(found[9004]) == 1
