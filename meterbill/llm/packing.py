@@ -37,30 +37,40 @@ def fillings(room: int, counts: dict[int, int], lengths: list[int]) -> list[tupl
     found: list[tuple[int, tuple[int, ...]]] = []
     steps = STEPS
 
-    def extend(left: int, start: int, chosen: tuple[int, ...]) -> bool:
-        """True when a filling without waste is found or the steps are used up."""
-        nonlocal steps
-        fitted = False
-        low, high = start, len(lengths)
+    def first_fit(left: int, low: int) -> int:
+        high = len(lengths)
         while low < high:
             middle = (low + high) // 2
             low, high = (middle + 1, high) if lengths[middle] > left else (low, middle)
-        for i in range(low, len(lengths)):
-            if chosen.count(lengths[i]) >= counts[lengths[i]]:
-                continue
-            fitted, steps = True, steps - 1
-            if extend(left - lengths[i], i, (*chosen, lengths[i])) or steps <= 0:
-                return True
-            if found and left - lengths[i] > found[0][0] and left - lengths[i] < lengths[-1]:
-                break
+        return low
+
+    # A sequence may hold as many pieces as tokens, so the way down is a list, not nested calls:
+    # per piece chosen, the room left, the next length to try and whether any fitted.
+    chosen: list[int] = []
+    path = [(room, first_fit(room, 0), False)]
+    while path:
+        left, i, fitted = path.pop()
+        while i < len(lengths) and chosen.count(lengths[i]) >= counts[lengths[i]]:
+            i += 1
+        if i < len(lengths):
+            steps -= 1
+            chosen.append(lengths[i])
+            path += [(left, i, True), (left - lengths[i], first_fit(left - lengths[i], i), False)]
+            continue
         if not fitted:
-            found.append((left, chosen))
+            found.append((left, tuple(chosen)))
             found.sort()
             del found[FILLINGS:]
-            return left == 0
-        return False
+            if left == 0:
+                break
+        if path:
+            if steps <= 0:
+                break
+            before, i, _ = path.pop()
+            rest = before - chosen.pop()
+            hopeless = found and rest > found[0][0] and rest < lengths[-1]
+            path.append((before, len(lengths) if hopeless else i + 1, True))
 
-    extend(room, 0, ())
     return [chosen for _, chosen in found] or [()]
 
 

@@ -169,6 +169,13 @@ def test_packing_fills_sequences(documents, rows):
     assert len(sequences) <= math.ceil(sum(r.length for r in found) / packing.CAPACITY) + 1
 
 
+def test_packing_takes_a_sequence_of_one_token_pieces(spark):
+    documents = spark.createDataFrame([(i, "") for i in range(3000)], "doc_id long, text string")
+    found = packing.pack(packing.token_pieces(documents, tokens.default_tokenizer())).collect()
+    assert sorted(Counter(r.sequence_id for r in found).values()) == [3000 - packing.CAPACITY, packing.CAPACITY]
+    assert len({(r.sequence_id, r.offset) for r in found}) == 3000
+
+
 def test_encoder_equals_the_tokenizer(rows):
     from tokenizers import Tokenizer
 
