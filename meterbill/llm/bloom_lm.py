@@ -2,12 +2,12 @@
 
 An n-gram seen ``c`` times is entered ``1 + floor(log2(c))`` times, once for each
 level up to its own; asking for one level after another until one is missing gives
-the count back, rounded down to a power of two. The filter has a fixed size, is
-broadcast, and holds the most frequent bigrams that it has room for.
+the count back, rounded down to a power of two. The filter holds every bigram: it is
+dealt out in parts by the first word, and each part is as large as its entries ask for.
 
-Words are counted exactly. No table of them is broadcast: documents form blocks,
-each block asks for the counts of its own distinct words, and the answers are joined
-back to the block.
+Words are counted exactly. Neither table is broadcast: documents form blocks, each
+block asks for the counts of its own distinct words and bigrams, and the answers are
+joined back to the block.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from meterbill.llm.words import Words, chunks, mix
 from meterbill.session import stored
 
-FILTER_BYTES = 32 << 20
 # Share of the filter's bits that may be set, and bits set per level.
 LOAD, HASHES = 0.4, 3
 BLOCK_CHARS = 4_000_000
@@ -71,29 +70,21 @@ def probes(keys: np.ndarray, level: int, bits: int) -> np.ndarray:
     return (mix(keys[None, :] + mix(seeds + np.uint64(1))) % np.uint64(bits)).astype(np.int64)
 
 
-def build_filter(keys: np.ndarray, counts: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """A filter of the most frequent keys that fit, and which keys those are.
-
-    Keys seen once are never entered. Whether a key is in depends on its level only.
-    """
-    own = np.where(counts > 1, levels(counts), 0)
-    entries = np.bincount(own, minlength=2) * np.arange(max(2, own.max(initial=0) + 1)) * HASHES
-    total = np.cumsum(entries[::-1])[::-1]
-    fits = np.flatnonzero(total <= LOAD * n_bytes * 8)
-    least = max(2, int(fits[0])) if len(fits) else len(entries)
-    bits = np.zeros(n_bytes * 8, dtype=bool)
+def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A filter of all keys, with room for as many entries as their counts make."""
+    own = levels(counts)
+    bits = np.zeros(max(64, int(own.sum() * HASHES / LOAD)) + 7 & ~7, dtype=bool)
     for level in range(1, int(own.max(initial=0)) + 1):
-        bits[probes(keys[(own >= least) & (own >= level)], level, len(bits))] = True
-    return np.packbits(bits, bitorder="little"), own >= least
+        bits[probes(keys[own >= level], level, len(bits))] = True
+    return bits
 
 
-def filtered_counts(table: np.ndarray, parts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Counts from the filter of each key's part, rounded down to a power of two; 0 if missing."""
-    found, there, level = np.zeros(len(keys)), np.arange(len(keys)), 1
+def filtered_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Levels at which the filter holds each key; 0 if it is missing."""
+    found, there, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
     while len(there):
-        at = probes(keys[there], level, table.shape[1] * 8)
-        there = there[(table[parts[there], at >> 3] >> (at & 7).astype(np.uint8) & 1).all(axis=0)]
-        found[there] = 2.0 ** (level - 1)
+        there = there[bits[probes(keys[there], level, len(bits))].all(axis=0)]
+        found[there] = level
         level += 1
     return found
 
@@ -109,7 +100,7 @@ def _unpacked(data: list[bytes], width: int) -> np.ndarray:
     return keys.view("<u8").ravel()
 
 
-def score_documents(documents: DataFrame, filter_bytes: int = FILTER_BYTES, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def score_documents(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Score every row of ``documents`` (doc_id, text) with models trained on nine tenths of them.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (words by
@@ -126,7 +117,6 @@ def score_documents(documents: DataFrame, filter_bytes: int = FILTER_BYTES, bloc
     block = F.coalesce(F.floor((F.col("doc_id") - F.lit(size[1] or 0)) / width), F.lit(0)).cast("long")
     rows = rows.select("doc_id", "text", block.alias("block"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part_bytes = max(64, filter_bytes // parts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[np.ndarray, ...]]] = {}
@@ -136,15 +126,15 @@ def score_documents(documents: DataFrame, filter_bytes: int = FILTER_BYTES, bloc
             for name, found in held.items():
                 sequence, before, pairs, training = (np.concatenate(x) for x in zip(*found, strict=True))
                 words, counts = add_up(sequence, training.astype(np.int64))
-                own = part_of(before, parts)[training]
+                own = part_of(before, parts)
                 # Parts are below 2 ** 20 while a history's fragment has 28 bits to spare in the sort.
                 by_part = np.argsort(own, kind="stable")
-                own, pairs = own[by_part], pairs[training][by_part]
+                own, pairs, trained = own[by_part], pairs[by_part], training[by_part].astype(np.int64)
                 ends, word_part = np.searchsorted(own, np.arange(parts + 1)), part_of(words, parts)
                 out = []
                 for part in range(parts):
                     mine = word_part == part
-                    keys, n = np.unique(pairs[ends[part] : ends[part + 1]], return_counts=True)
+                    keys, n = add_up(pairs[ends[part] : ends[part + 1]], trained[ends[part] : ends[part + 1]])
                     if mine.any() or len(keys):
                         out.append((part, name, words[mine].tobytes(), counts[mine].astype("<u4").tobytes(),
                                     _packed(keys, 7), n.astype("<u4").tobytes()))
@@ -176,54 +166,62 @@ def score_documents(documents: DataFrame, filter_bytes: int = FILTER_BYTES, bloc
         asked = [np.frombuffer(x, "<u8") for x in column["words"]]
         words, counts = add_up(np.concatenate(asked), np.frombuffer(b"".join(column["counts"]), "<u4").astype(np.int64))
         pairs, pair_counts = add_up(_unpacked(column["pairs"], 7), np.frombuffer(b"".join(column["pair_counts"]), "<u4").astype(np.int64))
-        bits, inside = build_filter(pairs, pair_counts, part_bytes)
-        # What the filter says about each history: followers seen, and the counts it still holds.
-        history, followers, mass = add_up(pairs >> np.uint64(28), np.ones(len(pairs), np.int64),
-                                          np.where(inside, 2 ** (levels(pair_counts) - 1), 0))
+        # Held-out texts ask for bigrams that were never trained.
+        trained = pair_counts > 0
+        bits = build_filter(pairs[trained], pair_counts[trained])
+        pair_levels = filtered_levels(bits, pairs)
+        # What the filter says about each history: followers seen, and the sum of their rounded counts.
+        history, followers, mass = add_up(pairs[trained] >> np.uint64(28), np.ones(int(trained.sum()), np.int64),
+                                          2 ** (levels(pair_counts[trained]) - 1))
         of = np.minimum(np.searchsorted(history, words & _FRAGMENT), max(0, len(history) - 1))
         known = history[of] == words & _FRAGMENT if len(history) else np.zeros(len(words), bool)
         followers, mass = (np.where(known, x[of], 0) if len(history) else np.zeros(len(words), np.int64) for x in (followers, mass))
         facts = np.stack([counts, followers, mass], axis=1).astype("<u4")
-        by_block: dict[int, list[np.ndarray]] = {}
-        for name, keys in zip(column["block"], asked, strict=True):
-            by_block.setdefault(name, []).append(keys)
-        out = [(column["part"][0], None, bits.tobytes(), None, int(counts.sum()), int((counts > 0).sum()))]
-        for name, keys in by_block.items():
-            keys = np.unique(np.concatenate(keys))
-            out.append((column["part"][0], name, keys.tobytes(), facts[np.searchsorted(words, keys)].tobytes(), None, None))
-        kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
+        by_block: dict[int, tuple[list[np.ndarray], list[bytes]]] = {}
+        for name, keys, own_pairs in zip(column["block"], asked, column["pairs"], strict=True):
+            held = by_block.setdefault(name, ([], []))
+            held[0].append(keys)
+            held[1].append(own_pairs)
+        out = [(column["part"][0], None, None, None, None, int(counts.sum()), int((counts > 0).sum()))]
+        for name, (keys, own_pairs) in by_block.items():
+            keys, own_pairs = np.unique(np.concatenate(keys)), np.unique(_unpacked(own_pairs, 7))
+            # The block knows its bigrams, so their levels in ascending order are enough.
+            out.append((column["part"][0], name, keys.tobytes(), facts[np.searchsorted(words, keys)].tobytes(),
+                        pair_levels[np.searchsorted(pairs, own_pairs)].tobytes(), None, None))
+        kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
         return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)],
-                                    names=["part", "block", "words", "facts", "n_tokens", "n_types"])
+                                    names=["part", "block", "words", "facts", "levels", "n_tokens", "n_types"])
 
     answers = stored(rows.mapInArrow(count, "part int, block long, words binary, counts binary, pairs binary, pair_counts binary")
-                     .groupBy("part").applyInArrow(answer, "part int, block long, words binary, facts binary, n_tokens long, n_types long"),
+                     .groupBy("part").applyInArrow(answer, "part int, block long, words binary, facts binary, levels binary, n_tokens long, n_types long"),
                      "word-counts")
-    table, train_tokens, types = np.zeros((parts, part_bytes), np.uint8), 0, 0
-    for row in answers.where("block IS NULL").select("part", "words", "n_tokens", "n_types").toLocalIterator():
-        table[row["part"]] = np.frombuffer(row["words"], np.uint8)
-        train_tokens, types = train_tokens + row["n_tokens"], types + row["n_types"]
-    shared = spark.sparkContext.broadcast(table)
+    train_tokens, types = (x or 0 for x in answers.where("block IS NULL").agg(F.sum("n_tokens"), F.sum("n_types")).first())
 
     def score(texts: pa.Table, facts: pa.Table) -> pa.Table:
         words = np.frombuffer(b"".join(facts.column("words").to_pylist()), "<u8")
         about = np.frombuffer(b"".join(facts.column("facts").to_pylist()), "<u4").reshape(-1, 3).astype(np.float64)
         order = np.argsort(words)
         words, about = words[order], about[order]
-        sums = []
-        for _, _, data, offsets in chunks(texts.column("text")):
-            sequence, sizes = tokens(data, offsets)
+        read = [tokens(data, offsets) for _, _, data, offsets in chunks(texts.column("text"))]
+        pairs, own_parts = (np.concatenate(x) for x in zip(*(
+            (pairs, part_of(before, parts)) for before, pairs in (bigrams(sequence) for sequence, _ in read)), strict=True))
+        # Answers come in the order of parts, then of bigrams.
+        order = np.lexsort((pairs, own_parts))
+        new = np.ones(len(order), np.int64)
+        new[1:] = (pairs[order][1:] != pairs[order][:-1]) | (own_parts[order][1:] != own_parts[order][:-1])
+        by_part = np.argsort(facts.column("part").to_numpy())
+        answered = np.frombuffer(b"".join(facts.column("levels").take(pa.array(by_part)).to_pylist()), np.uint8)
+        pair_counts = np.zeros(len(order))
+        pair_counts[order] = np.where(answered > 0, 2.0 ** (answered.astype(np.float64) - 1), 0.0)[np.cumsum(new) - 1]
+        sums, done = [], 0
+        for sequence, sizes in read:
             firsts = np.cumsum(sizes) - sizes
-            before, pairs = bigrams(sequence)
             own = np.searchsorted(words, sequence)
             count_ = about[own, 0]
             chance = (count_ + 0.1) / (train_tokens + 0.1 * (types + 1))
             # The end was counted with every document, so it is always among the words.
             history = about[np.concatenate((np.searchsorted(words, [END]), own[:-1]))]
-            distinct, which = np.unique(pairs ^ part_of(before, parts).astype(np.uint64) << np.uint64(56), return_inverse=True)
-            del distinct
-            seen = np.zeros(which.max(initial=-1) + 1, np.int64)
-            seen[which] = np.arange(len(which))
-            pair_count = filtered_counts(shared.value, part_of(before[seen], parts), pairs[seen])[which]
+            pair_count, done = pair_counts[done : done + len(sequence)], done + len(sequence)
             spread = np.maximum(history[:, 1], 1.0)
             model = (np.minimum(pair_count, history[:, 2]) + spread * chance) / (history[:, 2] + spread)
             sums.append(np.stack([sizes, np.add.reduceat(count_ > 0, firsts, dtype=np.int64),

@@ -198,7 +198,7 @@ def test_token_files_round_trip(spark, documents, rows):
 
 
 def test_language_model(documents, rows):
-    found = {r.doc_id: r for r in bloom_lm.score_documents(documents, 1 << 20, 5000).collect()}
+    found = {r.doc_id: r for r in bloom_lm.score_documents(documents, 5000).collect()}
     seen = Counter(w for i, text, *_ in rows if not bloom_lm.held_out(i) for w in [*words(text), 0])
     total = sum(seen.values())
     for doc_id, text, *_ in rows:
@@ -209,6 +209,19 @@ def test_language_model(documents, rows):
         assert got.base_score == pytest.approx(score) and got.score <= 1e-9
 
 
+def test_language_model_holds_every_bigram(spark):
+    keys = np.arange(1, 200_001, dtype=np.uint64) << np.uint64(20)
+    bits = bloom_lm.build_filter(keys, np.where(np.arange(len(keys)) % 4, 1, 5))
+    found = bloom_lm.filtered_levels(bits, keys)
+    assert (found >= np.where(np.arange(len(keys)) % 4, 1, 3)).all() and (found > 3).mean() < 0.1
+    assert (bloom_lm.filtered_levels(bits, keys + np.uint64(1)) > 0).mean() < 0.1
+    # Trained once, a pair of words makes its order likelier than the reverse.
+    trained, other = [i for i in range(100) if not bloom_lm.held_out(i)], [i for i in range(100) if bloom_lm.held_out(i)]
+    rows = [(trained[0], "a b c d e f"), (trained[1], "x y z"), (other[0], "a b c d e f"), (other[1], "f e d c b a")]
+    score = {r.doc_id: r.score for r in bloom_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert score[other[0]] > score[other[1]] + 1
+
+
 def test_urls_take_decisions_from_aliases(spark):
     pages = [(1, "http://a.net/x"), (2, "http://b.com/1"), (3, "http://www.Example.NET/en/1?q"), (4, "http://c.com/2"), (5, None), (6, "none"), (7, "http://d.com")]
     links = [("http://b.com/1", "http://m.com/"), ("http://m.com/", "http://a.net/x"), ("http://c.com/2", "http://a.net/y"), ("http://c.com/2", "http://example.net/en/2")]
