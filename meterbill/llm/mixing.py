@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterbill.llm.running import running_total
@@ -85,5 +85,10 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def in_mixed_order(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, in the order of the mix."""
-    places = mix_sources(documents, damped_weights(documents)).select(F.col("doc_id").alias("of_id"), "slot", "place").distinct()
-    return documents.join(places, F.col("doc_id").eqNullSafe(F.col("of_id")), "left").orderBy("slot", "place", "doc_id").select(documents.columns)
+    # Ids may be repeated: rows are told apart by all that they hold, and equal ones by a number.
+    row = F.xxhash64("doc_id", "source", "text")
+    numbered = documents.withColumn("_row", row).withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+    places = mix_sources(documents.select(row.alias("doc_id"), "source", "text"), damped_weights(documents)).select(
+        F.col("doc_id").alias("_row"), "slot", "place",
+        F.row_number().over(Window.partitionBy("doc_id").orderBy("slot", "place")).alias("_copy"))
+    return numbered.join(places, ["_row", "_copy"]).orderBy("slot", "place", "doc_id").select(documents.columns)

@@ -155,6 +155,13 @@ def test_mix_keeps_every_row(spark, documents, rows):
     assert mixing.in_mixed_order(spark, documents, "").columns == documents.columns
 
 
+def test_repeated_ids_are_not_multiplied(spark):
+    rows = [(1, "a b c d e f g", "s")] * 3 + [(2, "h i j k l m n", "s"), (2, "o p q r s t u", "s"), (None, "x", "s"), (None, "x", "s")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert Counter(map(tuple, mixing.in_mixed_order(spark, documents, "").collect())) == Counter(rows)
+    assert Counter(map(tuple, jaccard_join.keep_one_of_each_component(spark, documents, "").collect())) == Counter(set(rows))
+
+
 def test_packing_fills_sequences(documents, rows):
     found = packing.pack(packing.token_pieces(documents, tokens.default_tokenizer())).collect()
     sequences = defaultdict(list)
