@@ -26,6 +26,8 @@ from meterbill.session import stored
 # Share of the filter's bits that may be set, and bits set per level.
 LOAD, HASHES = 0.4, 3
 BLOCK_CHARS = 4_000_000
+# Text whose counts one task adds up at most.
+PART_CHARS = 16_000_000
 # Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(0x5DEECE66D)
 _FRAGMENT = np.uint64((1 << 28) - 1)
@@ -116,7 +118,7 @@ def score_documents(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> Dat
     # Neighbouring ids share a block: files are mostly written in their order, so tasks count few blocks.
     block = F.coalesce(F.floor((F.col("doc_id") - F.lit(size[1] or 0)) / width), F.lit(0)).cast("long")
     rows = rows.select("doc_id", "text", block.alias("block"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(size[0] or 0) // PART_CHARS))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[np.ndarray, ...]]] = {}
