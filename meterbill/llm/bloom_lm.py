@@ -27,7 +27,7 @@ from meterbill.session import stored
 LOAD, HASHES = 0.4, 3
 BLOCK_CHARS = 4_000_000
 # Text whose counts one task adds up at most.
-PART_CHARS = 16_000_000
+PART_CHARS = 8_000_000
 # Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(0x5DEECE66D)
 _FRAGMENT = np.uint64((1 << 28) - 1)
