@@ -60,11 +60,16 @@ def keys_of(words: np.ndarray, language: str) -> tuple[np.ndarray, np.ndarray]:
     return mix(words ^ salt), mix(join_hashes(words, 2) + salt)
 
 
-def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[PieceWords]]]:
+def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, Iterator[PieceWords]]]:
     """The words of a batch (lang, text), one language after the other."""
     for language in pc.unique(batch.column(0)).to_pylist():
         texts = batch.column(1).filter(pc.equal(batch.column(0), language))
-        yield language, [PieceWords(data, offsets) for _, _, data, offsets in chunks(texts)]
+        yield language, (PieceWords(data, offsets) for _, _, data, offsets in chunks(texts))
+
+
+def in_slices(batch: pa.RecordBatch, rows: int = 1 << 17) -> Iterator[pa.RecordBatch]:
+    """A large batch in parts that the receiving side can hold easily."""
+    return (batch.slice(first, rows) for first in range(0, len(batch), rows))
 
 
 def frequent_filter(texts: DataFrame, least_count: int) -> np.ndarray:
@@ -78,7 +83,8 @@ def frequent_filter(texts: DataFrame, least_count: int) -> np.ndarray:
                     single, pairs = keys_of(part.hashes(), language)
                     found += [single, pairs[part.follows[:-1]]]
                 keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+                del found
+                yield from in_slices(pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"]))
 
     counted = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
     place = F.col("key").bitwiseAND(FILTER_BITS - 1)
@@ -142,9 +148,9 @@ def phrase_counts(documents: DataFrame, longest: int = 5, least_count: int = 100
                 for size, (before, last, weights) in enumerate(count_transducer(np.searchsorted(known, words), reach), 1):
                     phrases = names.take(pa.array(last)) if size == 1 else pc.binary_join_element_wise(
                         phrases.take(pa.array(before)), names.take(pa.array(last)), " ")
-                    yield pa.RecordBatch.from_arrays([
+                    yield from in_slices(pa.RecordBatch.from_arrays([
                         pa.array([language] * len(last), pa.string()), phrases, pa.array(np.full(len(last), size, np.int32)), pa.array(weights, pa.int64())],
-                        names=["lang", "phrase", "size", "n"])
+                        names=["lang", "phrase", "size", "n"]))
 
     paths = stored(texts.mapInArrow(transduce, "lang string, phrase string, size int, n long"), "phrase-paths")
     united = paths.repartitionByRange("lang", "phrase", "size").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
