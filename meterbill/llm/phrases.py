@@ -8,10 +8,11 @@ paths are dealt out by ranges of the phrases, and equal paths add up their weigh
 A phrase is scored against the two parts at its weakest cut; the parts are looked up
 by composing the united transducer with itself, as a join on the parts.
 
-A phrase can't be more frequent than any two neighbouring words in it. So frequent
-words and pairs are counted first, by hash, and marked in a filter of fixed size that
-every worker gets. Paths go on only over marked pairs. The filter may mark too much
-in a huge corpus, which costs time, but it never leaves out a frequent phrase.
+A phrase can't be more frequent than any part of it. So frequent words and pairs are
+counted first, by hash, and then the triples made of them. They are marked in filters
+of fixed size that every worker gets, and paths go on only over marked triples. The
+filters may mark too much in a huge corpus, which costs time, but they never leave out
+a frequent phrase.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from meterbill.session import stored
 
 # Bits of the filter of frequent words and pairs: 8 MB, whatever the corpus.
 FILTER_BITS = 1 << 26
+# Words from which a worker ends a shard.
+SHARD_WORDS = 1 << 20
 # Bits in one of Spark's bitmaps.
 _MAP_BITS = 1 << 15
 
@@ -54,17 +58,12 @@ class PieceWords(Words):
         self.follows = np.append((breaks[1:] == breaks[:-1]) & (document[1:] == document[:-1]), False)[: len(self.starts)]
 
 
-def keys_of(words: np.ndarray, language: str) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all words and of all neighbouring pairs in a language."""
-    salt = mix(np.frombuffer(language.encode().ljust(8, b"\0")[:8], np.uint64) + np.uint64(len(language)))[0]
-    return mix(words ^ salt), mix(join_hashes(words, 2) + salt)
-
-
-def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, Iterator[PieceWords]]]:
-    """The words of a batch (lang, text), one language after the other."""
+def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, PieceWords]]:
+    """The words of a batch (lang, text) in parts, one language after the other."""
     for language in pc.unique(batch.column(0)).to_pylist():
         texts = batch.column(1).filter(pc.equal(batch.column(0), language))
-        yield language, (PieceWords(data, offsets) for _, _, data, offsets in chunks(texts))
+        for _, _, data, offsets in chunks(texts):
+            yield language, PieceWords(data, offsets)
 
 
 def in_slices(batch: pa.RecordBatch, rows: int = 1 << 17) -> Iterator[pa.RecordBatch]:
@@ -72,19 +71,54 @@ def in_slices(batch: pa.RecordBatch, rows: int = 1 << 17) -> Iterator[pa.RecordB
     return (batch.slice(first, rows) for first in range(0, len(batch), rows))
 
 
-def frequent_filter(texts: DataFrame, least_count: int) -> np.ndarray:
-    """Marks for the words and pairs that occur ``least_count`` times or more in their language."""
+def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = (keys & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    return marks[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+
+
+class Chains:
+    """Keys of the words, pairs and triples of some text, and which of them the filters mark.
+
+    The arrays have one entry per word; a pair or triple that leaves its piece of text,
+    or has a part that isn't marked, isn't marked either.
+    """
+
+    def __init__(self, part: PieceWords, language: str, filters: list[np.ndarray]):
+        self.words = part.hashes()
+        n = len(self.words)
+        salt = mix(np.frombuffer(language.encode().ljust(8, b"\0")[:8], np.uint64) + np.uint64(len(language)))[0]
+        self.keys = [np.resize(mix(join_hashes(self.words, size) + salt + np.uint64(size)), n) for size in (1, 2, 3)]
+        self.pair_inside = part.follows
+        if filters:
+            self.word = marked(filters[0], self.keys[0])
+            self.pair = marked(filters[0], self.keys[1]) & part.follows & self.word & np.append(self.word[1:], False)[:n]
+            self.triple_inside = self.pair & np.append(self.pair[1:], False)[:n]
+        if len(filters) > 1:
+            self.triple = marked(filters[1], self.keys[2]) & self.triple_inside
+
+
+def frequent_filter(texts: DataFrame, least_count: int, filters: Broadcast | None = None) -> np.ndarray:
+    """Marks for the words and pairs that occur ``least_count`` times or more in their language.
+
+    With the filter of those in ``filters``, marks for the triples.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for language, parts in by_language(batch):
-                found = []
-                for part in parts:
-                    single, pairs = keys_of(part.hashes(), language)
-                    found += [single, pairs[part.follows[:-1]]]
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                del found
-                yield from in_slices(pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"]))
+            found, n_found = [], 0
+            for language, part in by_language(batch):
+                chains = Chains(part, language, filters.value if filters else [])
+                found += [chains.keys[2][chains.triple_inside]] if filters else [chains.keys[0], chains.keys[1][chains.pair_inside]]
+                n_found += len(found[-1])
+                if n_found > SHARD_WORDS:
+                    yield from counted_keys(found)
+                    found, n_found = [], 0
+            if found:
+                yield from counted_keys(found)
+
+    def counted_keys(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        return in_slices(pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], names=["key", "n"]))
 
     counted = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
     place = F.col("key").bitwiseAND(FILTER_BITS - 1)
@@ -96,23 +130,56 @@ def frequent_filter(texts: DataFrame, least_count: int) -> np.ndarray:
     return marks
 
 
-def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = (keys & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-    return marks[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
-
+class CountTransducer:
+    """Gives the number of occurrences of every phrase of a shard of one language.
 
-def count_transducer(words: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """States of the transducer that counts all n-grams, by length: state before, last word, weight.
-
-    ``words`` are numbers; the longest n-gram that begins at place ``i`` has ``reach[i]`` words.
+    ``add`` takes the words of more text; ``paths`` ends the shard.
     """
-    at = np.flatnonzero(reach)
-    state = np.zeros(len(at), np.int64)
-    for length in range(1, reach.max(initial=0) + 1):
-        goes_on = reach[at] >= length
-        at = at[goes_on]
-        paths, state, weights = np.unique(state[goes_on] << 32 | words[at + length - 1], return_inverse=True, return_counts=True)
-        yield paths >> 32, paths & 0xFFFFFFFF, weights
+
+    def __init__(self, longest: int):
+        self.longest, self.words, self.reach, self.spelled, self.n_words = longest, [], [], {}, 0
+
+    def add(self, part: PieceWords, chains: Chains) -> None:
+        # The longest phrase from a word on: one word more than from the next word on, if their triple is marked.
+        reach = np.where(chains.pair, 2, chains.word).astype(np.int8)
+        for _ in range(self.longest - 2):
+            reach = np.where(chains.triple, 1 + np.append(reach[1:], 0), reach).astype(np.int8)
+        at = np.flatnonzero(chains.word)
+        hashes, firsts = np.unique(chains.words[at], return_index=True)
+        for word, i in zip(hashes.tolist(), at[firsts].tolist(), strict=True):
+            if word not in self.spelled:
+                self.spelled[word] = part.data[part.starts[i] : part.ends[i]].tobytes()
+        self.words.append(chains.words)
+        self.reach.append(np.minimum(reach, self.longest))
+        self.n_words += len(chains.words)
+
+    def states(self, words: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """State before, last word and weight of every state, by the length of its phrase."""
+        at = np.flatnonzero(reach)
+        state = np.zeros(len(at), np.int64)
+        for length in range(1, reach.max(initial=0) + 1):
+            goes_on = reach[at] >= length
+            at = at[goes_on]
+            paths, state, weights = np.unique(state[goes_on] << 32 | words[at + length - 1], return_inverse=True, return_counts=True)
+            yield paths >> 32, paths & 0xFFFFFFFF, weights
+
+    def paths(self, language: str) -> Iterator[pa.RecordBatch]:
+        """All phrases and their numbers; the empty phrase has the number of words."""
+
+        def rows(phrases: pa.Array, size: int, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+            return in_slices(pa.RecordBatch.from_arrays([
+                pa.array([language] * len(weights), pa.string()), phrases, pa.array(np.full(len(weights), size, np.int32)), pa.array(weights, pa.int64())],
+                names=["lang", "phrase", "size", "n"]))
+
+        known = np.array(sorted(self.spelled), np.uint64)
+        names = pa.array([self.spelled[x].decode() for x in known.tolist()], pa.string())
+        phrases = pa.array([""])
+        yield from rows(phrases, 0, np.array([self.n_words]))
+        words = np.searchsorted(known, np.concatenate(self.words))
+        for size, (before, last, weights) in enumerate(self.states(words, np.concatenate(self.reach)), 1):
+            phrases = names.take(pa.array(last)) if size == 1 else pc.binary_join_element_wise(
+                phrases.take(pa.array(before)), names.take(pa.array(last)), " ")
+            yield from rows(phrases, size, weights)
 
 
 def phrase_counts(documents: DataFrame, longest: int = 5, least_count: int = 100) -> DataFrame:
@@ -121,36 +188,22 @@ def phrase_counts(documents: DataFrame, longest: int = 5, least_count: int = 100
     Each language's empty phrase (size 0) has the number of all its words.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    marks = documents.sparkSession.sparkContext.broadcast(frequent_filter(texts, least_count))
+    context = documents.sparkSession.sparkContext
+    words_and_pairs = frequent_filter(texts, least_count)
+    triples = frequent_filter(texts, least_count, context.broadcast([words_and_pairs]))
+    filters = context.broadcast([words_and_pairs, triples])
 
     def transduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for language, parts in by_language(batch):
-                words, reach, spelled = [], [], {}
-                for part in parts:
-                    hashes = part.hashes()
-                    single, pairs = keys_of(hashes, language)
-                    frequent = marked(marks.value, single)
-                    linked = np.append(marked(marks.value, pairs) & frequent[:-1] & frequent[1:], False)[: len(hashes)] & part.follows
-                    far = frequent.astype(np.int8)
-                    for _ in range(longest - 1):
-                        far = np.where(linked, 1 + np.append(far[1:], 0), frequent).astype(np.int8)
-                    for i in np.unique(np.where(frequent, hashes, hashes[:1]), return_index=True)[1].tolist():
-                        spelled.setdefault(int(hashes[i]), part.data[part.starts[i] : part.ends[i]].tobytes())
-                    words.append(hashes)
-                    reach.append(np.minimum(far, longest))
-                words, reach = np.concatenate(words), np.concatenate(reach)
-                known = np.array(sorted(spelled), np.uint64)
-                names = pa.array([spelled[x].decode() for x in known.tolist()], pa.string())
-                phrases = pa.array([""])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language]), phrases, pa.array([0], pa.int32()), pa.array([len(words)], pa.int64())], names=["lang", "phrase", "size", "n"])
-                for size, (before, last, weights) in enumerate(count_transducer(np.searchsorted(known, words), reach), 1):
-                    phrases = names.take(pa.array(last)) if size == 1 else pc.binary_join_element_wise(
-                        phrases.take(pa.array(before)), names.take(pa.array(last)), " ")
-                    yield from in_slices(pa.RecordBatch.from_arrays([
-                        pa.array([language] * len(last), pa.string()), phrases, pa.array(np.full(len(last), size, np.int32)), pa.array(weights, pa.int64())],
-                        names=["lang", "phrase", "size", "n"]))
+            shard, of = None, None
+            for language, part in by_language(batch):
+                if shard and (of != language or shard.n_words > SHARD_WORDS):
+                    yield from shard.paths(of)
+                    shard = None
+                shard, of = shard or CountTransducer(longest), language
+                shard.add(part, Chains(part, language, filters.value))
+            if shard:
+                yield from shard.paths(of)
 
     paths = stored(texts.mapInArrow(transduce, "lang string, phrase string, size int, n long"), "phrase-paths")
     united = paths.repartitionByRange("lang", "phrase", "size").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
