@@ -33,6 +33,8 @@ from meterbill.session import stored
 FILTER_BITS = 1 << 26
 # Words from which a worker ends a shard.
 SHARD_WORDS = 1 << 20
+# Texts of a batch that are copied at once.
+ROWS_AT_ONCE = 500
 # Bits in one of Spark's bitmaps.
 _MAP_BITS = 1 << 15
 
@@ -61,9 +63,10 @@ class PieceWords(Words):
 def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, PieceWords]]:
     """The words of a batch (lang, text) in parts, one language after the other."""
     for language in pc.unique(batch.column(0)).to_pylist():
-        texts = batch.column(1).filter(pc.equal(batch.column(0), language))
-        for _, _, data, offsets in chunks(texts):
-            yield language, PieceWords(data, offsets)
+        rows = np.flatnonzero(pc.equal(batch.column(0), language))
+        for some in np.array_split(rows, len(rows) // ROWS_AT_ONCE + 1):
+            for _, _, data, offsets in chunks(batch.column(1).take(pa.array(some))):
+                yield language, PieceWords(data, offsets)
 
 
 def in_slices(batch: pa.RecordBatch, rows: int = 1 << 17) -> Iterator[pa.RecordBatch]:
@@ -120,7 +123,8 @@ def frequent_filter(texts: DataFrame, least_count: int, filters: Broadcast | Non
         keys, counts = np.unique(np.concatenate(found), return_counts=True)
         return in_slices(pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], names=["key", "n"]))
 
-    counted = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    # Shards hold a key once and mostly differ, so keys are dealt out before they are summed.
+    counted = texts.mapInArrow(count, "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
     place = F.col("key").bitwiseAND(FILTER_BITS - 1)
     maps = counted.groupBy(F.shiftright(place, 15).alias("map")).agg(F.bitmap_construct_agg(place.bitwiseAND(_MAP_BITS - 1)).alias("bits"))
     marks = np.zeros(FILTER_BITS // 8, np.uint8)
