@@ -5,15 +5,14 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(symbols: np.ndarray, depth: int | None = None, tables: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(symbols: np.ndarray, tables: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of ``symbols`` in order, and the rank of each suffix.
 
     Larsson and Sadakane's refinement: suffixes are grouped by their first symbol,
     then every group that still has several members is sorted by the group of what
     follows, which doubles the compared length each time. A group's rank is the place
-    of its first member. With ``depth`` the refinement stops once that many symbols
-    are compared, and suffixes that agree so far share a rank. ``tables`` receives the
-    ranks by the first 1, 2, 4, ... symbols, each with a closing -1 for the empty suffix.
+    of its first member. ``tables`` receives the ranks by the first 1, 2, 4, ... symbols,
+    each with a closing -1 for the empty suffix.
     """
     n = len(symbols)
     order = np.argsort(symbols, kind="stable").astype(np.int32)
@@ -26,8 +25,6 @@ def suffix_array(symbols: np.ndarray, depth: int | None = None, tables: list[np.
         if tables is not None:
             tables.append(rank.copy())
         waiting = waiting[~(new & np.append(new[1:], True))]
-        if depth is not None and length >= depth:
-            break
         suffixes = order[waiting]
         keys = rank[suffixes].astype(np.int64) << 32 | rank[np.minimum(suffixes + length, n)] + np.int64(1)
         by_key = np.argsort(keys)

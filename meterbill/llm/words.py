@@ -7,7 +7,7 @@ words, the chance that any given word shares its hash is below one in ten billio
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +79,14 @@ class Words:
         return mix(value + (self.ends - self.starts).astype(np.uint64))
 
 
+def byte_hashes(data: np.ndarray) -> Callable[[np.ndarray, int | np.ndarray], np.ndarray]:
+    """A function that gives the hashes of strings in ``data`` from their first bytes and lengths."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data) + 1)[: len(data)], out=sums[1:])
+    back = _power_table(_INVERSE, len(data) + 1)
+    return lambda first, length: mix((sums[first + length] - sums[first]) * back[first] + np.asarray(length).astype(np.uint64))
+
+
 def join_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hashes of all runs of ``n`` neighbouring values, the first run first."""
     if len(hashes) < n:
