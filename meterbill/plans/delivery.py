@@ -15,6 +15,7 @@ from meterbill.operators.rating import line_columns
 from meterbill.plans.context import BillingJob
 from meterbill.session import scratch_path, shared_dir, stored
 from meterbill.sources import sinks, stores
+from meterbill.sources.versions import VersionedTable
 
 OUTPUT_URI_CONF = "spark.meterbill.outputUri"
 
@@ -195,18 +196,17 @@ def monthly_billing_run(spark: SparkSession, tables_dir: str, run_date=None, pol
 def store_bill_lines(spark: SparkSession, tables_dir: str, policy=None,
                      runs: tuple[str, ...] = ("2024-02-27", "2024-03-27", "2024-03-27"),
                      table_path: str | None = None) -> DataFrame:
-    """Store the bill lines of each run in a table partitioned by ``period_start``.
+    """Store the bill lines of each run in a table with one part per billing period.
 
-    Each run overwrites only its own period (dynamic partition overwrite), so a
-    rerun replaces that month and leaves the others as written.
+    A run replaces its own period, also when it has no lines any more, and readers
+    see the old or the new lines of a period, never some of both.
     """
-    path = table_path or scratch_path(spark, "bill-lines-store")
+    table = VersionedTable(spark, table_path or scratch_path(spark, "bill-lines-store"), line_columns_schema())
     for run in runs:
         job = BillingJob.open(spark, tables_dir, run, policy)
         start, _ = job.period
-        lines = line_columns(job.lines()).withColumn("period_start", F.lit(start).cast("timestamp_ntz"))
-        stores.overwrite_partitions(lines, path, "period_start")
-    return stores.read_partitioned(spark, path, line_columns_schema())
+        table.replace(f"period_start={start}", line_columns(job.lines()).withColumn("period_start", F.lit(start).cast("timestamp_ntz")))
+    return table.read()
 
 
 def line_columns_schema() -> str:
@@ -235,8 +235,8 @@ def merge_usage_batches(spark: SparkSession, tables_dir: str, store_path: str |
 
     usage = read_table(spark, tables_dir, "usage_records")
     path = store_path or scratch_path(spark, "usage-store")
-    store = stores.UsageStore(spark, path)
-    store.merge_daily_batches(usage, batches_per_merge)
+    store = stores.usage_store(spark, path)
+    stores.merge_daily_batches(store, usage, batches_per_merge)
     return store.read()
 
 

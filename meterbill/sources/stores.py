@@ -1,4 +1,4 @@
-"""Stored tables: partition-wise overwrite, usage ingestion and the deduplicated usage store."""
+"""Stored usage: the ingested table, the store with one row per record, and home locations."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from meterbill.functions.keys import fold
 from meterbill.schemas import INGESTED_USAGE_COLUMNS, TABLE_DDL, USAGE_DDL, struct_of
-from meterbill.session import scratch_path
 from meterbill.sources.files import filesystem
+from meterbill.sources.versions import LatestRows, merge_in_order
 
 INGESTED_USAGE_DDL = USAGE_DDL + ", usage_date DATE"
 
@@ -96,70 +96,14 @@ def read_usage_table(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, INGESTED_USAGE_DDL).select(INGESTED_USAGE_COLUMNS)
 
 
-class UsageStore:
-    """Usage keyed by record id, merged batch by batch.
+def usage_store(spark: SparkSession, path: str) -> LatestRows:
+    """Usage with one row per record id, the copy that was reported last."""
+    return LatestRows(spark, path, USAGE_DDL, "usage_id", ["reported_at"])
 
-    Rows live under ``data/`` partitioned by ``usage_date``; a merge rewrites
-    only the dates its batch touches. ``applied/`` holds one marker per merge
-    with the batch ids it applied, written after the data, so a replayed batch
-    is skipped and a stopped run resumes from the first batch without a marker.
-    Copies of a record share ``usage_start``, so an id lives in one partition.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.data = f"{self.path}/data"
-        self.applied_dir = f"{self.path}/applied"
 
-    def _exists(self, path: str) -> bool:
-        from pyarrow import fs
-
-        filesystem, root = fs.FileSystem.from_uri(path)
-        return filesystem.get_file_info(root).type != fs.FileType.NotFound
-
-    def applied(self) -> set[str]:
-        if not self._exists(self.applied_dir):
-            return set()
-        return {r.value for r in self.spark.read.text(f"{self.applied_dir}/*").collect()}
-
-    def read(self) -> DataFrame:
-        columns = [c for c in INGESTED_USAGE_COLUMNS if c != "usage_date"]
-        if not self._exists(self.data):
-            return self.spark.createDataFrame([], struct_of(USAGE_DDL))
-        return read_partitioned(self.spark, self.data, INGESTED_USAGE_DDL).select(columns)
-
-    def merge(self, rows: DataFrame, batch_ids: list[str]) -> None:
-        """Merge rows of the given batches: a new id is inserted, a known id takes
-        the values of its latest-reported copy."""
-        incoming = rows.withColumn("usage_date", F.to_date("usage_start"))
-        dates = [r.usage_date for r in incoming.select("usage_date").distinct().collect()]
-        candidates = incoming
-        if dates and self._exists(self.data):
-            current = read_partitioned(self.spark, self.data, INGESTED_USAGE_DDL).where(
-                F.col("usage_date").isin(dates)
-            )
-            candidates = current.unionByName(incoming)
-        value_cols = [c for c in candidates.columns if c != "usage_id"]
-        latest = candidates.groupBy("usage_id").agg(
-            F.max_by(F.struct(*value_cols), "reported_at").alias("_row")
-        ).select("usage_id", "_row.*")
-        staging = scratch_path(self.spark, "usage-merge")
-        latest.write.mode("overwrite").parquet(staging)
-        overwrite_partitions(self.spark.read.parquet(staging), self.data, "usage_date")
-        marker = self.spark.createDataFrame([(b,) for b in batch_ids], "value string")
-        marker.coalesce(1).write.mode("overwrite").text(f"{self.applied_dir}/{batch_ids[0]}_{batch_ids[-1]}")
-
-    def merge_daily_batches(self, usage: DataFrame, batches_per_merge: int = 92) -> None:
-        """Split ``usage`` into daily batches by arrival date and apply the pending
-        ones in date order, ``batches_per_merge`` at a time."""
-        day = F.date_format("reported_at", "yyyy-MM-dd")
-        batch_ids = sorted(r.b for r in usage.select(day.alias("b")).distinct().collect() if r.b is not None)
-        done = self.applied()
-        pending = [b for b in batch_ids if b not in done]
-        for i in range(0, len(pending), batches_per_merge):
-            chunk = pending[i:i + batches_per_merge]
-            self.merge(usage.where(day.isin(chunk)), chunk)
+def merge_daily_batches(store: LatestRows, usage: DataFrame, batches_per_merge: int = 92) -> None:
+    """Split ``usage`` into daily batches by arrival date and merge those not yet applied, in date order."""
+    merge_in_order(store, usage, F.date_format("reported_at", "yyyy-MM-dd"), batches_per_merge, "daily")
 
 
 class HomeLocationStore:

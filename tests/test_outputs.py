@@ -129,13 +129,13 @@ def test_merge_is_idempotent_and_keeps_latest(spark, sf001):
 
     usage = read_table(spark, sf001, "usage_records")
     path = tempfile.mkdtemp(prefix="merge-")
-    store = stores.UsageStore(spark, path)
+    store = stores.usage_store(spark, path)
     early = usage.where(F.col("reported_at") < "2024-01-01")
-    store.merge_daily_batches(early, 400)
+    stores.merge_daily_batches(store, early, 400)
     first = store.read().count()
-    store.merge_daily_batches(early, 400)
+    stores.merge_daily_batches(store, early, 400)
     assert store.read().count() == first
-    store.merge_daily_batches(usage, 400)
+    stores.merge_daily_batches(store, usage, 400)
     result = store.read()
     assert result.count() == usage.select("usage_id").distinct().count()
     assert result.groupBy("usage_id").count().where(F.col("count") > 1).count() == 0
