@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbill.functions.keys import fold
-from meterbill.operators import groups, intervals, quality
+from meterbill.operators import capacity, groups, intervals, quality
 from meterbill.operators.eligibility import billable_meter, billable_subscriptions
 from meterbill.operators.joins import broadcast_if_small
 from meterbill.operators.rating import price_books
@@ -142,3 +142,8 @@ __all__ = [
     "hourly_load_profile", "straddling_usage", "resource_activity_runs", "overlapping_usage_intervals",
     "customer_groups", "approx_distinct_resources", "approx_daily_active_subscriptions", "approx_heavy_resources",
 ]
+
+
+def peak_concurrent_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most resources running at once per location, meter and calendar month."""
+    return capacity.peak_concurrency(BillingJob.open(spark, tables_dir).tables.usage)
