@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ from meterbill.operators.rating import line_columns
 from meterbill.plans.context import BillingJob
 from meterbill.session import scratch_path, shared_dir, stored
 from meterbill.sources import sinks, stores
+from meterbill.sources.deliveries import Deliveries
+from meterbill.sources.readers import read_lines, split_records
 from meterbill.sources.versions import VersionedTable
 
 OUTPUT_URI_CONF = "spark.meterbill.outputUri"
@@ -89,10 +91,10 @@ class MonthlyOutputs:
             "line_no", "line",
         )
 
-    def bundles(self, members: DataFrame | None = None, files_uri: str | None = None) -> DataFrame:
+    def bundles(self, members: DataFrame | None = None) -> DataFrame:
         d = self.job.run_date
         rows = members if members is not None else self.member_rows()
-        return sinks.bundle_bills(rows, (d.year, d.month, d.day), files_uri)
+        return sinks.bundle_bills(rows, (d.year, d.month, d.day))
 
     def stored_members(self) -> DataFrame:
         """Member rows computed once and kept as a written table in the shared folder."""
@@ -121,49 +123,109 @@ def _stored_lines(job: BillingJob) -> DataFrame:
     return job.spark.read.parquet(path)
 
 
-def _deliver(job: BillingJob, outputs: MonthlyOutputs, target: str,
-             members: DataFrame | None = None, files_uri: str | None = None) -> DataFrame:
-    """Stage every archive, then deliver archives and summary; nothing is delivered
-    unless all archives were built."""
-    staged_path = scratch_path(job.spark, "bundles")
-    outputs.bundles(members, files_uri).write.mode("overwrite").parquet(staged_path)
-    staged = job.spark.read.parquet(staged_path)
-    delivered_path = scratch_path(job.spark, "delivered")
-    sinks.deliver_archives(staged, target).write.mode("overwrite").parquet(delivered_path)
-    summary_name = f"{job.policy.summary_file_stem}{job.month}.txt"
-    info = sinks.deliver_single_text(outputs.summary, target, summary_name, uuid.uuid4().hex[:12])
-    summary_row = job.spark.createDataFrame(
-        [("summary", None, info["object_name"], int(info["size_bytes"]))], sinks.DELIVERY_SCHEMA
-    )
-    return job.spark.read.parquet(delivered_path).unionByName(summary_row)
+def deliver_month(job: BillingJob, outputs: MonthlyOutputs | None = None, members: DataFrame | None = None) -> DataFrame:
+    """Deliver every archive and the summary of a run's month, in place of what was delivered before.
+
+    With the stored rows of ``members``, each bill's detail and statement files are
+    delivered unpacked as well, under ``files/``.
+    """
+    outputs = outputs or MonthlyOutputs(job, _stored_lines(job))
+    bundles = stored(outputs.bundles(members), "bundles")
+
+    def unpacked(folder: str) -> DataFrame:
+        rows = members.withColumn("file", F.element_at(F.split("member", "/"), -1))
+        sinks.write_bill_files(rows, f"{folder}/files")
+        return rows.select(F.concat_ws("/", F.lit("files"), "subscription_id", "file").alias("file")).distinct()
+
+    return Deliveries(job.spark, output_uri(job.spark)).deliver(
+        outputs.iso_date, bundles, outputs.summary, f"{job.policy.summary_file_stem}{job.month}.txt", unpacked if members is not None else None)
 
 
 def publish_bills(spark: SparkSession, tables_dir: str, run_date=None, policy=None) -> DataFrame:
     """Deliver every bill archive and the month's summary; returns what was delivered."""
+    return deliver_month(BillingJob.open(spark, tables_dir, run_date, policy))
+
+
+def reissue(job: BillingJob, subscription_id: str) -> DataFrame:
+    """Make one subscription's archive anew and put it in place of the delivered one.
+
+    Only its own usage is rated. Returns the delivered object, or nothing if the
+    subscription gets no bill; all other objects stay as they are.
+    """
+    chosen = F.rtrim(F.lower(F.lit(subscription_id)))
+    one = fold("subscription_id") == chosen
+    tables = replace(job.tables, subscriptions=job.tables.subscriptions.where(one), usage=job.tables.usage.where(one))
+    single = BillingJob(job.spark, tables, job.policy, job.run_date)
+    bundles = stored(MonthlyOutputs(single, _stored_lines(single)).bundles(), "reissued")
+    month = job.run_date.isoformat()
+    deliveries = Deliveries(job.spark, output_uri(job.spark))
+    if not bundles.isEmpty():
+        deliveries.deliver(month, bundles, whole=False)
+    return deliveries.objects(month).join(bundles.select("subscription_id"), "subscription_id", "left_semi")
+
+
+def reissue_bill(spark: SparkSession, tables_dir: str, subscription_id: str = "3F2A9C1E-7B4D-4E8A-9C61-5D0E2B7F4A13 ",
+                 run_date=None, policy=None) -> DataFrame:
+    """Deliver a month, then reissue one of its bills; returns the lines of its new archive as delivered."""
+    job = BillingJob.open(spark, tables_dir, run_date, policy)
+    deliver_month(job)
+    return read_lines(reissue(job, subscription_id)).select("member", "line_no", "line")
+
+
+def bill_lines_of(objects: DataFrame) -> DataFrame:
+    """The bill lines in delivered archives, with times and numbers as values.
+
+    ``NULL`` is a missing value; an empty field is empty text. An archive that can't be
+    read fails the job.
+    """
+    csv = read_lines(objects.where("kind = 'bundle'")).where("member LIKE '%.csv' AND line_no > 1")
+    rows = split_records(csv, reports.DETAIL_HEADER, ["object_name"])
+    types = {"usage_start": "", "usage_end": "", "quantity": "decimal(38,16)", "list_price": "decimal(12,7)",
+             "base_cost": "decimal(38,16)", "final_cost": "decimal(38,16)"}
+
+    def value(name: str):
+        text = F.when(F.col(name) != "NULL", F.col(name))
+        if name not in types:
+            return text.alias(name)
+        parsed = F.translate(text, ",.", ".").cast(types[name]) if types[name] else F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss.SSS"))
+        return parsed.alias(name)
+
+    return rows.select("object_name", *(value(name) for name in reports.DETAIL_HEADER))
+
+
+def load_delivered_bills(spark: SparkSession, tables_dir: str, run_date=None, policy=None) -> DataFrame:
+    """Deliver a month and read its bill lines back from the delivered archives."""
+    return bill_lines_of(publish_bills(spark, tables_dir, run_date, policy))
+
+
+def bill_detail_files(spark: SparkSession, tables_dir: str, run_date=None, policy=None) -> DataFrame:
+    """Write each bill's detail file and return all files' lines as read back."""
     job = BillingJob.open(spark, tables_dir, run_date, policy)
     outputs = MonthlyOutputs(job, _stored_lines(job))
-    target = f"{output_uri(spark)}/{job.run_date.isoformat()}"
-    return _deliver(job, outputs, target)
+    name = f"{job.policy.detail_file_stem}{outputs.iso_date}.csv"
+    folder = f"{output_uri(spark)}/{outputs.iso_date}/detail"
+    sinks.write_bill_files(reports.detail_csv_lines(outputs.detail, outputs.billable).withColumn("file", F.lit(name)), folder)
+    subscription = fold("subscription_id").alias("subscription_id")
+    files = outputs.billable.select(subscription, F.concat(F.lit(f"{folder}/"), subscription, F.lit(f"/{name}")).alias("object_name")).distinct()
+    return read_lines(files).join(files, "object_name").select(
+        "subscription_id", F.col("object_name").alias("path"), "line_no", "line")
 
 
 def monthly_billing_run(spark: SparkSession, tables_dir: str, run_date=None, policy=None,
                         usage_table: str | None = None, home_store: str | None = None) -> DataFrame:
     """Bill one month end to end and return the manifest of delivered objects.
 
-    Steps: check dimension keys (stop before rating on duplicates), rate once
-    into a stored table, render every bill's detail CSV and statement lines
-    once into a stored table, then in one grouped pass write each bill's files
-    and pack its archive; stage all archives, write the summary file, deliver. Outputs live under
-    the run date, so a rerun replaces them.
+    Steps: check dimension keys (stop before rating on duplicates), rate once into a
+    stored table, render every bill's detail CSV and statement lines once into a stored
+    table, build all files and archives, then deliver them together in place of the
+    month's earlier delivery.
     """
     job = BillingJob.open(spark, tables_dir, run_date, policy, home_store=home_store, usage_table=usage_table)
     _stop_on_duplicate_keys(job)
     lines = _stored_lines(job)
     outputs = MonthlyOutputs(job, lines)
-    root = f"{output_uri(spark)}/{job.run_date.isoformat()}"
     members = outputs.stored_members()
-    sinks.write_single_text(outputs.summary, f"{root}/files/summary")
-    delivered = _deliver(job, outputs, f"{root}/objects", members, f"{root}/files/bills")
+    delivered = deliver_month(job, outputs, members)
 
     per_bill = lines.groupBy("subscription_id").agg(F.sum("final_cost").alias("bill_total"))
     statement_file = f"{job.policy.statement_file_stem}{outputs.iso_date}.txt"
@@ -241,6 +303,6 @@ def merge_usage_batches(spark: SparkSession, tables_dir: str, store_path: str |
 
 
 __all__ = [
-    "bill_bundles", "publish_bills", "monthly_billing_run", "store_bill_lines", "ingest_usage",
-    "merge_usage_batches",
+    "bill_bundles", "bill_detail_files", "publish_bills", "reissue_bill", "load_delivered_bills", "monthly_billing_run",
+    "store_bill_lines", "ingest_usage", "merge_usage_batches",
 ]

@@ -16,7 +16,12 @@ def arrow_uri(uri: str) -> str:
 
 
 def filesystem(uri: str):
-    """pyarrow's file system for ``uri`` and the path in it."""
+    """pyarrow's file system for ``uri`` and the path in it, which may hold any characters."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(arrow_uri(uri))
+    scheme, mark, rest = arrow_uri(uri).partition("://")
+    if not mark or scheme == "file":
+        return fs.LocalFileSystem(), rest if mark else uri
+    host, _, path = rest.partition("/")
+    store, root = fs.FileSystem.from_uri(f"{scheme}://{host}")
+    return store, f"{root.rstrip('/')}/{path}"

@@ -236,8 +236,10 @@ def test_monthly_rerun_replaces_its_outputs(spark):
     finally:
         spark.conf.unset("spark.meterbill.outputUri")
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
-    objects = [f for _, _, fs in os.walk(os.path.join(out, "2024-01-27", "objects")) for f in fs]
-    assert len(objects) == 6
+    month = os.path.join(out, "2024-01-27")
+    objects = [os.path.join(d, f) for d, _, fs in os.walk(month) for f in fs]
+    assert sorted(o for o in objects if "/files/" not in o) == sorted(r.object_name for r in second)
+    assert len([o for o in objects if "/files/" in o]) == 10
 
 
 def test_report_jobs_write_their_files(spark):
