@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import exp
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -53,15 +53,18 @@ def bands(percent: int, size: int) -> list[tuple[int, int, int]]:
 def allocate(smallest: int, differences: int) -> tuple[int, int, int]:
     """Segments with deletions, exact segments, and surplus, at the least expected cost."""
     best = (float("inf"), 0, 0, 0)
-    for surplus in {0, 1, 2, differences // 24 + 1, differences // 12 + 1}:
+    for surplus in {0, 1, 2, *(differences // part + 1 for part in (24, 12, 8, 6, 5, 4, 3))}:
         need = differences + 1 + surplus
         for deletions in range(min(need // 2, 8) + 1):
             exact = need - 2 * deletions
             each = smallest / (exact + deletions)
             empty = exact * exp(-each) + 2 * deletions * (1 + each) * exp(-each) if exact + deletions > 1 else 0.0
             entries = exact + deletions * (1 + each)
-            again = min(1.0, empty / (surplus + 1)) ** (surplus + 1)
-            best = min(best, (entries * (1 + again) + 10 * empty, deletions, exact, surplus))
+            # Chernoff's bound on more empty segments than the surplus allows, which costs another deal.
+            over = surplus + 1
+            again = exp(over - empty + over * log(empty / over)) if 0 < empty < over else float(empty > 0)
+            deals = sum(again**k for k in range(DEALS))
+            best = min(best, (entries * deals + 10 * empty * again ** (DEALS - 1), deletions, exact, surplus))
     return best[1:]
 
 

@@ -2,8 +2,9 @@
 
 Word for word, a passage is found wherever it stands, also inside a longer line or
 across several short ones. Every run of ``LEAST_WORDS`` words has a mark, the least
-hash among its runs of half that length, so equal runs have equal marks. Only runs
-whose mark occurs elsewhere are looked up one by one.
+hash among its runs of half that length, so equal runs have equal marks. Neighbouring
+runs with the same mark are compared as one stretch. Only where stretches with the same
+mark differ are their runs looked up one by one.
 
 Copies with changes are found among paragraphs (lines). They get a MinHash of their
 word shingles, cut into bands that are tuned for recall. Paragraphs with a band in
@@ -68,6 +69,33 @@ def run_marks(found: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.flatnonzero(inside), sliding(np.minimum, parts, n - half + 1)[inside], runs[inside]
 
 
+class Stretches:
+    """Neighbouring runs of ``n`` words that share their mark, which mostly repeat together.
+
+    ``first`` and ``last`` are the numbers of a stretch's outermost runs among those of
+    the whole text, and ``content`` is a hash of all its words. A run's ``place`` has its
+    line in the upper 32 bits and its first word in the lower ones, both counted in its
+    document.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, n: int):
+        found = Words(data, offsets)
+        at, mark, self.runs = run_marks(found, n)
+        document = np.searchsorted(found.bounds, at, side="right") - 1
+        breaks = np.flatnonzero(data == 10)
+        line = np.searchsorted(breaks, found.starts[at]) - np.searchsorted(breaks, offsets[document])
+        self.places = line << 32 | at - found.bounds[document]
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = (mark[1:] != mark[:-1]) | (document[1:] != document[:-1])
+        # No stretch is so long that its outermost runs don't meet.
+        number = np.arange(len(at))
+        new |= (number - np.maximum.accumulate(np.where(new, number, 0))) % (n // 2) == 0
+        self.first = np.flatnonzero(new)
+        self.last = np.append(self.first[1:], len(at))[: len(self.first)] - 1
+        self.document, self.mark = document[self.first], mark[self.first]
+        self.content = mix(mix(self.runs[self.first] * np.uint64(3) + self.runs[self.last]) + (self.last - self.first).astype(np.uint64))
+
+
 def equal_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Runs of ``least_words`` or more words of ``documents`` (doc_id, text) that stand word for word at an earlier place.
 
@@ -75,60 +103,53 @@ def equal_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
     copy, as in a text of one word, is not counted.
     """
 
-    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in chunks(batch.column(1)):
-                found = Words(data, offsets)
-                at, mark, _ = run_marks(found, least_words)
-                document = np.searchsorted(found.bounds, at, side="right") - 1
-                # Neighbouring runs mostly share their mark, which counts once. No single
-                # place is the mark of more than ``span`` runs: longer stretches have several.
-                new, span = np.ones(len(at), dtype=bool), least_words - (least_words + 1) // 2 + 1
-                new[1:] = (mark[1:] != mark[:-1]) | (document[1:] != document[:-1])
-                number = np.arange(len(at))
-                new |= (number - np.maximum.accumulate(np.where(new, number, 0))) % span == 0
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + document[new])), pa.array(mark[new].view(np.int64))], names=["doc_id", "mark"])
-
-    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                found = Stretches(data, offsets, least_words)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(first + found.document)), pa.array(found.mark.view(np.int64)), pa.array(found.content.view(np.int64)),
+                    pa.array(found.places[found.first]), pa.array(found.last - found.first + 1)], names=["doc_id", "mark", "content", "place", "n"])
+
+    def single_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = batch.column(2)
             for first, last, data, offsets in chunks(batch.column(1)):
-                found = Words(data, offsets)
-                at, mark, runs = run_marks(found, least_words)
-                looked_up = np.isin(mark.view(np.int64), np.asarray(shared[first:last].flatten()))
-                at, runs = at[looked_up], runs[looked_up]
-                document = np.searchsorted(found.bounds, at, side="right") - 1
-                breaks = np.flatnonzero(data == 10)
-                line = np.searchsorted(breaks, found.starts[at]) - np.searchsorted(breaks, offsets[document])
-                place = line << 32 | at - found.bounds[document]
-                # The first place of the same run in the same document.
-                order = np.lexsort((at, runs, document))
-                new = np.ones(len(at), dtype=bool)
-                new[1:] = (runs[order][1:] != runs[order][:-1]) | (document[order][1:] != document[order][:-1])
-                own = np.zeros(len(at), np.int64)
-                own[order] = place[order][np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + document)), pa.array(runs.view(np.int64)), pa.array(place), pa.array(own)],
-                    names=["doc_id", "run", "place", "own"])
+                found = Stretches(data, offsets, least_words)
+                bounds = np.searchsorted(found.document, np.arange(last - first + 1))
+                chosen = np.zeros(len(found.first), dtype=bool)
+                for i, places in enumerate(batch.column(2)[first:last]):
+                    here = slice(bounds[i], bounds[i + 1])
+                    chosen[here] = np.isin(found.places[found.first[here]], np.asarray(places.values))
+                inside = np.repeat(chosen, found.last - found.first + 1)
+                document = np.repeat(found.document, found.last - found.first + 1)[inside]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(first + document)), pa.array(found.runs[inside].view(np.int64)), pa.array(found.places[inside])],
+                    names=["doc_id", "run", "place"])
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
-    marked = stored(rows.mapInArrow(marks, "doc_id long, mark long"), "marks")
-    common = marked.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    shared = marked.join(common, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
-    runs = stored(rows.join(shared, "doc_id").select("doc_id", "text", "marks").mapInArrow(
-        runs_of, "doc_id long, run long, place long, own long"), "runs")
-    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("kept_doc_id"), F.min_by("own", "doc_id").alias("kept"), F.count("*").alias("n"))
+    earliest = F.min(F.struct("doc_id", "place")).alias("kept")
     word = "& 4294967295L"
-    repeated = runs.join(firsts.where("n > 1"), "run").where(
-        f"kept_doc_id < doc_id OR (place {word}) - (kept {word}) >= {least_words}").select("doc_id", "kept_doc_id", "place", "kept").distinct()
-    # Neighbouring runs that the same document holds are one passage.
-    here = Window.partitionBy("doc_id", "kept_doc_id").orderBy("place")
-    return repeated.withColumn("passage", F.expr(f"place {word}") - F.row_number().over(here)).groupBy(
-        "doc_id", "kept_doc_id", "passage").agg(
-            F.min_by("kept", "place").alias("kept"), F.min("place").alias("place"), (F.count("*") + least_words - 1).alias("n_words")).select(
-        "doc_id", F.expr("int(place >> 32)").alias("paragraph"), F.expr(f"place {word}").alias("first_word"), "n_words",
-        "kept_doc_id", F.expr("int(kept >> 32)").alias("kept_paragraph"), F.expr(f"kept {word}").alias("kept_first_word"))
+    is_repeat = f"(kept.doc_id < doc_id OR (place {word}) - (kept.place {word}) >= {least_words})"
+
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
+    stretches = stored(rows.mapInArrow(index, "doc_id long, mark long, content long, place long, n long"), "stretches")
+    contents = stored(stretches.groupBy("mark", "content").agg(earliest, F.count("*").alias("copies")), "contents")
+    varied = contents.groupBy("mark").agg(F.count("*").alias("contents")).where("contents > 1").select("mark", F.lit(True).alias("varied"))
+    shared = contents.join(varied, "mark", "left").where("copies > 1 OR varied").select("mark", "content", "kept", "varied")
+    met = stored(stretches.join(shared, ["mark", "content"]).withColumn("repeated", F.expr(is_repeat)).where("repeated OR varied"), "met")
+
+    # Stretches that differ may still have some runs in common.
+    unsure = met.where("NOT repeated").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    runs = stored(rows.join(unsure, "doc_id").select("doc_id", "text", "places").mapInArrow(single_runs, "doc_id long, run long, place long"), "runs")
+    firsts = runs.groupBy("run").agg(earliest, F.count("*").alias("copies")).where("copies > 1")
+    found = met.where("repeated").select("doc_id", "kept", "place", "n").unionByName(
+        runs.join(firsts, "run").where(is_repeat).select("doc_id", "kept", "place", F.lit(1).cast("long").alias("n"))).distinct()
+    # Neighbours that the same document holds are one passage.
+    before = Window.partitionBy("doc_id", "kept.doc_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    return found.withColumn("passage", F.expr(f"place {word}") - F.coalesce(F.sum("n").over(before), F.lit(0))).groupBy(
+        "doc_id", F.col("kept.doc_id").alias("kept_doc_id"), "passage").agg(
+            F.min(F.struct("place", F.col("kept.place").alias("kept_place"))).alias("begin"), (F.sum("n") + least_words - 1).alias("n_words")).select(
+        "doc_id", F.expr("int(begin.place >> 32)").alias("paragraph"), F.expr(f"begin.place {word}").alias("first_word"), "n_words",
+        "kept_doc_id", F.expr("int(begin.kept_place >> 32)").alias("kept_paragraph"), F.expr(f"begin.kept_place {word}").alias("kept_first_word"))
 
 
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, words: int = 5, percent: int = 80) -> DataFrame:
