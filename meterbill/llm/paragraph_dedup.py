@@ -87,9 +87,9 @@ class Stretches:
         self.places = line << 32 | at - found.bounds[document]
         new = np.ones(len(at), dtype=bool)
         new[1:] = (mark[1:] != mark[:-1]) | (document[1:] != document[:-1])
-        # No stretch is so long that its outermost runs don't meet.
-        number = np.arange(len(at))
-        new |= (number - np.maximum.accumulate(np.where(new, number, 0))) % (n // 2) == 0
+        # A single place is the mark of at most ``span`` runs; texts that go round in circles have longer stretches, which are cut.
+        number, span = np.arange(len(at)), n - (n + 1) // 2 + 1
+        new |= (number - np.maximum.accumulate(np.where(new, number, 0))) % span == 0
         self.first = np.flatnonzero(new)
         self.last = np.append(self.first[1:], len(at))[: len(self.first)] - 1
         self.document, self.mark = document[self.first], mark[self.first]
