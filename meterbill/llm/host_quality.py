@@ -143,6 +143,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that pass, with their columns as they were."""
-    rejected = judge(documents).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    """The documents that pass, with their columns as they were.
+
+    Each row is judged by its own text, whatever rows share its id, and also if the id
+    is NULL. NULL and empty texts go; an empty table gives an empty result.
+    """
+    row = F.xxhash64(documents["doc_id"], documents["source"], documents["text"])
+    rejected = judge(documents.select(row.alias("doc_id"), "source", "text")).where(~F.col("kept")).select(
+        F.col("doc_id").alias("of_row")).distinct()
+    return documents.join(rejected, row == rejected["of_row"], "left_anti")

@@ -141,11 +141,12 @@ def keep_one_of_each_component(spark: SparkSession, documents: DataFrame, tables
     """Keep the document with the smallest id of each near-duplicate component.
 
     Five-word shingles and a similarity of 0.8 or more make near duplicates. Of rows
-    with the same doc_id and text, one stays. Different texts under one doc_id all stay.
+    with the same doc_id and text, one stays. Different texts under one doc_id all stay,
+    and so do NULL and blank texts. An empty table gives an empty result.
     """
     copies = similar_documents(documents, words=5, percent=80).where("component_id <> doc_id").select("doc_id").distinct()
     left = documents.join(copies, "doc_id", "left_anti").select(documents.columns)
     # Few ids are repeated, so only their texts are compared.
     repeated = stored(documents.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("of_id")), "repeated-ids")
-    same = F.col("doc_id").eqNullSafe(F.col("of_id"))
+    same = left["doc_id"].eqNullSafe(repeated["of_id"])
     return left.join(repeated, same, "left_anti").unionByName(left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

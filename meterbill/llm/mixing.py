@@ -1,15 +1,18 @@
 """Interleaving of sources so that every stretch of the result has the target weights.
 
-Each source's documents form blocks of equal size. In a period of slots, a source
-gets as many slots as its weight asks for; its i-th block may not start before
-its ideal time and must be done by the next one. Serving the earliest deadline
-first keeps every source within one block of its target at any time.
+Each source's documents form blocks of equal size, and time is counted in blocks of
+the result. From its exact weight, the i-th block of a source has a release time, at
+which its target reaches i blocks, and a deadline, at which it reaches the next one.
+Serving the earliest deadline first among the released blocks keeps every source
+within one block of its target at any time, from the first block to the last.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
+from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,29 +21,38 @@ from meterbill.llm.running import running_total
 from meterbill.session import stored
 
 BLOCK_CHARS = 50_000
-PERIOD = 1000
+# The driver schedules about this many blocks at most: beyond ten billion characters, blocks grow with the input.
+SCHEDULED_BLOCKS = 200_000
 
 
-def slots_per_source(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole slots for each weight, one at least."""
-    total = sum(weights.values())
-    return {source: max(1, round(period * weight / total)) for source, weight in weights.items()}
+def schedule(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[str, list[int]]:
+    """The slots of each source's blocks, by earliest deadline among the released ones.
 
-
-def schedule(slots: Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """One period's (source, block, slot) by earliest deadline among the released blocks."""
-    length = sum(slots.values())
-    released: dict[int, list[str]] = {0: sorted(slots, key=str)}
-    block, waiting, plan = dict.fromkeys(slots, 0), [], []
-    for slot in range(length):
-        for source in released.pop(slot, ()):
-            heapq.heappush(waiting, (-(-(block[source] + 1) * length // slots[source]), str(source), source))
-        source = heapq.heappop(waiting)[2]
-        plan.append((source, block[source], slot))
-        block[source] += 1
-        if block[source] < slots[source]:
-            released.setdefault(max(slot + 1, block[source] * length // slots[source]), []).append(source)
-    return plan
+    A source whose blocks are all served leaves its later slots to the others, which
+    still wait for their release.
+    """
+    # Whole numbers in the same proportions make release times and deadlines exact.
+    exact = {source: Fraction(weight) for source, weight in weights.items()}
+    scale = lcm(*(weight.denominator for weight in exact.values()))
+    shares = {source: int(weight * scale) for source, weight in exact.items()}
+    whole = sum(shares.values())
+    slots: dict[str, list[int]] = {source: [] for source in blocks}
+    coming = [(0, source) for source in sorted(blocks) if blocks[source]]
+    waiting: list[tuple[int, str]] = []
+    slot = 0
+    while coming or waiting:
+        if not waiting:
+            slot = max(slot, coming[0][0])
+        while coming and coming[0][0] <= slot:
+            source = heapq.heappop(coming)[1]
+            heapq.heappush(waiting, (-(-(len(slots[source]) + 1) * whole // shares[source]), source))
+        source = heapq.heappop(waiting)[1]
+        slots[source].append(slot)
+        slot += 1
+        served = len(slots[source])
+        if served < blocks[source]:
+            heapq.heappush(coming, (served * whole // shares[source], source))
+    return slots
 
 
 def mix_sources(documents: DataFrame, weights: Mapping[str, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -50,25 +62,25 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float], block_chars:
     sorting by slot and place gives the mix. Weights hold for characters, as long as
     every source still has documents; the rest of the others follows at their own
     pace, and nothing is dropped or repeated. A NULL source is named '', and one
-    without a weight is an error. ``weights`` has one entry per source and is held
-    by the driver.
+    without a positive weight is an error. A NULL text has no characters. ``weights`` has one
+    entry per source and is held by the driver. An empty table gives an empty result.
     """
     spark = documents.sparkSession
     rows = stored(documents.select("doc_id", F.coalesce("source", F.lit("")).alias("source"),
-                                   F.coalesce(F.length("text"), F.lit(0)).alias("size")), "sizes")
-    slots = slots_per_source(weights)
-    period = sum(slots.values())
-    plan = spark.createDataFrame([(s, slots[s], b, t) for s, b, t in schedule(slots)] or [("", 1, 0, 0)],
-                                 "of_source string, n_slots int, of_block int, at int")
+                                   F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size")), "sizes")
+    sizes = {row["source"]: row["size"] for row in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    unknown = sorted(source for source in sizes if not weights.get(source, 0) > 0)
+    if unknown:
+        raise ValueError(f"no positive weight for the sources {unknown[:10]}")
+    block_chars = max(block_chars, sum(sizes.values()) // SCHEDULED_BLOCKS)
+    # A source's last rows may be empty texts, which start where its characters end.
+    slots = schedule(weights, {source: size // block_chars + 1 for source, size in sizes.items()})
+    plan = spark.createDataFrame(list(slots.items()), "of_source string, slots array<long>").select(
+        "of_source", F.posexplode("slots").alias("of_block", "slot"))
     blocks = running_total(rows, "source", ["doc_id", "size"], F.col("size"), "place").withColumn(
         "block", F.expr(f"place div {block_chars}"))
-    known = F.broadcast(spark.createDataFrame(list(slots.items()) or [("", 1)], "known string, per_period int"))
-    found = blocks.join(known, F.col("source") == F.col("known"), "left").withColumn(
-        "per_period", F.coalesce("per_period", F.raise_error(F.concat(F.lit("no weight for source "), "source")).cast("int")))
-    return (
-        found.join(F.broadcast(plan), (F.col("source") == F.col("of_source")) & (F.col("block") % F.col("per_period") == F.col("of_block")))
-        .select("doc_id", "source", "block", (F.expr("block div per_period") * period + F.col("at")).alias("slot"), "place")
-    )
+    return blocks.join(F.broadcast(plan), (F.col("source") == F.col("of_source")) & (F.col("block") == F.col("of_block"))).select(
+        "doc_id", "source", "block", "slot", "place")
 
 
 def damped_weights(documents: DataFrame, power: float = 0.5) -> dict[str, float]:
@@ -84,11 +96,15 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def in_mixed_order(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, in the order of the mix."""
+    """All documents, in the order of the mix, with their columns as they were.
+
+    Repeated rows, NULL ids and empty texts stay; an empty table gives an empty result.
+    """
     # Ids may be repeated: rows are told apart by all that they hold, and equal ones by a number.
-    row = F.xxhash64("doc_id", "source", "text")
-    numbered = documents.withColumn("_row", row).withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+    row = F.xxhash64("doc_id", "source", "text").alias("row")
+    numbered = documents.select(F.struct("*").alias("document"), row).withColumn(
+        "copy", F.row_number().over(Window.partitionBy("row").orderBy("row")))
     places = mix_sources(documents.select(row.alias("doc_id"), "source", "text"), damped_weights(documents)).select(
-        F.col("doc_id").alias("_row"), "slot", "place",
-        F.row_number().over(Window.partitionBy("doc_id").orderBy("slot", "place")).alias("_copy"))
-    return numbered.join(places, ["_row", "_copy"]).orderBy("slot", "place", "doc_id").select(documents.columns)
+        F.col("doc_id").alias("row"), "slot", "place",
+        F.row_number().over(Window.partitionBy("doc_id").orderBy("slot", "place")).alias("copy"))
+    return numbered.join(places, ["row", "copy"]).orderBy("slot", "place", "document.doc_id").select("document.*")

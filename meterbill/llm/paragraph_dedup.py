@@ -251,16 +251,27 @@ def without_words(text: str, passages: list[tuple[int, int]]) -> str:
 
 
 def remove_repeats(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut repeated passages out of the texts; documents with nothing else in them go."""
+    """Cut repeated passages out of the texts; documents with nothing else in them go.
+
+    Other columns stay as they were, but for ``n_chars``, which follows the text. Documents
+    with a NULL id, a NULL text or a blank one stay as they are. Rows with the same id are
+    cut alike. An empty table gives an empty result.
+    """
 
     @F.udf("string", useArrow=True)
     def rest(text: str | None, passages: list | None) -> str | None:
         return None if text is None else without_words(text, [(x["first_word"], x["n_words"]) for x in passages])
 
-    removed = repeated_passages(documents).groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "n_words")).alias("removed"))
-    cut = F.col("removed").isNotNull()
-    joined = documents.join(removed, "doc_id", "left").withColumn("_rest", rest(F.when(cut, F.col("text")), "removed"))
-    changed = joined.withColumn("text", F.when(cut, F.col("_rest")).otherwise(F.col("text"))).where(~cut | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    if "n_chars" in documents.columns:
-        changed = changed.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return changed.select(documents.columns)
+    removed = repeated_passages(documents).groupBy(F.col("doc_id").alias("of_id")).agg(
+        F.collect_set(F.struct("first_word", "n_words")).alias("removed"))
+    cut, text = F.col("removed").isNotNull(), F.col("document.text")
+    changed = (
+        documents.select(F.struct("*").alias("document"))
+        .join(removed, F.col("document.doc_id") == F.col("of_id"), "left")
+        .withColumn("rest", rest(F.when(cut, text), "removed"))
+        .where(~cut | F.col("rest").rlike(r"[^\x20\x09-\x0D]"))
+    )
+    new = {"text": F.col("rest"), "n_chars": F.length("rest").cast("long")}
+    return changed.select(*(
+        F.when(cut, new[name]).otherwise(F.col("document")[name]).alias(name) if name in new else F.col("document")[name].alias(name)
+        for name in documents.columns))

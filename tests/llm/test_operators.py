@@ -10,6 +10,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -141,13 +142,52 @@ def test_fingerprints_estimate_sets(documents, rows):
     assert abs(near - 1 / 3) < 0.15 and abs(inside - 0.5) < 0.25 and abs(n - 996) < 350
 
 
-def test_mix_stays_within_one_block():
-    slots = mixing.slots_per_source({str(i): (i + 1) ** 1.7 for i in range(20)})
-    served, period = Counter(), sum(slots.values())
-    for source, _, slot in mixing.schedule(slots):
-        served[source] += 1
-        assert all(abs(served[s] - n * (slot + 1) / period) < 1 for s, n in slots.items())
-    assert served == slots
+@pytest.mark.parametrize("n_sources, power", [(20, 1.7), (3000, 0.4), (3, 9.0)])
+def test_mix_stays_within_one_block(n_sources, power):
+    weights = {str(i): (i + 1) ** power for i in range(n_sources)} | {"hot": n_sources**power * n_sources / 2}
+    weights = {source: Fraction(weight) for source, weight in weights.items()}
+    total, length = sum(weights.values()), 60_000
+    slots = mixing.schedule(weights, {s: int(length * w / total) + 2 for s, w in weights.items()})
+    for source, weight in weights.items():
+        target = weight / total
+        for block, slot in enumerate(x for x in slots[source] if x < length):
+            # Just before a block the source is furthest behind, and just after it furthest ahead.
+            assert slot * target - block < 1 and block + 1 - (slot + 1) * target < 1
+    served = sorted(slot for own in slots.values() for slot in own)
+    assert served[:length] == list(range(length)) and len(set(served)) == len(served)
+
+
+def test_sources_that_end_early_leave_the_others_in_order():
+    slots = mixing.schedule({"a": 1, "b": 1, "c": 2}, {"a": 1, "b": 5, "c": 2})
+    assert {s: len(x) for s, x in slots.items()} == {"a": 1, "b": 5, "c": 2}
+    assert all(x == sorted(x) for x in slots.values()) and len({y for x in slots.values() for y in x}) == 8
+
+
+def test_mix_asks_for_every_weight(spark, documents):
+    with pytest.raises(ValueError, match="no positive weight"):
+        mixing.mix_sources(documents, {"unknown": 1.0})
+
+
+STAGES = [host_quality.keep_good_documents, jaccard_join.keep_one_of_each_component, paragraph_dedup.remove_repeats, mixing.in_mixed_order]
+
+
+@pytest.mark.parametrize("stage", STAGES)
+def test_stages_keep_columns_of_any_name(spark, stage):
+    names = ["of_id", "removed", "rest", "slot", "place", "row", "copy", "document", "of_row", "kept", "block", "id", "host", "n_words"]
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(7, "s", text, *range(len(names))), (None, None, text.replace("word", "other"), *range(len(names)))]
+    schema = "doc_id long, source string, text string, " + ", ".join(f"{name} int" for name in names)
+    found = stage(spark, spark.createDataFrame(rows, schema), "")
+    assert found.columns == ["doc_id", "source", "text", *names]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
+    assert stage(spark, spark.createDataFrame([], schema), "").count() == 0
+
+
+def test_quality_judges_rows_and_not_ids(spark):
+    good = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, "s", good), (1, "s", "short"), (None, "s", "short"), (None, "s", good), (2, "s", None)]
+    kept = host_quality.keep_good_documents(spark, spark.createDataFrame(rows, "doc_id long, source string, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[3]], key=str)
 
 
 def test_mix_keeps_every_row(spark, documents, rows):
