@@ -4,6 +4,8 @@ An n-gram seen ``c`` times is entered ``1 + floor(log2(c))`` times, once for eac
 level up to its own; asking for one level after another until one is missing gives
 the count back, rounded down to a power of two. The filter holds every bigram: it is
 dealt out in parts by the first word, and each part is as large as its entries ask for.
+Parts follow from the text alone, so the same documents get the same scores under any
+number of partitions. One in 250 bigrams that were never seen is taken for a seen one.
 
 Words are counted exactly. Neither table is broadcast: documents form blocks, each
 block asks for the counts of its own distinct words and bigrams, and the answers are
@@ -24,7 +26,7 @@ from meterbill.llm.words import Words, chunks, mix
 from meterbill.session import stored
 
 # Share of the filter's bits that may be set, and bits set per level.
-LOAD, HASHES = 0.4, 3
+LOAD, HASHES = 0.5, 8
 BLOCK_CHARS = 4_000_000
 # Text whose counts one task adds up at most.
 PART_CHARS = 8_000_000
@@ -66,18 +68,20 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(np.maximum(counts, 1))).astype(np.int64) + 1
 
 
-def probes(keys: np.ndarray, level: int, bits: int) -> np.ndarray:
-    """The filter's bits for the given keys at a level; a row per hash function."""
-    seeds = np.arange(HASHES, dtype=np.uint64)[:, None] + np.uint64(level * HASHES)
-    return (mix(keys[None, :] + mix(seeds + np.uint64(1))) % np.uint64(bits)).astype(np.int64)
+def probe(keys: np.ndarray, level: int, number: int, bits: int) -> np.ndarray:
+    """The filter's bits for the given keys at a level, by one of the hash functions."""
+    seed = mix(np.array([level * HASHES + number + 1], dtype=np.uint64))
+    return (mix(keys + seed) % np.uint64(bits)).astype(np.int64)
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A filter of all keys, with room for as many entries as their counts make."""
     own = levels(counts)
-    bits = np.zeros(max(64, int(own.sum() * HASHES / LOAD)) + 7 & ~7, dtype=bool)
+    bits = np.zeros(max(64, int(own.sum() * HASHES / -np.log1p(-LOAD))) + 7 & ~7, dtype=bool)
     for level in range(1, int(own.max(initial=0)) + 1):
-        bits[probes(keys[own >= level], level, len(bits))] = True
+        entered = keys[own >= level]
+        for number in range(HASHES):
+            bits[probe(entered, level, number, len(bits))] = True
     return bits
 
 
@@ -85,7 +89,8 @@ def filtered_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Levels at which the filter holds each key; 0 if it is missing."""
     found, there, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
     while len(there):
-        there = there[bits[probes(keys[there], level, len(bits))].all(axis=0)]
+        for number in range(HASHES):
+            there = there[bits[probe(keys[there], level, number, len(bits))]]
         found[there] = level
         level += 1
     return found
@@ -110,7 +115,6 @@ def score_documents(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> Dat
     probabilities of the text and its end. NULL counts as an empty text, whose only
     token is the end. Repeated rows are counted and scored each time.
     """
-    spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.length("text")), F.min("doc_id"), F.max("doc_id")).first()
     n_blocks = max(1, -(-(size[0] or 0) // block_chars))
@@ -118,7 +122,7 @@ def score_documents(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> Dat
     # Neighbouring ids share a block: files are mostly written in their order, so tasks count few blocks.
     block = F.coalesce(F.floor((F.col("doc_id") - F.lit(size[1] or 0)) / width), F.lit(0)).cast("long")
     rows = rows.select("doc_id", "text", block.alias("block"))
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(size[0] or 0) // PART_CHARS))
+    parts = max(1, -(-(size[0] or 0) // PART_CHARS))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[np.ndarray, ...]]] = {}
@@ -178,7 +182,7 @@ def score_documents(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> Dat
         of = np.minimum(np.searchsorted(history, words & _FRAGMENT), max(0, len(history) - 1))
         known = history[of] == words & _FRAGMENT if len(history) else np.zeros(len(words), bool)
         followers, mass = (np.where(known, x[of], 0) if len(history) else np.zeros(len(words), np.int64) for x in (followers, mass))
-        facts = np.stack([counts, followers, mass], axis=1).astype("<u4")
+        facts = np.stack([counts, followers, mass], axis=1).astype("<i8")
         by_block: dict[int, tuple[list[np.ndarray], list[bytes]]] = {}
         for name, keys, own_pairs in zip(column["block"], asked, column["pairs"], strict=True):
             held = by_block.setdefault(name, ([], []))
@@ -201,7 +205,7 @@ def score_documents(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> Dat
 
     def score(texts: pa.Table, facts: pa.Table) -> pa.Table:
         words = np.frombuffer(b"".join(facts.column("words").to_pylist()), "<u8")
-        about = np.frombuffer(b"".join(facts.column("facts").to_pylist()), "<u4").reshape(-1, 3).astype(np.float64)
+        about = np.frombuffer(b"".join(facts.column("facts").to_pylist()), "<i8").reshape(-1, 3).astype(np.float64)
         order = np.argsort(words)
         words, about = words[order], about[order]
         read = [tokens(data, offsets) for _, _, data, offsets in chunks(texts.column("text"))]

@@ -256,12 +256,45 @@ def test_language_model(documents, rows):
         assert got.base_score == pytest.approx(score) and got.score <= 1e-9
 
 
+def test_language_model_is_close_to_exact_counts(spark, documents, rows):
+    texts = {i: [*words(text), 0] for i, text, *_ in rows}
+    training = [own for i, own in texts.items() if not bloom_lm.held_out(i)]
+    seen = Counter(w for own in training for w in own)
+    pairs = Counter(pair for own in training for pair in zip([0, *own], own, strict=False))
+    rounded = {pair: 2 ** int(math.log2(n)) for pair, n in pairs.items()}
+    mass, followers = Counter(), Counter(before for before, _ in pairs)
+    for (before, _), n in rounded.items():
+        mass[before] += n
+    found = {r.doc_id: r.score for r in bloom_lm.score_documents(documents, 5000).collect()}
+    errors = []
+    for doc_id, own in texts.items():
+        score = 0.0
+        for before, word in zip([0, *own], own, strict=False):
+            chance = (seen[word] + 0.1) / (seen.total() + 0.1 * (len(seen) + 1))
+            spread = max(1, followers[before])
+            score += math.log10((rounded.get((before, word), 0) + spread * chance) / (mass[before] + spread))
+        errors.append(abs(found[doc_id] - score) / len(own))
+    assert np.mean(errors) < 0.01 and np.quantile(errors, 0.95) < 0.05
+
+
+def test_language_model_scores_alike_under_any_partitions(spark, documents):
+    before, scores = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in (4, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            scores.append(sorted(map(tuple, bloom_lm.score_documents(documents.repartition(n), 5000).collect()), key=lambda x: (x[0] or -1, x[2:4])))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [x[:-2] for x in scores[0]] == [x[:-2] for x in scores[1]]
+    assert [x[-2:] for x in scores[0]] == [pytest.approx(x[-2:], rel=1e-12) for x in scores[1]]
+
+
 def test_language_model_holds_every_bigram(spark):
     keys = np.arange(1, 200_001, dtype=np.uint64) << np.uint64(20)
     bits = bloom_lm.build_filter(keys, np.where(np.arange(len(keys)) % 4, 1, 5))
     found = bloom_lm.filtered_levels(bits, keys)
-    assert (found >= np.where(np.arange(len(keys)) % 4, 1, 3)).all() and (found > 3).mean() < 0.1
-    assert (bloom_lm.filtered_levels(bits, keys + np.uint64(1)) > 0).mean() < 0.1
+    assert (found >= np.where(np.arange(len(keys)) % 4, 1, 3)).all() and (found > 3).mean() < 0.01
+    assert (bloom_lm.filtered_levels(bits, keys + np.uint64(1)) > 0).mean() < 0.01
     # Trained once, a pair of words makes its order likelier than the reverse.
     trained, other = [i for i in range(100) if not bloom_lm.held_out(i)], [i for i in range(100) if bloom_lm.held_out(i)]
     rows = [(trained[0], "a b c d e f"), (trained[1], "x y z"), (other[0], "a b c d e f"), (other[1], "f e d c b a")]
