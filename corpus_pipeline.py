@@ -1,11 +1,14 @@
 """Preparation of a training corpus: from documents to packed sequences of tokens.
 
 Each stage takes (spark, documents, tables_dir) and works on all that the one
-before it kept. All stages but the last return the columns of the documents.
+before it kept. All stages but the last return the columns of the documents; mixing adds
+each document's slot in the mix, which the packed sequences follow.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbill.llm.host_quality import keep_good_documents
@@ -19,8 +22,8 @@ STAGES = [
     ("quality", keep_good_documents),
     ("near_duplicates", keep_one_of_each_component),
     ("repeated_passages", remove_repeats),
-    ("mixing", in_mixed_order),
-    ("packing", pack_stage),
+    ("mixing", partial(in_mixed_order, order="mix_slot")),
+    ("packing", partial(pack_stage, order="mix_slot")),
 ]
 
 

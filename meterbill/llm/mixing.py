@@ -95,9 +95,11 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(documents, damped_weights(documents))
 
 
-def in_mixed_order(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+def in_mixed_order(spark: SparkSession, documents: DataFrame, tables_dir: str, order: str | None = None) -> DataFrame:
     """All documents, in the order of the mix, with their columns as they were.
 
+    ``order`` names a further column for each row's slot in the mix. Later steps need it to
+    follow the mix, since a stored table is not read back in the order of its rows.
     Repeated rows, NULL ids and empty texts stay; an empty table gives an empty result.
     """
     # Ids may be repeated: rows are told apart by all that they hold, and equal ones by a number.
@@ -107,4 +109,5 @@ def in_mixed_order(spark: SparkSession, documents: DataFrame, tables_dir: str) -
     places = mix_sources(documents.select(row.alias("doc_id"), "source", "text"), damped_weights(documents)).select(
         F.col("doc_id").alias("row"), "slot", "place",
         F.row_number().over(Window.partitionBy("doc_id").orderBy("slot", "place")).alias("copy"))
-    return numbered.join(places, ["row", "copy"]).orderBy("slot", "place", "document.doc_id").select("document.*")
+    slot = [] if order is None else [F.col("slot").alias(order)]
+    return numbered.join(places, ["row", "copy"]).orderBy("slot", "place", "document.doc_id").select("document.*", *slot)

@@ -23,6 +23,8 @@ from meterbill.session import stored
 CAPACITY = 2048
 # Work bounds of the search; beyond them, the best plan so far stands.
 FILLINGS, STEPS, TRIES = 3, 400, 12
+# Sequences that are planned together when they have to follow an order.
+STRETCH = 300
 
 Plan = list[tuple[tuple[int, ...], int]]
 
@@ -116,26 +118,27 @@ def plan_sequences(stock: dict[int, int], capacity: int = CAPACITY) -> Plan:
     return best[0]
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Pieces of the documents' ids: doc_id, piece, start, length, ids_crc32."""
+def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, order: str | None = None) -> DataFrame:
+    """Pieces of the documents' ids: doc_id, piece, start, length, ids_crc32, and the documents' number ``order`` if named."""
+    order = [] if order is None else [order]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, text, *place in zip(batch.column(0).to_pylist(), batch.column(1), *(c.to_pylist() for c in batch.columns[2:]), strict=True):
                 ids = memoryview(encoder(tokenizer).encode(text.as_py()))
                 n, start, piece = len(ids) // 4, 0, 0
                 while start < n:
                     length = (n - start) % capacity or capacity
-                    rows.append((doc_id, piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
+                    rows.append((doc_id, piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), *place))
                     start, piece = start + length, piece + 1
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *(pa.int64() for _ in order)]
+            columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                                             names=["doc_id", "piece", "start", "length", "ids_crc32", *order])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *(F.col(c).cast("long") for c in order)).mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + "".join(f", `{c}` long" for c in order))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -174,12 +177,44 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.select(*pieces.columns, "rank").mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
+def pack_in_order(pieces: DataFrame, order: str, capacity: int = CAPACITY) -> DataFrame:
+    """Pack pieces like ``pack``, but into sequences whose ids follow the pieces' number ``order``.
+
+    Pieces with neighbouring numbers form stretches of about ``STRETCH`` sequences, each
+    packed on its own, so a sequence never holds pieces from far apart, at the price of
+    about one more sequence per stretch. Within it, sequences go by their pieces' mean number.
+    """
+
+    def fill(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(name, "ascending") for name in (order, "doc_id", "piece", "start")])
+        lengths, numbers = table.column("length").to_numpy(), table.column(order).to_numpy()
+        waiting = {length: iter(np.flatnonzero(lengths == length)) for length in np.unique(lengths).tolist()}
+        stock = dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True)), strict=True))
+        sequences = [[next(waiting[length]) for length in filling] for filling, times in plan_sequences(stock, capacity) for _ in range(times)]
+        sequences.sort(key=lambda rows: np.average(numbers[rows], weights=lengths[rows]))
+        ids, offsets = np.empty((2, len(lengths)), dtype=np.int64)
+        for i, rows in enumerate(sequences):
+            ids[rows] = i
+            offsets[rows] = np.cumsum(lengths[rows]) - lengths[rows]
+        ids += table.column("stretch").to_numpy() << np.int64(32)
+        return table.drop_columns([order, "stretch"]).append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets))
+
+    pieces = stored(pieces, "pieces")
+    # One row per number is few: only these sums are added up in one task.
+    stretches = pieces.groupBy(F.col(order).alias("_number")).agg(F.sum("length").alias("_tokens")).select(
+        "_number", F.expr(f"coalesce(sum(_tokens) OVER (ORDER BY _number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) div {STRETCH * capacity}").alias("stretch"))
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes if name != order)
+    return pieces.join(stretches, F.col(order) == F.col("_number")).drop("_number").groupBy("stretch").applyInArrow(
+        fill, f"{schema}, sequence_id long, offset long")
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document's pieces in training sequences."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     return pack(token_pieces(documents, default_tokenizer()))
 
 
-def pack_stage(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents of a pipeline."""
-    return pack(token_pieces(documents, default_tokenizer()))
+def pack_stage(spark: SparkSession, documents: DataFrame, tables_dir: str, order: str | None = None) -> DataFrame:
+    """Pack the documents of a pipeline, into sequences that follow their number ``order`` if it is named."""
+    pieces = token_pieces(documents, default_tokenizer(), order=order)
+    return pack(pieces) if order is None else pack_in_order(pieces, order)

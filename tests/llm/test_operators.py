@@ -16,11 +16,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterbill.llm import (
     ans_tokens, bloom_lm, fingerprints, host_quality, jaccard_join, mixing, packing, paragraph_dedup, tokens, url_filters, warc,
 )
 from meterbill.llm.components import components
-from meterbill.session import scratch_path
+from meterbill.session import scratch_path, stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keys string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -223,6 +224,30 @@ def test_packing_takes_a_sequence_of_one_token_pieces(spark):
     assert len({(r.sequence_id, r.offset) for r in found}) == 3000
 
 
+def test_sequences_follow_the_mix(spark):
+    draw = random.Random(3)
+    # Made-up texts: one source comes after the other.
+    rows = [(i, " ".join(["word"] * draw.randrange(100, 1500)), "ab"[i // 1000]) for i in range(2000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)
+    stages = dict(corpus_pipeline.STAGES)
+    mixed = stored(stages["mixing"](spark, documents, ""), "mixed")
+    slots = {r.doc_id: r.mix_slot for r in mixed.collect()}
+    found = stages["packing"](spark, mixed, "").collect()
+    assert sorted(r.doc_id for r in found) == list(range(2000))
+    sequences = defaultdict(list)
+    for r in found:
+        sequences[r.sequence_id].append(r)
+    for pieces in sequences.values():
+        pieces.sort(key=lambda r: r.offset)
+        assert [r.offset for r in pieces] == list(itertools.accumulate([0, *(r.length for r in pieces)]))[:-1]
+        assert sum(r.length for r in pieces) <= packing.CAPACITY
+    least = sum(r.length for r in found) / packing.CAPACITY
+    assert len(sequences) <= least + 2 * math.ceil(least / packing.STRETCH)
+    last = max(slots.values())
+    away = [abs(slots[r.doc_id] / last - i / len(sequences)) for i, s in enumerate(sorted(sequences)) for r in sequences[s]]
+    assert sum(away) / len(away) < 0.15
+
+
 def test_encoder_equals_the_tokenizer(rows):
     from tokenizers import Tokenizer
 
