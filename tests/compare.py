@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = [
-    "usage_records", "subscriptions", "subscription_accounts", "meters", "meter_info",
+    "usage_records", "usage_corrections", "subscriptions", "subscription_accounts", "meters", "meter_info",
     "prices_gen1", "prices_gen2", "discounts",
 ]
 
@@ -19,7 +19,8 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in TABLES:
         path = Path(tables_dir) / f"{name}.parquet"
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if path.exists():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
