@@ -50,7 +50,7 @@ class VersionedTable:
     def write(self, rows: DataFrame) -> dict:
         """Store rows in a folder of their own, which no version has yet."""
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows.select(self.schema.names).write.parquet(folder)
+        rows.select(self.schema.names).write.option("compression", "zstd").parquet(folder)
         return {"path": folder, "rows": self.spark.read.schema(self.schema).parquet(folder).count()}
 
     def load(self, parts: list[dict]) -> DataFrame:
@@ -71,34 +71,36 @@ class LatestRows(VersionedTable):
     """A table that keeps the latest row of every key while batches arrive.
 
     A row is later than another if its ``order`` columns are greater; NULL is least. Each
-    batch becomes a run without repeated keys. As soon as a run is no longer than twice
-    the newer ones together, they are merged into one, so a row is rewritten only as often
-    as the table doubles, and readers combine few runs. Old and new rows of a key needn't
-    agree in any other column.
+    batch is stored as it came, as a run of level 0, and readers take the latest row of
+    every key from all runs. ``RUNS`` runs of one level are merged into one of the next,
+    so readers combine few runs and a row is rewritten only once for every ``RUNS``-fold
+    growth of the table. Old and new rows of a key needn't agree in any other column.
     """
 
+    RUNS = 16
+
     def __init__(self, spark: SparkSession, path: str, ddl: str, key: str, order: list[str]):
         super().__init__(spark, path, ddl)
         self.key, self.order = key, order
 
     def latest(self, rows: DataFrame) -> DataFrame:
         whole = F.struct(*self.order, *(c for c in self.schema.names if c not in self.order))
-        return rows.groupBy(F.col(self.key).alias("_key")).agg(F.max(whole).alias("_row")).select("_row.*").select(self.schema.names)
+        # Dealt out by key first, rows are sorted once, after the shuffle.
+        return rows.repartition(self.key).groupBy(self.key).agg(F.max(whole).alias("_row")).select("_row.*").select(self.schema.names)
 
     def read(self, part: str | None = None) -> DataFrame:
-        runs = list(self.current()["parts"].values())
-        return self.load(runs) if len(runs) < 2 else self.latest(self.load(runs))
+        return self.latest(self.load(list(self.current()["parts"].values())))
 
     def merge(self, rows: DataFrame, writer: str, batch: int | str) -> None:
         """Take in a batch. Batches of one ``writer`` come in rising order; one that was taken in before is skipped."""
         now = self.current()
         if writer in now["marks"] and now["marks"][writer] >= batch:
             return
-        runs = [*now["parts"].values(), self.write(self.latest(rows))]
-        merged = [runs.pop()]
-        while runs and runs[-1]["rows"] <= 2 * sum(r["rows"] for r in merged):
-            merged.append(runs.pop())
-        runs.append(merged[0] if len(merged) == 1 else self.write(self.latest(self.load(merged))))
+        runs = [*now["parts"].values(), self.write(rows) | {"level": 0}]
+        level = 0
+        while len(same := [r for r in runs if r.get("level", 0) == level]) >= self.RUNS:
+            level += 1
+            runs = [r for r in runs if r not in same] + [self.write(self.latest(self.load(same))) | {"level": level}]
         self.commit({str(i): run for i, run in enumerate(runs)}, now["marks"] | {writer: batch}, now["number"])
 
 

@@ -56,6 +56,19 @@ def test_latest_rows_do_not_depend_on_the_order_of_batches(spark):
             break
 
 
+def test_batches_are_stored_once_until_many_runs_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(LatestRows, "RUNS", 4)
+    table = LatestRows(spark, fresh("runs"), "id long, version long", "id", ["version"])
+    folders = []
+    for number in range(17):
+        table.merge(spark.createDataFrame([(number % 3, number), (9, -number)], "id long, version long"), "feed", number)
+        folders.append(len(os.listdir(f"{table.path}/data")))
+        assert len(table.current()["parts"]) <= 7
+        assert bag(table.read())[-1] == (9, 0)
+    assert folders[:4] == [1, 2, 3, 5] and folders[-1] == 17 + 4 + 1
+    assert bag(table.read()) == [(0, 15), (1, 16), (2, 14), (9, 0)]
+
+
 def test_corrections_and_records_stream_into_one_table(spark):
     folder = tempfile.mkdtemp(prefix="feeds-")
     day = "timestamp_ntz'2024-01-0{}'"
