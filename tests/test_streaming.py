@@ -80,6 +80,36 @@ def test_late_earliest_row_corrects_the_book_across_a_restart(spark):
     assert totals["s1"][0] == 3
 
 
+def test_only_subscriptions_whose_book_changes_are_rated_again(spark, monkeypatch):
+    from meterbill.streaming import rating
+
+    rated = []
+
+    def counted(rows, *rest):
+        rated.append(sorted(r.usage_id for r in rows.select("usage_id").collect()))
+        return rate(rows, *rest)
+
+    rate = rating.rate
+    monkeypatch.setattr(rating, "rate", counted)
+    others = [(100 + i, f"x{i}", *FIRST_FILE[0][2:]) for i in range(60)]
+    # Its book changes to gen2, then back to gen1 with a still earlier row.
+    earliest = (8, "s2", "m1", "VM", "A1", "r6", "central", "2024-01-01 00:00", "2024-01-01 01:00", "4", "2024-03-20 00:00")
+    batches = [FIRST_FILE + others, SECOND_FILE, [earliest]]
+    usage = [spark.createDataFrame(_rows(b), struct_of(TABLE_DDL["usage_records"])) for b in batches]
+    tables = fixtures.tables(spark).with_usage(usage[0].union(usage[1]).union(usage[2]))
+    rater = rating.StreamingRater(spark, tables, tempfile.mkdtemp(prefix="rater-"), fixtures.POLICY, "2024-01-27", "2024-01-27", budget="10")
+    for number in (0, 1, 1, 2, 2):
+        rater.process(usage[number], number)
+    assert rated[1:] == [[2, 2, 9, 10, 11]] * 2 + [[8, 9, 10, 11]] * 2
+    job = BillingJob(spark, tables, fixtures.POLICY, as_date("2024-01-27"))
+    lines = job.lines_by_period("2024-01-27", "2024-01-27")
+    assert Counter(map(tuple, rater.lines().collect())) == Counter(map(tuple, line_columns(lines, "period_start").collect()))
+    assert Counter(map(tuple, rater.totals().collect())) == Counter(map(tuple, rating.month_to_date(lines).collect()))
+    reported = tables.usage.select("usage_id", "reported_at").distinct()
+    alerts = rating.budget_alerts(lines.drop("reported_at").join(reported, "usage_id"), "10").collect()
+    assert alerts and Counter(map(tuple, rater.alerts().collect())) == Counter(map(tuple, alerts))
+
+
 def test_ingest_stream_restarts_without_losing_or_repeating_rows(spark):
     from meterbill.streaming.ingest import ingest_usage_stream
 
