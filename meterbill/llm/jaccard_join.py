@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbill.llm.similar import similar_groups
+from meterbill.llm.similar import outline, similar_groups
 from meterbill.llm.words import chunks, mix, shingle_sets
 from meterbill.session import stored
 
@@ -115,17 +115,17 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85) -
                 content = [int(mix(mix(x).sum(dtype=np.uint64) + np.array([len(x)], np.uint64)).view(np.int64)[0]) for x in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[first:last], pa.array([len(x) for x in sets], pa.int64()), pa.array(content, pa.int64()),
-                    pa.array([index_keys(x, percent).view(np.int64) for x in sets], pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "content", "keys"])
+                    pa.array([index_keys(x, percent).view(np.int64) for x in sets], pa.list_(pa.int64())),
+                    pa.array([outline(x) for x in sets], pa.binary())], names=["doc_id", "n_shingles", "content", "keys", "outline"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    indexed = stored(texts.mapInArrow(index, "doc_id long, n_shingles long, content long, keys array<long>"), "shingle-index")
+    indexed = stored(texts.mapInArrow(index, "doc_id long, n_shingles long, content long, keys array<long>, outline binary"), "shingle-index")
     # Equal sets are one item, named by its smallest document.
     items = stored(indexed.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("item")), "items")
     keys = indexed.join(items, F.col("doc_id") == F.col("item"), "left_semi").select(
         F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
 
-    groups = similar_groups(keys, texts.toDF("id", "text"), words, percent)
+    groups = similar_groups(keys, texts.toDF("id", "text"), indexed.select("doc_id", "n_shingles", "outline"), words, percent)
     named = items.join(groups, F.col("item") == F.col("node"), "left").select(
         F.col("content").alias("of_content"), F.coalesce("component", "item").alias("component_id"))
     return indexed.join(named, (F.col("content") == F.col("of_content")) & (F.col("n_shingles") > 0), "left").select(

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterbill.llm.similar import similar_groups
+from meterbill.llm.similar import outline, similar_groups
 from meterbill.llm.words import Words, chunks, join_hashes, mix
 from meterbill.session import stored
 
@@ -203,19 +203,20 @@ def similar_paragraphs(documents: DataFrame, least_words: int = LEAST_WORDS, wor
                     batch.column(0).take(parents.take(rows)), pa.array(numbers[first + chosen], pa.int32()),
                     pa.array(before[first + chosen] - before[first + chosen - numbers[first + chosen]]),
                     pa.array(sizes[chosen], pa.int64()), pa.array(content), texts.take(rows),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, bands), pa.int32()), pa.array(keys.ravel()))],
-                    names=["doc_id", "paragraph", "first_word", "n_words", "content", "text", "keys"])
+                    pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, bands), pa.int32()), pa.array(keys.ravel())),
+                    pa.array([outline(x) for x in np.split(values, firsts[1:])], pa.binary())],
+                    names=["doc_id", "paragraph", "first_word", "n_words", "content", "text", "keys", "outline"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     indexed = stored(rows.mapInArrow(
-        index, "doc_id long, paragraph int, first_word long, n_words long, content long, text string, keys array<long>"), "paragraphs")
+        index, "doc_id long, paragraph int, first_word long, n_words long, content long, text string, keys array<long>, outline binary"), "paragraphs")
     # Equal paragraphs are one item, represented by the first of them.
     place = F.struct("doc_id", "paragraph", "first_word")
     items = stored(indexed.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n")), "items")
     firsts = indexed.join(items.select("content", F.col("first.doc_id"), F.col("first.paragraph")),
                           ["content", "doc_id", "paragraph"], "left_semi")
     groups = similar_groups(firsts.select(F.explode("keys").alias("key"), F.col("content").alias("id")),
-                            firsts.select("content", "text").toDF("id", "text"), words, percent)
+                            firsts.select("content", "text").toDF("id", "text"), firsts.select("content", "n_words", "outline"), words, percent)
     named = items.join(groups, F.col("content") == F.col("node"), "left").select(
         "content", "first", "n", F.coalesce("component", "content").alias("component"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("copies")).where("copies > 1")
